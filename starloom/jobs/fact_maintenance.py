@@ -123,8 +123,12 @@ def _rented_in(month: Month) -> Column:
     return (F.col("rental_date") >= instant(start)) & (F.col("rental_date") < instant(end))
 
 
-def with_current_staff(tables: Tables, staff: DataFrame) -> Tables:
-    """The sources with each person's latest ``staff`` row only; ties go to the greatest first, then last name."""
+def with_current_staff(tables: Tables, as_of: date | None = None) -> Tables:
+    """The sources with one ``staff`` row per person: the latest, or the latest before ``as_of``.
+
+    Ties go to the greatest first name, then last name.
+    """
+    staff = split_at(tables["staff"], as_of)[0] if as_of else tables["staff"]
     current = greatest_per_key(staff, "staff_id", ["last_update", "first_name", "last_name", "email"])
     return ChainMap({"staff": current}, tables)
 
@@ -209,8 +213,7 @@ def fact_restatement(
 ) -> DataFrame:
     """Store the fact with the staff as of ``cutoff``, restate it with today's, and list the changed rows."""
     tables, store = parquet_tables(spark, source_dir), TableStore(spark, warehouse_dir)
-    early_staff, _ = split_at(tables["staff"], cutoff)
     with store.transaction() as transaction:
-        state_fact(transaction, with_current_staff(tables, early_staff))
+        state_fact(transaction, with_current_staff(tables, as_of=cutoff))
     with store.transaction() as transaction:
-        return restate_fact(transaction, with_current_staff(tables, tables["staff"]))
+        return restate_fact(transaction, with_current_staff(tables))

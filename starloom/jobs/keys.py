@@ -12,7 +12,7 @@ from starloom.functions.text import full_name
 from starloom.jobs.increments import DEFAULT_CUTOFF, split_at
 from starloom.operators.ranking import number_rows
 from starloom.schema import TableSpec, required
-from starloom.sources.store import TableStore
+from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import parquet_tables
 
 CUSTOMER_KEYS = TableSpec("customer_keys", required(customer_id="bigint", customer_key="bigint", load_number="int"))
@@ -30,7 +30,7 @@ def land_with_random_keys(store: TableStore, name: str, rows: DataFrame) -> Data
     return store.read(spec)
 
 
-def assign_keys(store: TableStore, key_map: TableSpec, rows: DataFrame) -> None:
+def assign_keys(transaction: Transaction, key_map: TableSpec, rows: DataFrame) -> None:
     """Number the source ids of ``rows`` that have no key yet, ascending, after the greatest key so far.
 
     The three columns of ``key_map`` are the source id, the key and the number of the load that gave it.
@@ -38,13 +38,12 @@ def assign_keys(store: TableStore, key_map: TableSpec, rows: DataFrame) -> None:
     """
     source_id, key, load_number = key_map.columns
     mark = f"loads:{key_map.name}"
-    with store.transaction() as transaction:
-        assigned, load = transaction.read(key_map), transaction.mark(mark, 0) + 1
-        (greatest,) = assigned.agg(F.coalesce(F.max(key), F.lit(0))).first()
-        new_ids = rows.select(source_id).dropna().distinct().join(assigned, source_id, "left_anti")
-        numbered = number_rows(new_ids, [source_id], key, start=greatest + 1)
-        transaction.append(key_map, numbered.withColumn(load_number, F.lit(load)))
-        transaction.set_mark(mark, load)
+    assigned, load = transaction.read(key_map), transaction.mark(mark, 0) + 1
+    (greatest,) = assigned.agg(F.coalesce(F.max(key), F.lit(0))).first()
+    new_ids = rows.select(source_id).dropna().distinct().join(assigned, source_id, "left").where(F.isnull(key))
+    numbered = number_rows(new_ids.select(source_id), [source_id], key, start=greatest + 1)
+    transaction.append(key_map, numbered.withColumn(load_number, F.lit(load)))
+    transaction.set_mark(mark, load)
 
 
 def stable_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,5 +64,6 @@ def sequential_key(
     """Customer keys from 1 without gaps, given first to those known before ``cutoff`` and then to the rest."""
     store = TableStore(spark, warehouse_dir)
     for renters in split_at(parquet_tables(spark, source_dir)["renters"], cutoff):
-        assign_keys(store, CUSTOMER_KEYS, renters)
+        with store.transaction() as transaction:
+            assign_keys(transaction, CUSTOMER_KEYS, renters)
     return store.read(CUSTOMER_KEYS)

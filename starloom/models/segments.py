@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.ranking import number_rows
 from starloom.reports.customers import dated_rentals
 from starloom.scratch import materialize
 from starloom.sources.tables import parquet_tables
@@ -28,13 +29,15 @@ def segment_customers(rentals: DataFrame, segments: int = 5, seed: int = 0) -> D
             F.count("*").alias("rentals"),
         )
     )
-    if latest is None:
-        return customers.withColumn("segment", F.lit(0))
+    points = materialize(customers.groupBy(MEASURES).count())
+    if points.count() <= segments:
+        own_segments = number_rows(points.drop("count"), MEASURES, "segment", start=0)
+        return customers.join(own_segments, MEASURES).select(*customers.columns, F.col("segment").cast("int"))
 
     point = _standardized_point(customers)
-    points = customers.groupBy(MEASURES).count().withColumn("features", point)
     k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="count", predictionCol="segment")
-    return k_means.fit(points).transform(customers.withColumn("features", point)).drop("features")
+    model = k_means.fit(points.withColumn("features", point))
+    return model.transform(customers.withColumn("features", point)).drop("features")
 
 
 def _standardized_point(customers: DataFrame) -> Column:

@@ -14,6 +14,9 @@ TUNING = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than the default cache holds, and every increment needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
