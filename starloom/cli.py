@@ -13,6 +13,7 @@ from starloom.jobs import appends, customer_dimension, database, exports, fact_m
 from starloom.plans.definition import StarDefinition
 from starloom.plans.facts import RentalCounter
 from starloom.plans.star import RENTAL_STAR
+from starloom.plans.versions import with_current_staff, with_current_versions
 from starloom.queries import QUERIES
 from starloom.session import build_session
 from starloom.sources import catalog, delimited
@@ -33,6 +34,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
     definition = StarDefinition.load(spark, args.definition) if args.definition else None
     layout = definition.to_star(spark) if definition else RENTAL_STAR
     tables = parquet_tables(spark, args.source, definition.source_specs if definition else ALL_TABLES)
+    if args.current:
+        tables = with_current_versions(tables)
     warehouse = Warehouse(spark, args.warehouse, args.schema)
     if args.dimension:
         star_load.load_dimension(tables, warehouse, args.dimension, layout)
@@ -72,7 +75,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
             case "corrections":
                 fact_maintenance.apply_corrections(transaction, RentalCounter.of(tables), tables["rentals"])
             case "staff":
-                fact_maintenance.restate_fact(transaction, fact_maintenance.with_current_staff(tables))
+                fact_maintenance.restate_fact(transaction, with_current_staff(tables))
             case "customers":
                 customer_dimension.upsert_customers(transaction, tables["renters"])
             case "history":
@@ -136,11 +139,24 @@ def drop(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show its first rows or write them all to a new Parquet folder."""
-    result = QUERIES[args.name](spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
+    _show_or_write(QUERIES[args.name](spark, args.source), args.output)
+
+
+def read(spark: SparkSession, args: Namespace) -> None:
+    """Show the first rows of a stored table, or copy them all to a new Parquet folder."""
+    _show_or_write(TableStore(spark, args.warehouse).table(args.name), args.output)
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a warehouse that no current table uses, for a retention job to remove."""
+    print(*TableStore(spark, args.warehouse).superseded_folders(), sep="\n")
+
+
+def _show_or_write(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
     else:
-        _show(result)
+        _show(rows)
 
 
 def _show(rows: DataFrame) -> None:
@@ -175,7 +191,9 @@ def _parser() -> ArgumentParser:
 
     loading = command(load, "source", "warehouse")
     loading.add_argument("--schema", help="catalog schema in which to publish the tables")
-    loading.add_argument("--definition", help="saved star definition to load instead of the rental star")
+    content = loading.add_mutually_exclusive_group()
+    content.add_argument("--definition", help="saved star definition to load instead of the rental star")
+    content.add_argument("--current", action="store_true", help="use only the latest version of each source row")
     mode = loading.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="refuse the whole load if any row is bad")
     mode.add_argument("--dimension", help="load only this dimension")
@@ -211,6 +229,12 @@ def _parser() -> ArgumentParser:
     querying = command(query, "source")
     querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("--output", help=shared["output"]["help"])
+
+    reading = command(read, "warehouse")
+    reading.add_argument("name", help="name of the table")
+    reading.add_argument("--output", help=shared["output"]["help"])
+
+    command(superseded, "warehouse")
     return parser
 
 

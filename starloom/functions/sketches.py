@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2**14 registers: a standard error of 0.8%, in at most 16 KiB. Sketches of few values are far smaller.
-LOG2_REGISTERS = 14
+# 2**13 registers: a standard error of 1.1%, in at most 8 KiB. Sketches of few values are far smaller.
+LOG2_REGISTERS = 13
 
 
 def distinct_sketch(values: Column | str) -> Column:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starloom.graph import kernels
 from starloom.graph.blocks import map_blocks
-from starloom.graph.model import NODE, Graph
+from starloom.graph.model import NODE, SOURCE, TARGET, Graph
 from starloom.operators.aggregates import name_groups
 from starloom.operators.joins import lookup
+from starloom.operators.skew import HotKeys
 from starloom.scratch import materialize
 
 
@@ -25,7 +26,8 @@ def component_labels(graph: Graph) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_pick_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        redrawn = _follow(_follow(edges, "src", leaders), "dst", leaders).where(F.col("src") != F.col("dst"))
+        hubs = HotKeys(edges, SOURCE, TARGET)
+        redrawn = _follow(_follow(edges, "src", leaders, hubs), "dst", leaders, hubs).where("src <> dst")
         ends = (F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         edges = materialize(redrawn.select("graph_id", *ends).distinct().withColumn("locality", F.col("src")))
 
@@ -35,13 +37,13 @@ def component_labels(graph: Graph) -> DataFrame:
     # Composed from the last pass back, so that each join is only as large as its pass.
     final = passes.pop()
     for leaders in reversed(passes):
-        final = _follow(leaders, "leader", final)
+        final = _follow(leaders, "leader", final, HotKeys(leaders, ["graph_id", "leader"]))
     return _follow(labels, "label", final)
 
 
 def components(graph: Graph) -> DataFrame:
     """Every node with ``group_id``, the smallest node of its component, and the ``group_size``."""
-    return name_groups(component_labels(graph), ["graph_id", "label"], "node_id").drop("label")
+    return name_groups(materialize(component_labels(graph)), ["graph_id", "label"], "node_id").drop("label")
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -53,7 +55,7 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return seen.groupBy(NODE).agg(F.min_by("leader", rank("leader")).alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
-    led = lookup(rows, leaders.toDF("graph_id", column, "_leader"), ["graph_id", column], "left")
+    led = lookup(rows, leaders.toDF("graph_id", column, "_leader"), ["graph_id", column], "left", hot=hot)
     return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

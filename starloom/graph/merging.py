@@ -23,8 +23,11 @@ def union_nodes(nodes: DataFrame) -> DataFrame:
     attributes = attributes.select("node_id", "attr_name", "winner.attr_value", "winner.graph_id")
 
     has_attribute = F.array_size(F.array_compact("attrs.attr_name")) > 0
-    summary = nodes.groupBy("node_id").agg(F.min("graph_id").alias("graph_id"), F.count_if(has_attribute).alias("lists"))
-    return attributes.unionByName(summary.where(F.col("lists") == 0).drop("lists"), allowMissingColumns=True)
+    summary = nodes.groupBy("node_id").agg(
+        F.min("graph_id").alias("graph_id"), F.count_if(has_attribute).alias("filled_lists")
+    )
+    bare_nodes = summary.where(F.col("filled_lists") == 0).drop("filled_lists")
+    return attributes.unionByName(bare_nodes, allowMissingColumns=True)
 
 
 def union_edges(edges: DataFrame) -> DataFrame:
@@ -41,8 +44,12 @@ def parallel_edges(edges: DataFrame) -> DataFrame:
 
 def dangling_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The different edge rows with an end that no graph declares, and which ends those are."""
-    checked = enrich(edges, *(membership(nodes, "node_id", end, f"{end}_known") for end in ("src", "dst")))
-    flagged = checked.select(*edges.columns, *(F.isnull(f"{end}_known").alias(f"{end}_missing") for end in ("src", "dst")))
+    checked = enrich(
+        edges, membership(nodes, "node_id", "src", "src_known"), membership(nodes, "node_id", "dst", "dst_known")
+    )
+    flagged = checked.select(
+        *edges.columns, F.isnull("src_known").alias("src_missing"), F.isnull("dst_known").alias("dst_missing")
+    )
     return flagged.where(F.col("src_missing") | F.col("dst_missing")).distinct()
 
 

@@ -12,6 +12,7 @@ from starloom.graph.blocks import map_blocks
 from starloom.graph.model import NODE, SOURCE
 from starloom.operators.aggregates import union_all
 from starloom.operators.joins import lookup
+from starloom.operators.skew import HotKeys
 from starloom.scratch import materialize
 
 _EDGE = ["graph_id", "src", "dst", "locality"]
@@ -45,11 +46,11 @@ class Peeling:
 
 def peel(edges: DataFrame) -> Peeling:
     """Peel edges, of which none may be repeated. Each pass works only on what the one before has left."""
-    peeled = []
+    peeled, hubs = [], HotKeys(edges, SOURCE)
     latest = edges.select(*_EDGE, F.lit(0).cast("bigint").alias("level"), F.lit(False).alias("peeled"))
     while True:
-        left = latest.where(~F.col("peeled")).select(_EDGE)
-        latest = materialize(map_blocks(lookup(left, _node_states(latest), SOURCE), kernels.peel, _PASS_SCHEMA))
+        left = lookup(latest.where(~F.col("peeled")).select(_EDGE), _node_states(latest), SOURCE, hot=hubs)
+        latest = materialize(map_blocks(left, kernels.peel, _PASS_SCHEMA))
         peeled.append(latest.where("peeled").drop("peeled"))
         any_peeled, all_peeled = latest.agg(F.bool_or("peeled"), F.bool_and("peeled")).first()
         if all_peeled or not any_peeled:

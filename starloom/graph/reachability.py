@@ -13,7 +13,8 @@ from starloom.graph.blocks import map_blocks, settle
 from starloom.graph.model import NODE, SOURCE, TARGET, reverse
 from starloom.graph.ordering import peel
 from starloom.operators.aggregates import name_groups, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, enrich, lookup
+from starloom.operators.skew import HotKeys
 from starloom.scratch import materialize
 
 
@@ -25,9 +26,10 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _spread(edges: DataFrame, start: DataFrame, hop_cost: int) -> DataFrame:
     """Give each node the least ``(hops, label)`` among the labelled nodes that reach it."""
+    hubs = HotKeys(edges, SOURCE)
 
     def offers_from(improved: DataFrame, best: DataFrame) -> DataFrame:
-        seeded = lookup(edges, improved.withColumnRenamed("node_id", "src"), SOURCE, "left")
+        seeded = lookup(edges, improved.withColumnRenamed("node_id", "src"), SOURCE, "left", hot=hubs)
         seeded = seeded.withColumn("is_seed", F.isnotnull("label")).fillna(0)
         step = partial(kernels.spread, hop_cost=hop_cost)
         return map_blocks(seeded, step, "graph_id bigint, node_id bigint, hops bigint, label bigint")
@@ -46,8 +48,9 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     found = [edges.select("graph_id", "src", F.col("src").alias("group")).limit(0)]
     while not edges.isEmpty():
         ranks = _lowest_ranks(edges, seed=len(found))
-        ends = lookup(edges, ranks.toDF(*SOURCE, "ranks"), SOURCE)
-        ends = lookup(ends, ranks.toDF(*TARGET, "dst_ranks"), TARGET)
+        ends = enrich(
+            edges, Lookup(ranks.toDF(*SOURCE, "ranks"), SOURCE), Lookup(ranks.toDF(*TARGET, "dst_ranks"), TARGET)
+        )
         kept = materialize(ends.where(F.col("ranks") == F.col("dst_ranks")).drop("dst_ranks"))
         is_in_group = F.col("ranks.upstream") == F.col("ranks.downstream")
         found.append(kept.where(is_in_group).select("graph_id", "src", F.col("ranks.upstream").alias("group")))

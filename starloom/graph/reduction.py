@@ -1,7 +1,11 @@
 """Edges that a longer path already implies, found without building the transitive closure.
 
 An edge can only have a detour if it skips a level and its source has another edge. From the target of such
-edges a search runs upstream, never below the lowest of their sources, until it has met them all.
+edges, the *origin*, a search runs upstream, never below the lowest of their sources, its *goals*, until it
+has met them all.
+
+A barrier, a step that waits for very many others, would be unfolded by every search that passes it. So
+searches stop at the widest barriers, each of these is searched once by itself, and the distances are added.
 """
 
 from __future__ import annotations
@@ -13,42 +17,37 @@ from starloom.graph import kernels
 from starloom.graph.blocks import map_blocks, settle
 from starloom.graph.model import NODE, SOURCE, TARGET, Graph, reverse
 from starloom.graph.ordering import peel
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, enrich, lookup
+from starloom.operators.skew import HotKeys
 from starloom.scratch import materialize
 
+BARRIER_WIDTH = 256
+# Searching a barrier may cost as much as the whole graph. Any further ones are searched through as usual.
+MAX_BARRIERS = 64
+
 _SEARCH = ["graph_id", "origin"]
 _VISIT = ["graph_id", "origin", "node_id"]
+_ENDLESS = 2**62
 
 
 def redundant_edges(graph: Graph) -> DataFrame:
     """The edges between unblocked nodes that have a detour, with the ``detour_hops`` of the shortest."""
     upstream = materialize(_upstream_edges(graph))
-    first_steps = upstream.withColumnsRenamed({"src": "origin", "dst": "node_id"})
-    goals = first_steps.where("is_goal")
+    first_steps = upstream.withColumnsRenamed({"src": "origin", "dst": "node_id"}).withColumn("hops", F.lit(1))
+    goals = first_steps.where("is_goal").select(*_VISIT, "dst_level")
     searches = goals.groupBy(_SEARCH).agg(F.min("dst_level").alias("floor"), F.count("*").alias("goals"))
+    first_steps, goals = first_steps.select(*_VISIT, "hops"), goals.select(_VISIT)
 
-    def visits_after(frontier: DataFrame) -> DataFrame:
-        """The nodes that searches reach from the frontier, whose rows carry their search's limits."""
-        seeded = lookup(upstream, frontier.withColumnRenamed("node_id", "src"), SOURCE, "left")
-        seeded = seeded.withColumn("is_seed", F.isnotnull("origin")).fillna(0)
-        return map_blocks(seeded, kernels.search, "graph_id bigint, node_id bigint, origin bigint, hops bigint")
-
-    def offers_from(improved: DataFrame, best: DataFrame) -> DataFrame:
-        met = best.join(goals, _VISIT, "left_semi").groupBy(_SEARCH)
-        progress = searches.join(met.agg(F.count("*").alias("met"), F.max("hops").alias("longest")), _SEARCH, "left")
-        can_improve = ~F.col("goals").eqNullSafe(F.col("met")) | (F.col("hops") + 1 < F.col("longest"))
-        return visits_after(lookup(improved, progress, _SEARCH).where(can_improve).drop("met", "longest"))
-
-    # The first step of a search is the edge itself and no detour, so it is not recorded as a visit.
-    start = lookup(first_steps.select(*_VISIT, F.lit(1).cast("bigint").alias("hops")), searches, _SEARCH)
-    visits = materialize(visits_after(start).groupBy(_VISIT).agg(F.min("hops").alias("hops")))
-    detours = settle(visits, _VISIT, ["hops"], offers_from).join(goals, _VISIT, "left_semi")
-    return detours.select(
-        "graph_id",
-        F.col("node_id").alias("src"),
-        F.col("origin").alias("dst"),
-        F.col("hops").cast("int").alias("detour_hops"),
-    )
+    wide = upstream.groupBy(SOURCE).count().where(F.col("count") > BARRIER_WIDTH)
+    if wide.isEmpty():
+        detours = _search(upstream, first_steps, searches, goals).join(goals, _VISIT)
+    else:
+        barriers = materialize(wide.orderBy(F.desc("count")).limit(MAX_BARRIERS).select(SOURCE))
+        visits = _search(upstream.join(barriers, SOURCE, "left_anti"), first_steps, searches, goals)
+        through = _through_barriers(upstream, barriers, visits.unionByName(first_steps), goals)
+        detours = visits.join(goals, _VISIT).unionByName(through)
+    by_edge = detours.groupBy("graph_id", F.col("node_id").alias("src"), F.col("origin").alias("dst"))
+    return by_edge.agg(F.min("hops").cast("int").alias("detour_hops"))
 
 
 def _upstream_edges(graph: Graph) -> DataFrame:
@@ -57,6 +56,38 @@ def _upstream_edges(graph: Graph) -> DataFrame:
     levels = peeling.levels(graph.nodes).where(~F.col("blocked")).select(*NODE, "level")
     edges = reverse(peeling.peeled).withColumnRenamed("level", "dst_level")
     forks = edges.groupBy(TARGET).agg((F.count("*") > 1).alias("forks"))
-    edges = lookup(lookup(edges, levels.toDF(*SOURCE, "src_level"), SOURCE), forks, TARGET)
+    edges = enrich(edges, Lookup(levels.toDF(*SOURCE, "src_level"), SOURCE), Lookup(forks, TARGET))
     is_goal = F.col("forks") & (F.col("src_level") - F.col("dst_level") > 1)
     return edges.select("graph_id", "src", "dst", "locality", "dst_level", is_goal.alias("is_goal"))
+
+
+def _search(edges: DataFrame, start: DataFrame, searches: DataFrame, goals: DataFrame) -> DataFrame:
+    """The nodes that each search reaches beyond its ``start``. At its goals, ``hops`` is the fewest possible."""
+    hot = HotKeys(edges, SOURCE)
+
+    def visits_after(frontier: DataFrame) -> DataFrame:
+        seeded = lookup(edges, frontier.withColumnRenamed("node_id", "src"), SOURCE, "left", hot=hot)
+        seeded = seeded.withColumns({"is_seed": F.isnotnull("origin"), "hops": F.col("hops").cast("bigint")})
+        schema = "graph_id bigint, node_id bigint, origin bigint, hops bigint"
+        return map_blocks(seeded.fillna(0), kernels.search, schema)
+
+    def offers_from(improved: DataFrame, best: DataFrame) -> DataFrame:
+        met = best.join(goals, _VISIT).groupBy(_SEARCH).agg(F.count("*").alias("met"), F.max("hops").alias("longest"))
+        frontier = lookup(improved, searches.join(met, _SEARCH, "left"), _SEARCH)
+        can_improve = ~F.col("goals").eqNullSafe(F.col("met")) | (F.col("hops") + 1 < F.col("longest"))
+        return visits_after(frontier.where(can_improve).drop("met", "longest"))
+
+    visits = visits_after(lookup(start, searches, _SEARCH)).groupBy(_VISIT).agg(F.min("hops").alias("hops"))
+    return settle(materialize(visits), _VISIT, ["hops"], offers_from)
+
+
+def _through_barriers(edges: DataFrame, barriers: DataFrame, visits: DataFrame, goals: DataFrame) -> DataFrame:
+    """The goals that lie beyond a barrier which their search has reached, with the hops of both legs."""
+    origins = barriers.toDF(*_SEARCH)
+    start = origins.withColumns({"node_id": F.col("origin"), "hops": F.lit(0)})
+    beyond = _search(edges, start, origins.withColumns({"floor": F.lit(0), "goals": F.lit(_ENDLESS)}), goals.limit(0))
+    beyond = beyond.withColumnsRenamed({"origin": "barrier", "hops": "onward_hops"})
+
+    arrivals = visits.join(barriers.toDF(*NODE), NODE).withColumnRenamed("node_id", "barrier")
+    routes = lookup(goals, arrivals, _SEARCH).join(beyond, ["graph_id", "barrier", "node_id"])
+    return routes.select(*_VISIT, (F.col("hops") + F.col("onward_hops")).alias("hops"))

@@ -1,6 +1,6 @@
 """Questions about workflow graphs, in which ``dst`` waits for ``src``. Paths may have any length.
 
-All but the validation look at the merged graph, in which a step that several workflows declare is one node.
+Unless they say otherwise they look at the merged graph, where a step that several workflows declare is one node.
 """
 
 from __future__ import annotations
@@ -52,6 +52,23 @@ def graph_validate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_graphs(tables["dep_nodes"], tables["dep_edges"])
 
 
+def graph_workflow_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every workflow on its own: its ``steps``, the ``blocked_steps``, and how the others can run.
+
+    They need at least ``stages`` turns one after another, and ``widest_stage`` workers to start each at once.
+    """
+    tables = parquet_tables(spark, source_dir)
+    graphs = Graph.declared(tables["dep_nodes"], tables["dep_edges"], merged=False)
+    stages = peel(graphs.edges).levels(graphs.nodes).groupBy("graph_id", "level").count()
+    runnable = F.when(F.isnotnull("level"), F.col("count")).otherwise(0)
+    return stages.groupBy("graph_id").agg(
+        F.sum("count").alias("steps"),
+        F.sum(F.col("count") - runnable).alias("blocked_steps"),
+        F.count("level").alias("stages"),
+        F.max(runnable).alias("widest_stage"),
+    )
+
+
 def graph_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each step that no cycle blocks, with its depth and its place in a valid order: by level, then id."""
     graph = merged_graph(parquet_tables(spark, source_dir))
@@ -75,7 +92,7 @@ def graph_cycle_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each step with the smallest id and the size of its piece of the graph, direction ignored."""
     pieces = components(merged_graph(parquet_tables(spark, source_dir)))
-    return pieces.select("node_id", F.col("group_id").alias("component_id"), F.col("group_size").alias("component_size"))
+    return pieces.select("node_id", "group_id", "group_size").toDF("node_id", "component_id", "component_size")
 
 
 def graph_rerun_set(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.increments import DEFAULT_CUTOFF, split_at
+from starloom.jobs.increments import DEFAULT_CUTOFF
 from starloom.operators.aggregates import greatest_per_key
 from starloom.operators.conform import RAW_ROW, conform
 from starloom.operators.constraints import PROBLEMS, append_verdicts, is_good
 from starloom.plans.dimensions import customer_versions, people
+from starloom.plans.versions import CUSTOMER_PRECEDENCE, split_at
 from starloom.schema import TableSpec, optional
 from starloom.scratch import materialize
 from starloom.sources.delimited import RAW_LINE, read_lines
@@ -68,7 +69,7 @@ def check_append_keys(
     """Store the customers known before ``cutoff``, offer all later ones, and give each offered row's verdict."""
     store = TableStore(spark, warehouse_dir)
     early, later = split_at(parquet_tables(spark, source_dir)["renters"], cutoff)
-    known = greatest_per_key(customer_versions(early), "sk_customer", ["last_update", "name", "email"])
+    known = greatest_per_key(customer_versions(early), "sk_customer", CUSTOMER_PRECEDENCE)
     with store.transaction() as transaction:
         transaction.replace(KEYED_CUSTOMERS, known)
     return append_new_keys(store, KEYED_CUSTOMERS, people(later, "customer_id", "sk_customer"))

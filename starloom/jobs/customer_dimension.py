@@ -11,18 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.increments import DEFAULT_CUTOFF, merge_into, split_at
+from starloom.jobs.increments import DEFAULT_CUTOFF, merge_into
 from starloom.operators.aggregates import greatest_per_key
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, enrich
+from starloom.operators.merge import by_key
 from starloom.operators.timeline import version_history
 from starloom.plans.dimensions import customer_versions
+from starloom.plans.versions import CUSTOMER_PRECEDENCE, split_at
 from starloom.schema import TableSpec, optional
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import parquet_tables
 
 _KEY = "sk_customer"
 _MERGES = "merges:current_customers"
-_PRECEDENCE = ["last_update", "name", "email"]
 _PERSON = optional(sk_customer="bigint", name="string", email="string")
 _RECORD = _PERSON + optional(last_update="timestamp_ntz")
 
@@ -55,8 +56,8 @@ def upsert_customers(transaction: Transaction, renters: DataFrame) -> None:
         return merged.drop("old")
 
     merge_number = transaction.mark(_MERGES, 0) + 1
-    incoming = greatest_per_key(customer_versions(renters), _KEY, _PRECEDENCE)
-    merge_into(transaction, CURRENT_CUSTOMERS, incoming, _KEY, overwrite)
+    incoming = greatest_per_key(customer_versions(renters), _KEY, CUSTOMER_PRECEDENCE)
+    merge_into(transaction, CURRENT_CUSTOMERS, incoming, by_key(_KEY, overwrite))
     transaction.set_mark(_MERGES, merge_number)
 
 
@@ -84,14 +85,16 @@ def infer_customers(transaction: Transaction, renters: DataFrame, rentals: DataF
     renting = rentals.select(F.col("customer_id").alias(_KEY)).dropna().distinct()
     placeholders = renting.withColumns({"name": F.lit(PLACEHOLDER_TEXT), "email": F.lit(PLACEHOLDER_TEXT)})
     candidates = customer_versions(renters).unionByName(placeholders, allowMissingColumns=True)
-    merge_into(transaction, INFERRED_CUSTOMERS, greatest_per_key(candidates, _KEY, _PRECEDENCE), _KEY, complete)
+    incoming = greatest_per_key(candidates, _KEY, CUSTOMER_PRECEDENCE)
+    merge_into(transaction, INFERRED_CUSTOMERS, incoming, by_key(_KEY, complete))
 
 
 def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """For each incoming customer, the record that takes precedence, and the stored row, if any, as ``old``."""
     paired = incoming.join(stored.select(_KEY, F.struct("*").alias("old")), _KEY, "left")
-    old_record = F.when(F.isnotnull("old"), F.struct(*(F.col("old")[name].alias(name) for name in _PRECEDENCE)))
-    return paired.withColumn("newest", F.greatest(F.struct(*_PRECEDENCE), old_record)).select(_KEY, "newest.*", "old")
+    old_record = F.struct(*(f"old.{name}" for name in CUSTOMER_PRECEDENCE))
+    newest = F.greatest(F.struct(*CUSTOMER_PRECEDENCE), old_record)
+    return paired.withColumn("newest", newest).select(_KEY, "newest.*", "old")
 
 
 def extend_history(transaction: Transaction, renters: DataFrame) -> None:
@@ -101,9 +104,9 @@ def extend_history(transaction: Transaction, renters: DataFrame) -> None:
     late record lands before it. Only the customers of this load have their versions worked out again.
     """
     incoming = customer_versions(renters)
-    earlier = lookup(transaction.read(CUSTOMER_RECORDS), incoming.select(_KEY).distinct(), _KEY, "left_semi")
+    earlier = enrich(transaction.read(CUSTOMER_RECORDS), Lookup(incoming.select(_KEY).distinct(), _KEY, "left_semi"))
     versions = version_history(earlier.unionByName(incoming), _KEY, "last_update", ["name", "email"])
-    merge_into(transaction, CUSTOMER_HISTORY, versions, _KEY, lambda stored, rebuilt: rebuilt)
+    merge_into(transaction, CUSTOMER_HISTORY, versions, by_key(_KEY, lambda stored, rebuilt: rebuilt))
     transaction.append(CUSTOMER_RECORDS, incoming)
 
 

@@ -87,8 +87,9 @@ def customer_sample_extract(
     extract_dir = extract_dir or scratch.new_folder(spark, "extract")
     extract = extract_customer_sample(parquet_tables(spark, source_dir), extract_dir, fraction, seed)
 
-    per_copy = extract["rentals"].groupBy("customer_id", "inventory_id").count()
-    per_copy = enrich(per_copy, membership(extract["inventory"], "inventory_id", "inventory_id", "known"))
-    rented = per_copy.groupBy("customer_id").agg(F.sum("count").alias("rental_rows"), F.count("known").alias("copies"))
+    rentals = extract["rentals"].select("rental_id", "customer_id", "inventory_id")
+    rentals = enrich(rentals, membership(extract["inventory"], "inventory_id", "inventory_id", "is_known"))
+    copies = F.count_distinct(F.when(F.col("is_known"), F.col("inventory_id")))
+    rented = rentals.groupBy("customer_id").agg(F.count("*").alias("rental_rows"), copies.alias("copies"))
     records = extract["renters"].groupBy("customer_id").agg(F.count("*").alias("record_rows"))
     return records.join(rented, "customer_id", "left").fillna({"rental_rows": 0, "copies": 0})

@@ -6,7 +6,6 @@ jobs count rentals by different rules, so each keeps a table of its own.
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -16,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import instant, year_and_month
-from starloom.jobs.increments import DEFAULT_CUTOFF, adding, by_month, merge_into, split_at
-from starloom.operators.aggregates import greatest_per_key
+from starloom.jobs.increments import DEFAULT_CUTOFF, by_month, merge_into
 from starloom.operators.joins import Lookup, enrich
-from starloom.operators.merge import differences
+from starloom.operators.merge import adding, by_key, differences
 from starloom.plans.facts import GRAIN, RentalCounter, copy_films, store_credits
 from starloom.plans.star import FACT_RENTAL
+from starloom.plans.versions import RENTAL_PRECEDENCE, as_of, split_at, with_current_staff
 from starloom.schema import TableSpec, optional
 from starloom.scratch import materialize
 from starloom.sources.store import TableStore, Transaction
@@ -37,7 +36,6 @@ COUNTED_VERSIONS = TableSpec("counted_rental_versions", RENTALS.fields)
 STATED_CREDITS = TableSpec("stated_credits", optional(sk_staff="bigint", sk_store="bigint", matches="bigint"))
 
 _PROGRESS = f"progress:{GROWING_FACT.name}"
-_VERSION_PRECEDENCE = ["last_update", "rental_date", "inventory_id", "staff_id", "customer_id"]
 
 
 def with_month(fact: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def merge_new_rentals(transaction: Transaction, counter: RentalCounter, rentals:
 
     counts = with_month(counter.count(rentals.where(F.col("last_update") <= instant(reach))))
     audit = {"inserted_in": F.lit(load), "raised_in": F.when(F.col("count_rentals") > 0, load)}
-    merge_into(transaction, GROWING_FACT, counts.withColumns(audit), GRAIN, add)
+    merge_into(transaction, GROWING_FACT, counts.withColumns(audit), add)
     transaction.set_mark(_PROGRESS, {"load": load, "reach": reach})
 
 
@@ -89,9 +87,11 @@ def apply_corrections(transaction: Transaction, counter: RentalCounter, rentals:
     Every version that was ever counted is kept, so a repeated or outdated one is recognized and skipped.
     Rows without a ``rental_id`` cannot be corrected and are ignored.
     """
-    version = F.struct(*_VERSION_PRECEDENCE)
+    version = F.struct(*RENTAL_PRECEDENCE)
     offered = rentals.dropna(subset="rental_id").groupBy("rental_id").agg(F.max(version).alias("new"))
-    known = transaction.read(COUNTED_VERSIONS).join(offered, "rental_id", "left_semi")
+    # Ids grow with time, so their range lets the scan skip all but recent files.
+    in_range = F.col("rental_id").between(*rentals.agg(F.min("rental_id"), F.max("rental_id")).first())
+    known = transaction.read(COUNTED_VERSIONS).where(in_range).join(offered, "rental_id", "left_semi")
     paired = offered.join(known.groupBy("rental_id").agg(F.max(version).alias("old")), "rental_id", "left")
     newer = materialize(paired.where(F.isnull("old") | (F.col("new") > F.col("old"))))
 
@@ -99,7 +99,7 @@ def apply_corrections(transaction: Transaction, counter: RentalCounter, rentals:
     is_nonzero = F.col("count_rentals") != 0
     delta = with_month(counter.count(newer.select(F.inline(signs)), F.col("sign"))).where(is_nonzero)
     add = adding("count_rentals")
-    merge_into(transaction, CORRECTED_FACT, delta, GRAIN, lambda *sides: add(*sides).where(is_nonzero))
+    merge_into(transaction, CORRECTED_FACT, delta, lambda stored, counts: add(stored, counts).where(is_nonzero))
     transaction.append(COUNTED_VERSIONS, newer.select("rental_id", "new.*"))
 
 
@@ -123,16 +123,6 @@ def _rented_in(month: Month) -> Column:
     return (F.col("rental_date") >= instant(start)) & (F.col("rental_date") < instant(end))
 
 
-def with_current_staff(tables: Tables, as_of: date | None = None) -> Tables:
-    """The sources with one ``staff`` row per person: the latest, or the latest before ``as_of``.
-
-    Ties go to the greatest first name, then last name.
-    """
-    staff = split_at(tables["staff"], as_of)[0] if as_of else tables["staff"]
-    current = greatest_per_key(staff, "staff_id", ["last_update", "first_name", "last_name", "email"])
-    return ChainMap({"staff": current}, tables)
-
-
 def state_fact(transaction: Transaction, tables: Tables) -> None:
     """Store the fact together with the clerk-to-store credits on which it rests."""
     transaction.replace(STATED_CREDITS, store_credits(tables))
@@ -157,9 +147,9 @@ def restate_fact(transaction: Transaction, tables: Tables) -> DataFrame:
     changes = materialize(differences(old, new, GRAIN, "count_rentals"))
 
     def take_new(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.withColumnRenamed("new", "count_rentals").dropna(subset="count_rentals").select(stored.columns)
+        return changed.dropna(subset="new").withColumnRenamed("new", "count_rentals").select(stored.columns)
 
-    merge_into(transaction, RESTATED_FACT, with_month(changes), GRAIN, take_new)
+    merge_into(transaction, RESTATED_FACT, with_month(changes), by_key(GRAIN, take_new))
     return changes.withColumnsRenamed({"old": "old_count", "new": "new_count"})
 
 
@@ -214,6 +204,6 @@ def fact_restatement(
     """Store the fact with the staff as of ``cutoff``, restate it with today's, and list the changed rows."""
     tables, store = parquet_tables(spark, source_dir), TableStore(spark, warehouse_dir)
     with store.transaction() as transaction:
-        state_fact(transaction, with_current_staff(tables, as_of=cutoff))
+        state_fact(transaction, with_current_staff(as_of(tables, cutoff, "staff")))
     with store.transaction() as transaction:
         return restate_fact(transaction, with_current_staff(tables))

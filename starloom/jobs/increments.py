@@ -1,16 +1,14 @@
-"""What all incremental loads share: merging by key, storage by month, and replaying history in two loads."""
+"""What all incremental loads share: storage by month, and merging into the partitions that a change reaches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.functions.dates import instant
-from starloom.operators.merge import split_by_keys
+from starloom.operators.merge import Combine
 from starloom.schema import TableSpec
 from starloom.scratch import materialize
 from starloom.sources.store import Partition, Transaction, partitions_of
@@ -18,14 +16,6 @@ from starloom.sources.store import Partition, Transaction, partitions_of
 # Where jobs that replay a source as a first load and a later one divide it, unless told otherwise.
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def split_at(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The rows that had reached the source before ``cutoff``, and those that came later."""
-    is_early = F.col("last_update") < instant(cutoff)
-    return rows.where(is_early), rows.where(~is_early)
-
 
 def by_month(spec: TableSpec, name: str | None = None) -> TableSpec:
     """The table with ``year`` and ``month`` added, stored in a folder for each."""
@@ -37,29 +27,16 @@ def merge_into(
     transaction: Transaction,
     spec: TableSpec,
     changes: DataFrame,
-    key: str | Sequence[str],
     combine: Combine,
     reach: Callable[[DataFrame, TableSpec], list[Partition]] = partitions_of,
 ) -> None:
-    """Replace the stored rows whose key occurs in ``changes`` by ``combine(those rows, changes)``.
+    """Replace the partitions that the changes ``reach`` by ``combine(their rows, changes)``.
 
-    Only the partitions that the changes ``reach`` are read and written anew; by default these are the
-    partitions in which the changes lie. Their other rows are copied without being regrouped.
+    By default these are the partitions in which the changes lie. No other is read or written.
     """
     if not transaction.partitions(spec):
         transaction.replace(spec, combine(spec.empty(changes.sparkSession), changes))
         return
     changes = materialize(changes)
     if touched := reach(changes, spec):
-        matched, others = split_by_keys(transaction.read(spec, touched), changes, key)
-        transaction.replace_partitions(spec, others.unionByName(combine(matched, changes)), touched)
-
-
-def adding(*measures: str) -> Combine:
-    """The way to combine additive rows: sum the measures of those that agree in all other columns."""
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        grain = [column for column in stored.columns if column not in measures]
-        return stored.unionByName(changes).groupBy(grain).agg(*(F.sum(name).alias(name) for name in measures))
-
-    return add
+        transaction.replace_partitions(spec, combine(transaction.read(spec, touched), changes), touched)

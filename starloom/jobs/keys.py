@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import random_uuid, stable_uuid
 from starloom.functions.text import full_name
-from starloom.jobs.increments import DEFAULT_CUTOFF, split_at
+from starloom.jobs.increments import DEFAULT_CUTOFF
 from starloom.operators.ranking import number_rows
+from starloom.plans.versions import split_at
 from starloom.schema import TableSpec, required
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import parquet_tables

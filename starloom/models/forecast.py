@@ -28,17 +28,22 @@ SEASON_BOUNDS = (0.8, 1.25)
 
 
 def chain_forecast(daily: DataFrame, cutoff: date) -> np.ndarray:
-    """The chain's rentals on each day of the horizon: the weekday's recent median, times last year's change."""
+    """The chain's rentals on each day of the horizon: a typical recent week, times last year's change."""
     history = np.zeros((YEAR_WEEKS + RECENT_WEEKS) * 7)
     age = F.datediff(F.lit(cutoff), "sk_date")
     for days_ago, rentals in daily.where(age.between(1, len(history))).groupBy(age).sum("rentals").collect():
         history[-days_ago] = rentals
     weeks = history.reshape(-1, 7)
 
-    year_ago_before = np.median(weeks[:RECENT_WEEKS], axis=0).sum()
-    year_ago_after = np.median(weeks[RECENT_WEEKS : RECENT_WEEKS + HORIZON_WEEKS], axis=0).sum()
+    year_ago_before = _typical_week(weeks[:RECENT_WEEKS]).sum()
+    year_ago_after = _typical_week(weeks[RECENT_WEEKS : RECENT_WEEKS + HORIZON_WEEKS]).sum()
     season = np.clip(year_ago_after / year_ago_before, *SEASON_BOUNDS) if year_ago_before else 1.0
-    return np.tile(np.median(weeks[-RECENT_WEEKS:], axis=0), HORIZON_WEEKS) * season**SEASON_TRUST
+    return np.tile(_typical_week(weeks[-RECENT_WEEKS:]), HORIZON_WEEKS) * season**SEASON_TRUST
+
+
+def _typical_week(weeks: np.ndarray) -> np.ndarray:
+    """Each weekday's mean without its lowest and its highest week."""
+    return np.sort(weeks, axis=0)[1:-1].mean(axis=0)
 
 
 def forecast_stores(daily: DataFrame, cutoff: date) -> DataFrame:

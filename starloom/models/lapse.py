@@ -27,31 +27,49 @@ def lapse_scores(rentals: DataFrame, cutoff: date) -> DataFrame:
     If the quarter before shows only one outcome, nothing can be learned, and the chance grows with recency.
     """
     calendars = materialize(dated_rentals(rentals).groupBy("customer_id").agg(F.collect_set("day").alias("days")))
-    training, current = _records_at(calendars, cutoff - timedelta(days=QUARTER_DAYS)), _records_at(calendars, cutoff)
-    training = materialize(training.select("features", F.col("lapsed").cast("double").alias("label")))
+    current = _records_at(calendars, cutoff)
+    past = _records_at(calendars, cutoff - timedelta(days=QUARTER_DAYS))
+    training = materialize(past.select("features", F.col("lapsed").cast("double").alias("label")))
 
     if training.select("label").distinct().count() < 2:
-        scored = current.withColumn("probability", F.col("recency_days") / (F.col("recency_days") + QUARTER_DAYS))
+        scored = current.withColumn("prediction", F.col("recency_days") / (F.col("recency_days") + QUARTER_DAYS))
     else:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3, predictionCol="probability")
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
         scored = regression.fit(training).transform(current)
-    return scored.select("customer_id", "recency_days", "lapsed", "probability")
+    return scored.select("customer_id", "recency_days", "lapsed", F.col("prediction").alias("probability"))
 
 
 def _records_at(calendars: DataFrame, cutoff: date) -> DataFrame:
     """What was known of each customer at the cutoff, as ``features``, and whether they then ``lapsed``."""
-    aged = calendars.select("customer_id", F.transform("days", lambda day: F.datediff(F.lit(cutoff), day)).alias("ages"))
-    lapsed = ~F.exists("ages", lambda age: age.between(1 - QUARTER_DAYS, 0))
-    known = aged.withColumns({"lapsed": lapsed, "ages": F.filter("ages", lambda age: age > 0)}).where(F.size("ages") > 0)
-
-    def active_days(within: int) -> Column:
-        return F.size(F.filter("ages", lambda age: age <= within))
-
-    recency, tenure = F.array_min("ages"), F.array_max("ages")
-    visits_missed = recency * F.size("ages") / (tenure - recency + QUARTER_DAYS)
-    measures = [recency, tenure, F.size("ages"), active_days(QUARTER_DAYS), active_days(2 * QUARTER_DAYS), visits_missed]
-    features = array_to_vector(F.array(recency / QUARTER_DAYS, *map(F.log1p, measures)))
-    return known.select("customer_id", recency.alias("recency_days"), "lapsed", features.alias("features"))
+    quarter_end = cutoff + timedelta(days=QUARTER_DAYS - 1)
+    earlier_days = F.filter("days", lambda day: day < cutoff)
+    records = calendars.select(
+        "customer_id",
+        F.transform(earlier_days, lambda day: F.datediff(F.lit(cutoff), day)).alias("days_ago"),
+        (~F.exists("days", lambda day: day.between(cutoff, quarter_end))).alias("lapsed"),
+    )
+    known = records.where(F.size("days_ago") > 0)
+    return known.withColumns({"recency_days": F.array_min("days_ago"), "features": _features(F.col("days_ago"))})
+
+
+def _features(days_ago: Column) -> Column:
+    """A vector that describes a customer, from how many days ago each of their rental days was."""
+
+    def active_days_within(days: int) -> Column:
+        return F.size(F.filter(days_ago, lambda age: age <= days))
+
+    recency, tenure, active_days = F.array_min(days_ago), F.array_max(days_ago), F.size(days_ago)
+    # How often the customer would have come since the last time, had they kept their pace.
+    visits_missed = recency * active_days / (tenure - recency + QUARTER_DAYS)
+    counts = (
+        recency,
+        tenure,
+        active_days,
+        active_days_within(QUARTER_DAYS),
+        active_days_within(2 * QUARTER_DAYS),
+        visits_missed,
+    )
+    return array_to_vector(F.array(recency / QUARTER_DAYS, *map(F.log1p, counts)))
 
 
 def customer_lapse_scores(spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, enrich
+from starloom.operators.skew import Key, key_columns
+from starloom.schema import TableSpec
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,21 +18,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_by_table(findings: Iterable[tuple[TableSpec, DataFrame]]) -> DataFrame:
+    """The findings about several tables together, each under its ``table_name``."""
+    return union_all(rows.select(F.lit(spec.name).alias("table_name"), "*") for spec, rows in findings)
+
+
 def group_count(rows: DataFrame, grain: Sequence[str], counted: str, name: str) -> DataFrame:
     """Count the non-null values of ``counted`` per grain. Rows with a null in the grain belong nowhere."""
     return rows.dropna(subset=list(grain)).groupBy(*grain).agg(F.count(counted).cast("int").alias(name))
 
 
-def greatest_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the ``order`` columns of the row that is greatest in them, nulls lowest.
 
     With a timestamp first this is the latest version, with ties broken the same way in every run.
     """
-    keys = [key] if isinstance(key, str) else key
+    keys = key_columns(key)
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
 def name_groups(members: DataFrame, label: Sequence[str], member: str) -> DataFrame:
     """Add ``group_id``, the smallest member with the same label, and ``group_size``, their number."""
     groups = members.groupBy(*label).agg(F.min(member).alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, label)
+    return enrich(members, Lookup(groups, label))

@@ -1,29 +1,32 @@
 """Joins from many rows to a lookup table, which stay balanced when one key holds much of the rows.
 
-A small table is left to Spark, which broadcasts it once it knows the size. With a large table both sides
-are shuffled, by key and *lane*. :func:`enrich` spreads the rows of each frequent key over many lanes and
-copies that key's table rows to all of them.
+A small table is left to Spark, which broadcasts it after checking its size. With a large table both sides
+are shuffled, by key and *lane*: the rows of a hot key are salted over many lanes, and the table's rows for
+that key are copied to all of them.
 
 The lane helps even where every key has only one. It gives the join shuffles of its own, shared with no
-aggregate before or after it, and only such a join can be split by adaptive execution.
+aggregate before or after it, and only such a join can be split further by adaptive execution.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import frequent_values, is_small, task_count
+from starloom.operators import skew
+from starloom.operators.skew import HotKeys, Key, key_columns
+from starloom.schema import quoted
+from starloom.scratch import materialize
 
 How = Literal["inner", "left", "left_semi", "left_anti"]
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Lookup:
     """A table and the way rows find their partners in it. Every partner counts, so rows may multiply.
 
@@ -32,52 +35,65 @@ class Lookup:
     """
 
     table: DataFrame
-    on: str | Sequence[str]
+    on: Key
     how: How = "inner"
-    to: str | Sequence[str] | None = None
+    to: Key | None = None
     null_safe: bool = False
 
-    @property
-    def row_keys(self) -> list[str]:
-        return _names(self.on)
-
-    @property
-    def table_keys(self) -> list[str]:
-        return _names(self.to or self.on)
-
     @cached_property
     def needs_shuffle(self) -> bool:
-        return not is_small(self.table)
-
-
-def membership(table: DataFrame, column: str, on: str, flag: str) -> Lookup:
-    """A lookup that multiplies no row and adds ``flag``: true if ``on`` occurs in ``column``, else null."""
-    return Lookup(table.select(F.col(column).alias(on)).distinct().withColumn(flag, F.lit(True)), on, "left")
-
-
-def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Apply lookups in turn to stored rows, salting the frequent keys of those that need a shuffle.
-
-    Frequent keys are found for all lookups in one extra scan of the key columns, and only if a table is
-    large. For rows that are costly to compute twice, use :func:`lookup`.
-    """
-    salted = [step for step in lookups if step.needs_shuffle and set(step.row_keys) <= set(rows.columns)]
-    hashes = [_key_hash(step.row_keys, _key_types(rows, step)) for step in salted]
-    frequent = dict(zip(salted, frequent_values(rows, hashes))) if salted else {}
-    return reduce(lambda joined, step: _join(joined, step, frequent.get(step, [])), lookups, rows)
+        return not skew.has_small_input(self.table)
+
+    def apply(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """Join the rows to the table, salting the keys that ``hot`` names if the join needs a shuffle."""
+        if self._is_worth_measuring(rows):
+            return replace(self, table=materialize(self.table))._join(rows, hot)
+        return self._join(rows, hot)
+
+    def _is_worth_measuring(self, rows: DataFrame) -> bool:
+        """Whether Spark would shuffle many rows only because it overestimates a join of small tables."""
+        if self.needs_shuffle or skew.estimated_bytes(self.table) <= skew.broadcast_limit(rows.sparkSession):
+            return False
+        return not skew.has_small_input(rows)
+
+    def _join(self, rows: DataFrame, hot: HotKeys | None) -> DataFrame:
+        table, pairs = self.table, list(zip(key_columns(self.on), key_columns(self.to or self.on), strict=True))
+        if self.needs_shuffle:
+            rows, table = _with_lanes(rows, table, pairs, hot.hashes(self.on) if hot else [])
+            pairs.append(("_lane", "_lane"))
+        shared = {to: f"_table_{to}" for on, to in pairs if on == to}
+        equals = "<=>" if self.null_safe else "="
+        condition = F.expr(" AND ".join(f"{quoted(on)} {equals} {quoted(shared.get(to, to))}" for on, to in pairs))
+        return rows.join(table.withColumnsRenamed(shared), condition, self.how).drop(*shared.values(), "_lane")
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: Key,
     how: How = "inner",
     *,
-    to: str | Sequence[str] | None = None,
+    to: Key | None = None,
     null_safe: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Apply one :class:`Lookup` without looking at the rows first. Adaptive execution splits hot keys."""
-    return _join(rows, Lookup(table, on, how, to, null_safe), frequent_hashes=[])
+    """Apply one :class:`Lookup` without scanning the rows first, as suits rows that are costly to compute.
+
+    Their hot keys can be taken from the stored table that they come from, or left to adaptive execution.
+    """
+    return Lookup(table, on, how, to, null_safe).apply(rows, hot)
+
+
+def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Apply lookups in turn to stored rows. If any table is large, one extra scan finds their hot keys."""
+    shuffled = [step.on for step in lookups if step.needs_shuffle and set(key_columns(step.on)) <= set(rows.columns)]
+    hot = HotKeys(rows, *shuffled)
+    return reduce(lambda joined, step: step.apply(joined, hot), lookups, rows)
+
+
+def membership(table: DataFrame, column: str, on: str, flag: str) -> Lookup:
+    """A lookup that multiplies no row and adds ``flag``: true if ``on`` occurs in ``column``, else null."""
+    return Lookup(table.select(F.col(column).alias(on)).distinct().withColumn(flag, F.lit(True)), on, "left")
 
 
 def flatten_hierarchy(levels: Sequence[DataFrame], links: Sequence[str], how: How = "inner") -> DataFrame:
@@ -91,42 +107,22 @@ def flatten_hierarchy(levels: Sequence[DataFrame], links: Sequence[str], how: Ho
     return flat
 
 
-def _join(rows: DataFrame, step: Lookup, frequent_hashes: Sequence[int]) -> DataFrame:
-    table, row_keys, table_keys = step.table, step.row_keys, step.table_keys
-    if step.needs_shuffle:
-        rows, table = _with_lanes(rows, step, frequent_hashes)
-        row_keys, table_keys = [*row_keys, "_lane"], [*table_keys, "_lane"]
-    shared = {key: f"_table_{key}" for key, row_key in zip(table_keys, row_keys, strict=True) if key == row_key}
-    sides = [(F.col(row_key), F.col(shared.get(key, key))) for row_key, key in zip(row_keys, table_keys)]
-    condition = [left.eqNullSafe(right) if step.null_safe else left == right for left, right in sides]
-    return rows.join(table.withColumnsRenamed(shared), condition, step.how).drop("_lane", *shared.values())
-
-
-def _with_lanes(rows: DataFrame, step: Lookup, frequent_hashes: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-    types = _key_types(rows, step)
-    row_hash, table_hash = _key_hash(step.row_keys, types), _key_hash(step.table_keys, types)
-    if not frequent_hashes:
-        return rows.withColumn("_lane", row_hash), step.table.withColumn("_lane", table_hash)
+def _with_lanes(
+    rows: DataFrame, table: DataFrame, key_pairs: Sequence[tuple[str, str]], hot_hashes: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    row_keys, table_keys = zip(*key_pairs)
+    # Equal values hash alike only within one type, so both sides use the type in which Spark compares them.
+    types = [type_ for _, type_ in rows.select(*row_keys).union(table.select(*table_keys)).dtypes]
+    row_hash, table_hash = skew.key_hash(row_keys, types), skew.key_hash(table_keys, types)
+    if not hot_hashes:
+        return rows.withColumn("_lane", row_hash), table.withColumn("_lane", table_hash)
 
     def lanes(key_hash: Column) -> Column:
-        return F.when(key_hash.isin(frequent_hashes), 4 * task_count(rows.sparkSession)).otherwise(1)
+        return F.when(key_hash.isin(hot_hashes), 4 * skew.task_count(rows.sparkSession)).otherwise(1)
 
     # The salt depends on the row's content alone, so a retried task sends every row the same way again.
-    content = F.xxhash64(*(rows[name] for name, type_ in rows.dtypes if "map<" not in type_))
+    content = F.xxhash64(*(quoted(name) for name, type_ in rows.dtypes if "map<" not in type_))
     return (
         rows.withColumn("_lane", row_hash + F.pmod(content, lanes(row_hash))),
-        step.table.withColumn("_lane", F.explode(F.sequence(table_hash, table_hash + lanes(table_hash) - 1))),
+        table.withColumn("_lane", F.explode(F.sequence(table_hash, table_hash + lanes(table_hash) - 1))),
     )
-
-
-def _key_types(rows: DataFrame, step: Lookup) -> list[str]:
-    """The types in which Spark compares the keys. Equal values hash alike only within one type."""
-    return [type_ for _, type_ in rows.select(step.row_keys).union(step.table.select(step.table_keys)).dtypes]
-
-
-def _key_hash(keys: Sequence[str], types: Sequence[str]) -> Column:
-    return F.hash(*(F.col(key).cast(type_) for key, type_ in zip(keys, types))).cast("bigint")
-
-
-def _names(columns: str | Sequence[str]) -> list[str]:
-    return [columns] if isinstance(columns, str) else list(columns)

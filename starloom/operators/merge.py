@@ -1,23 +1,41 @@
-"""Merging changes into a stored table by key."""
+"""Ways to combine stored rows with changes, and to tell what changed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
+from starloom.operators.skew import HotKeys, Key, key_columns
 
-def split_by_keys(
-    stored: DataFrame, changes: DataFrame, key: str | Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows whose key occurs in ``changes``, and all the others.
+# Takes stored rows and changes, and returns the rows to store in place of the former.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-    Where the changes are few, Spark broadcasts their keys and the stored table is never shuffled.
+
+def adding(*measures: str) -> Combine:
+    """Sum the measures of stored and changed rows that agree in all other columns."""
+
+    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        grain = [column for column in stored.columns if column not in measures]
+        return stored.unionByName(changes).groupBy(grain).agg(*(F.sum(name).alias(name) for name in measures))
+
+    return add
+
+
+def by_key(key: Key, combine: Combine) -> Combine:
+    """Apply ``combine`` to the stored rows whose key occurs in the changes, and keep all others as they are.
+
+    Where the changes are few, Spark broadcasts their keys and the stored rows are not regrouped.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    changed = changes.select(keys)
-    return stored.join(changed, keys, "left_semi"), stored.join(changed, keys, "left_anti")
+
+    def combine_matched(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        changed, hot = changes.select(key_columns(key)).distinct(), HotKeys(stored, key)
+        matched, others = (lookup(stored, changed, key, how, hot=hot) for how in ("left_semi", "left_anti"))
+        return others.unionByName(combine(matched, changes))
+
+    return combine_matched
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str], value: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, enrich
 from starloom.scratch import materialize
 
 # ``monotonically_increasing_id`` holds the row's place in its partition in this many low bits.
@@ -46,6 +46,7 @@ def rank_by_count(rows: DataFrame, group: str, count: str) -> DataFrame:
     The window runs over each group's different counts instead of its rows. Counts that add up to n take
     fewer than sqrt(2n) different values, so even the largest group stays small.
     """
+    rows = materialize(rows)
     whole_group = Window.partitionBy(group)
     ahead = whole_group.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     histogram = rows.groupBy(group, count).agg(F.count("*").alias("_ties"))
@@ -55,4 +56,4 @@ def rank_by_count(rows: DataFrame, group: str, count: str) -> DataFrame:
         F.try_divide(count, F.sum(F.col(count) * F.col("_ties")).over(whole_group)).alias("share"),
         (F.coalesce(F.sum("_ties").over(ahead), F.lit(0)) + 1).cast("int").alias("position"),
     )
-    return lookup(rows, ranks, [group, count])
+    return enrich(rows, Lookup(ranks, [group, count]))

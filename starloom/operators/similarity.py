@@ -33,6 +33,7 @@ def similar_pairs(rows: DataFrame, block: str, identity: str, text: str) -> Data
     if large_blocks.isEmpty():
         pairs = _compare_directly(entries)
     else:
+        large_blocks = materialize(large_blocks)
         in_large = materialize(lookup(entries, large_blocks, "block", "left_semi"))
         in_small = lookup(entries, large_blocks, "block", "left_anti")
         pairs = _compare_directly(in_small).union(_compare_by_signature(in_large))

@@ -3,37 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Key = str | Sequence[str]
 
 SAMPLE_BYTES_PER_TASK = 50_000
 SMALLEST_HOT_SHARE = 0.001
 
 
+def key_columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle is spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts one side of a join."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans a join. It is close for stored rows and far too high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the tables that ``rows`` is computed from. An unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` comes from so little input that Spark can be expected to broadcast it in a join."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= threshold
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` is computed from could be broadcast."""
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def key_hash(columns: Sequence[str], types: Sequence[str]) -> Column:
+    """A hash of the columns as the given types. Whole numbers hash alike whatever their width."""
+    widened = ["bigint" if type_ in ("tinyint", "smallint", "int") else type_ for type_ in types]
+    return F.hash(*(F.col(name).cast(type_) for name, type_ in zip(columns, widened))).cast("bigint")
 
 
-def frequent_values(rows: DataFrame, values: Sequence[Column]) -> list[list]:
-    """For each expression, the values that fill a good part of one task's share of the rows.
+class HotKeys:
+    """The values of some keys that would fill a good part of one task's share of the rows.
 
-    One pass over a sample, without a shuffle. A list may hold rare values too, but never more than
-    ``1 / SMALLEST_HOT_SHARE`` in all. Use the answer to place rows, never to decide results.
+    They are found when first asked for, for all keys in one pass over a sample and without a shuffle. The
+    answer may include rare values, but never more than ``1 / SMALLEST_HOT_SHARE`` per key. It is for
+    placing rows only, and never decides a result.
     """
-    tasks = task_count(rows.sparkSession)
-    fraction = min(1.0, tasks * SAMPLE_BYTES_PER_TASK / max(1, input_bytes(rows)))
-    sample = rows.sample(fraction, seed=0).select([value.alias(f"v{n}") for n, value in enumerate(values)])
-    return list(sample.freqItems(sample.columns, max(SMALLEST_HOT_SHARE, 0.25 / tasks)).first())
+
+    def __init__(self, rows: DataFrame, *keys: Key) -> None:
+        self._rows = rows
+        self._keys = [tuple(key_columns(key)) for key in keys]
+
+    def hashes(self, key: Key) -> list[int]:
+        """The :func:`key_hash` of each hot value; none for a key that was not named."""
+        columns = tuple(key_columns(key))
+        return self._found[columns] if columns in self._keys else []
+
+    @cached_property
+    def _found(self) -> dict[tuple[str, ...], list[int]]:
+        rows, types, tasks = self._rows, dict(self._rows.dtypes), task_count(self._rows.sparkSession)
+        hashes = [key_hash(key, [types[name] for name in key]).alias(f"key{n}") for n, key in enumerate(self._keys)]
+        fraction = min(1.0, tasks * SAMPLE_BYTES_PER_TASK / max(1, input_bytes(rows)))
+        sample = rows.sample(fraction, seed=0).select(hashes)
+        frequent = sample.freqItems(sample.columns, max(SMALLEST_HOT_SHARE, 0.25 / tasks)).first()
+        return dict(zip(self._keys, frequent))

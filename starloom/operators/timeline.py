@@ -15,6 +15,7 @@ from starloom.functions.dates import epoch_seconds
 from starloom.operators.aggregates import greatest_per_key
 from starloom.operators.joins import Lookup, enrich, lookup
 from starloom.operators.skew import task_count
+from starloom.scratch import materialize
 
 # A key with more rows than this is not sorted in one task.
 LONG_TIMELINE = 10_000
@@ -75,7 +76,7 @@ class Timelines:
 
         within_slice = frame.partitionBy(self.key, "_slice").orderBy(direction(self.time))
         across_slices = frame.partitionBy(self.key).orderBy(direction("_slice"))
-        sliced = self._sliced(rows)
+        sliced = materialize(self._sliced(rows))
         carried = (
             sliced.where(F.col(self.key).isin(self.long_keys))
             .groupBy(self.key, "_slice")
@@ -136,6 +137,7 @@ def as_of_join(
     found = F.array_max(F.filter("_versions", lambda version: version[version_time] <= F.col(event_time)))
     lookups = []
     if not busy_keys.isEmpty():
+        busy_keys = materialize(busy_keys)
         moments = events.select(key, event_time).dropna().unionByName(
             versions.withColumn(event_time, F.col("_version")[version_time]), allowMissingColumns=True
         )
@@ -149,6 +151,6 @@ def as_of_join(
 
 def _versions_in_force(moments: DataFrame, key: str, time: str) -> DataFrame:
     """One row per key and time, in which a null ``_version`` is filled with the last one before it."""
-    moments = moments.groupBy(key, time).agg(F.max("_version").alias("_version"))
+    moments = materialize(moments.groupBy(key, time).agg(F.max("_version").alias("_version")))
     filled = Timelines.of(moments, key, time).running(moments, "_earlier", "max", F.col("_version"))
     return filled.select(key, time, F.coalesce("_version", "_earlier").alias("_version"))

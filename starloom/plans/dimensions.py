@@ -13,6 +13,7 @@ from starloom.functions.dates import date_key, date_parts, day_of, days_from
 from starloom.functions.text import full_name
 from starloom.operators.aggregates import greatest_per_key
 from starloom.operators.joins import How, Lookup, enrich, flatten_hierarchy, lookup
+from starloom.operators.skew import HotKeys
 from starloom.sources.tables import Tables, parquet_tables
 
 
@@ -36,8 +37,10 @@ def places(tables: Tables, how: How) -> DataFrame:
 
 def rentals_per_day(rentals: DataFrame) -> DataFrame:
     """``rentals`` rows for every ``sk_date`` from the first rental day to the last, 0 where there is none."""
-    counted = rentals.groupBy(day_of("rental_date").alias("sk_date")).agg(F.count("*").alias("rentals"))
-    span = rentals.agg(day_of(F.min("rental_date")).alias("first"), day_of(F.max("rental_date")).alias("last"))
+    days = rentals.select(day_of("rental_date").alias("sk_date")).where(F.isnotnull("sk_date"))
+    counted = days.groupBy("sk_date").agg(F.count("*").alias("rentals"))
+    # Using the count here too makes both branches share one scan of the rentals.
+    span = counted.where(F.col("rentals") > 0).agg(F.min("sk_date").alias("first"), F.max("sk_date").alias("last"))
     calendar = span.select(F.explode(days_from("first", "last")).alias("sk_date"))
     return calendar.join(counted, "sk_date", "left").fillna({"rentals": 0})
 
@@ -85,7 +88,7 @@ def build_calendar(tables: Tables) -> DataFrame:
 def build_customer_geography(tables: Tables) -> DataFrame:
     latest = greatest_per_key(tables["renters"], "customer_id", ["last_update", "address_id"])
     homes = latest.select(F.col("customer_id").alias("sk_customer"), "address_id")
-    return lookup(homes, places(tables, "left"), "address_id", "left")
+    return lookup(homes, places(tables, "left"), "address_id", "left", hot=HotKeys(tables["renters"], "address_id"))
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:

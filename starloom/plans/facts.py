@@ -16,6 +16,7 @@ from starloom.concurrency import side_by_side
 from starloom.functions.dates import date_key, day_of
 from starloom.operators.aggregates import group_count
 from starloom.operators.joins import Lookup, enrich, lookup, membership
+from starloom.operators.skew import HotKeys
 from starloom.plans.dimensions import build_dim_film, build_dim_staff, build_dim_store
 from starloom.scratch import materialize
 from starloom.sources.tables import Tables, parquet_tables
@@ -69,15 +70,17 @@ class RentalCounter:
         Rentals are counted per clerk, and only these counts are multiplied out to the clerk's stores.
         """
         weight = F.isnotnull("rental_id").cast("int") if weight is None else weight
-        with_film = enrich(_keyed(rentals, weight.alias("weight")), Lookup(self.copies, "inventory_id"))
+        keyed = _keyed(rentals, weight.alias("weight"))
+        hot = HotKeys(keyed, "inventory_id", "sk_staff")
+        with_film = lookup(keyed, self.copies, "inventory_id", hot=hot)
         by_clerk = with_film.groupBy("sk_customer", "sk_date", "sk_film", "sk_staff")
-        credited = lookup(by_clerk.agg(F.sum("weight").alias("weight")), self.credits, "sk_staff")
+        credited = lookup(by_clerk.agg(F.sum("weight").alias("weight")), self.credits, "sk_staff", hot=hot)
         return credited.select(*GRAIN, (F.col("weight") * F.col("matches")).cast("int").alias("count_rentals"))
 
 
 def _keyed(rentals: DataFrame, measure: Column) -> DataFrame:
-    """The rentals that have a customer, a date, a clerk and a copy, under the fact's column names."""
-    return rentals.dropna(subset=["customer_id", "rental_date", "staff_id", "inventory_id"]).select(
+    """The rentals that have a customer and a date, under the fact's column names."""
+    return rentals.where(F.isnotnull("customer_id") & F.isnotnull("rental_date")).select(
         F.col("customer_id").alias("sk_customer"),
         day_of("rental_date").alias("sk_date"),
         F.col("staff_id").alias("sk_staff"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import constraints
-from starloom.operators.aggregates import union_all
+from starloom.operators.aggregates import union_by_table
 from starloom.plans.star import DIM_DATE, RENTAL_STAR, StarTable
 from starloom.schema import TableSpec
 from starloom.sources.tables import Tables, parquet_tables
@@ -21,10 +21,7 @@ def check_each(
     tables: Tables, star_tables: Iterable[StarTable], check: Callable[[DataFrame, TableSpec], DataFrame]
 ) -> DataFrame:
     """Build each table and run one check on it; ``table_name`` says where a finding belongs."""
-    return union_all(
-        check(table.build(tables), table.spec).select(F.lit(table.spec.name).alias("table_name"), "*")
-        for table in star_tables
-    )
+    return union_by_table((table.spec, check(table.build(tables), table.spec)) for table in star_tables)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import folded, full_name
 from starloom.graph.components import components
 from starloom.graph.model import Graph
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, enrich
 from starloom.operators.similarity import similar_pairs
 from starloom.sources.tables import parquet_tables
 
@@ -33,7 +33,7 @@ def _links(accounts: DataFrame, rule: list[str]) -> DataFrame:
     holders = accounts.select("customer_id", *rule).dropna()
     spans = holders.groupBy(rule).agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
     shared = spans.where(F.col("first") < F.col("last")).drop("last")
-    return lookup(holders, shared, rule).select("first", "customer_id")
+    return enrich(holders, Lookup(shared, rule)).select("first", "customer_id")
 
 
 def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:

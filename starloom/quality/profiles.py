@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.aggregates import union_all
+from starloom.operators.aggregates import union_by_table
 from starloom.plans.dimensions import rentals_per_day
 from starloom.schema import ForeignKey
 from starloom.sources.tables import SHOP_TABLES, parquet_tables
@@ -73,16 +73,14 @@ def volume_alerts(rentals: DataFrame) -> DataFrame:
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and longest text of every column of the ten shop tables."""
     tables = parquet_tables(spark, source_dir)
-    return union_all(
-        profile_columns(tables[spec.name]).select(F.lit(spec.name).alias("table_name"), "*") for spec in SHOP_TABLES
-    )
+    return union_by_table((spec, profile_columns(tables[spec.name])) for spec in SHOP_TABLES)
 
 
 def source_join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every link between the shop tables, how many rows a join along it would drop or multiply."""
     tables = parquet_tables(spark, source_dir)
-    return union_all(
-        audit_foreign_key(tables[spec.name], key, tables[key.parent]).select(F.lit(spec.name).alias("table_name"), "*")
+    return union_by_table(
+        (spec, audit_foreign_key(tables[spec.name], key, tables[key.parent]))
         for spec in SHOP_TABLES
         for key in spec.foreign_keys
     )

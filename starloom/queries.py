@@ -3,19 +3,10 @@
 from __future__ import annotations
 
 from starloom.graph import merging, workflows
-from starloom.jobs import (
-    appends,
-    customer_dimension,
-    exports,
-    fact_maintenance,
-    keys,
-    reset,
-    saved_star,
-    star_load,
-)
+from starloom.jobs import appends, customer_dimension, exports, fact_maintenance, keys, reset, saved_star, star_load
 from starloom.models import forecast, lapse, recommendations, segments
 from starloom.plans import dimensions, facts, steps
-from starloom.quality import audits, checks, duplicates, profiles, screens
+from starloom.quality import audits, checks, duplicates, loads, profiles, screens
 from starloom.reports import customers, films, rollups, stores
 
 QUERIES = {
@@ -48,6 +39,7 @@ QUERIES = {
         reset.warehouse_reset_job,
         saved_star.saved_star_job,
         star_load.star_schema_job,
+        star_load.star_schema_current_job,
         star_load.dimension_job,
         star_load.star_schema_strict_job,
         star_load.star_schema_restart,
@@ -61,6 +53,8 @@ QUERIES = {
         checks.check_foreign_key,
         duplicates.duplicate_customer_groups,
         duplicates.similar_customer_pairs,
+        loads.quarantine_summary,
+        loads.star_reload_changes,
         profiles.source_profile,
         profiles.source_join_audit,
         profiles.daily_volume_alerts,
@@ -85,6 +79,7 @@ QUERIES = {
         merging.graph_parallel_edges,
         merging.graph_dangling_refs,
         workflows.graph_validate_job,
+        workflows.graph_workflow_shapes,
         workflows.graph_levels,
         workflows.graph_cycle_check,
         workflows.graph_cycle_groups,

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import period_start
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Lookup, enrich
 from starloom.plans.dimensions import build_dim_film, build_dim_store
 from starloom.plans.facts import build_fact_rental
+from starloom.scratch import materialize
 from starloom.sources.tables import parquet_tables
 
 # How a period of each calendar level is written.
@@ -24,27 +25,34 @@ def calendar_rollup(fact: DataFrame) -> DataFrame:
     A customer or film is counted on its first day within each period. That makes distinct counts additive
     over days, so the fact is not copied once for every level and measure, as ``ROLLUP`` would do.
     """
-    as_members = F.stack(F.lit(2), F.lit("customers"), "sk_customer", "count_rentals", F.lit("films"), "sk_film")
+    first_appearances = [F.count_if(_is_first_day_in(level)).alias(level) for level in PERIOD_FORMATS]
+    days = _member_days(fact).groupBy("kind", "sk_date").agg(F.sum("rentals").alias("rentals"), *first_appearances)
+    by_level = days.unpivot(["kind", "sk_date", "rentals"], list(PERIOD_FORMATS), "level", "members")
+
+    labels = [
+        F.when(F.col("level") == level, F.date_format("sk_date", pattern)) for level, pattern in PERIOD_FORMATS.items()
+    ]
+    return by_level.groupBy("level", F.coalesce(*labels).alias("period")).agg(
+        F.sum("rentals").alias("rentals"),
+        F.sum(F.when(F.col("kind") == "customer", F.col("members"))).alias("customers"),
+        F.sum(F.when(F.col("kind") == "film", F.col("members"))).alias("films"),
+    )
+
+
+def _member_days(fact: DataFrame) -> DataFrame:
+    """Each day of each customer and of each film, with its ``previous_day``. The customers carry the rentals."""
+    as_members = F.stack(F.lit(2), F.lit("customer"), "sk_customer", "count_rentals", F.lit("film"), "sk_film")
     members = fact.select("sk_date", as_members.alias("kind", "member", "rentals"))
-    member_days = members.groupBy("kind", "member", "sk_date").agg(F.sum("rentals").alias("rentals"))
-    previous_day = F.lag("sk_date").over(Window.partitionBy("kind", "member").orderBy("sk_date"))
+    days = members.groupBy("kind", "member", "sk_date").agg(F.sum("rentals").alias("rentals"))
+    in_order = Window.partitionBy("kind", "member").orderBy("sk_date")
+    return days.withColumn("previous_day", F.lag("sk_date").over(in_order))
 
-    def is_first_in(level: str) -> Column:
-        is_new = F.isnull("previous_day")
-        return is_new if level == "total" else is_new | (F.col("previous_day") < period_start("sk_date", level))
 
-    days = (
-        member_days.withColumn("previous_day", previous_day)
-        .groupBy("kind", "sk_date")
-        .agg(F.sum("rentals").alias("rentals"), *(F.count_if(is_first_in(level)).alias(level) for level in PERIOD_FORMATS))
-    )
-    periods = [
-        F.struct(F.lit(level).alias("level"), F.date_format("sk_date", pattern).alias("period"), F.col(level).alias("firsts"))
-        for level, pattern in PERIOD_FORMATS.items()
-    ]
-    distinct = [F.sum(F.when(F.col("kind") == kind, F.col("firsts"))).alias(kind) for kind in ("customers", "films")]
-    by_period = days.select("kind", "rentals", F.inline(F.array(periods))).groupBy("level", "period")
-    return by_period.agg(F.sum("rentals").alias("rentals"), *distinct)
+def _is_first_day_in(level: str) -> Column:
+    is_first_ever = F.isnull("previous_day")
+    if level == "total":
+        return is_first_ever
+    return is_first_ever | (F.col("previous_day") < period_start("sk_date", level))
 
 
 def geography_rollup(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
@@ -54,7 +62,8 @@ def geography_rollup(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """
     hierarchy = ["country", "state", "city"]
     visits = fact.groupBy("sk_store", "sk_customer").agg(F.sum("count_rentals").alias("rentals"))
-    placed = lookup(visits, dim_store.select("sk_store", *hierarchy).distinct(), "sk_store")
+    places = Lookup(dim_store.select("sk_store", *hierarchy).distinct(), "sk_store")
+    placed = enrich(materialize(visits) if places.needs_shuffle else visits, places)
     level = F.lit(["city", "state", "country", "total"])[F.bit_count(F.grouping_id())]
     totals = placed.rollup(*hierarchy).agg(
         level.alias("level"),
@@ -73,11 +82,12 @@ def film_cube(fact: DataFrame, dim_film: DataFrame) -> DataFrame:
     """
     films = fact.groupBy("sk_film").agg(F.sum("count_rentals").alias("count")).join(dim_film, "sk_film")
     timed_count = F.when(F.isnotnull("film_duration"), F.col("count"))
+    minutes = F.col("count").cast("double") * F.col("film_duration")
     cube = films.cube("rating_code", "language", "release_year").agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("count").alias("rentals"),
         F.count("*").alias("films"),
-        F.try_divide(F.sum(F.col("count").cast("double") * F.col("film_duration")), F.sum(timed_count)).alias("mean_duration"),
+        F.try_divide(F.sum(minutes), F.sum(timed_count)).alias("mean_duration"),
     )
     return cube.select("rolled_up", "rating_code", "language", "release_year", "rentals", "films", "mean_duration")
 

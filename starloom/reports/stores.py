@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import months_apart, period_start
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import rank_by_count
+from starloom.operators.skew import HotKeys
 from starloom.plans.facts import build_fact_rental, with_copy
 from starloom.schema import TableSpec
 from starloom.sources.store import TableStore
@@ -37,10 +38,11 @@ def rank_clerks(tables: Tables) -> DataFrame:
     """The clerks who lent each store's copies, with their ``rentals``, ``share`` and ``position``."""
     rentals = tables["rentals"].dropna(subset=["rental_id", "staff_id"]).select("inventory_id", "staff_id")
     by_clerk = with_copy(rentals, tables["inventory"], "store_id").groupBy("store_id", "staff_id")
-    ranked = rank_by_count(by_clerk.agg(F.count("*").alias("rentals")), "store_id", "rentals")
-    is_manager = F.col("staff_id").eqNullSafe(F.col("manager_staff_id"))
-    in_stores = lookup(ranked, tables["stores"], "store_id")
-    return in_stores.select("store_id", "staff_id", "rentals", "share", "position", is_manager.alias("is_manager"))
+    counts = by_clerk.agg(F.count("*").alias("rentals"))
+    in_stores = lookup(counts, tables["stores"], "store_id", hot=HotKeys(tables["inventory"], "store_id"))
+    is_manager = F.col("staff_id").eqNullSafe(F.col("manager_staff_id")).alias("is_manager")
+    ranked = rank_by_count(in_stores.select(*counts.columns, is_manager), "store_id", "rentals")
+    return ranked.select(*counts.columns, "share", "position", "is_manager")
 
 
 def turnover(inventory: DataFrame, rentals: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ size. Each application works in a new subfolder of its own, which is removed whe
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -17,6 +20,7 @@ from starloom.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,12 +39,27 @@ def _local_folder() -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, good until the application ends."""
+    """An unused path in the shared folder, good until the application or the enclosing :func:`scope` ends."""
+    return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the ``with`` block at its end, as a long-running job must."""
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     application = (spark.sparkContext.applicationId, shared)
     if application not in _application_folders:
-        _application_folders[application] = files.make_temporary_folder(spark, shared)
-    return f"{_application_folders[application]}/{purpose}-{uuid4().hex}"
+        _application_folders[application] = files.make_folder_until_exit(spark, shared)
+    return _application_folders[application]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -56,9 +57,24 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def make_folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name under ``parent``. It alone is removed when the application ends."""
+    system, made = _make_new_folder(spark, parent)
+    system.deleteOnExit(made)
+    return made.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name under ``parent``. It alone is removed when the ``with`` block ends."""
+    system, made = _make_new_folder(spark, parent)
+    try:
+        yield made.toString()
+    finally:
+        system.delete(made, True)
+
+
+def _make_new_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
     system, location = _locate(spark, f"{parent}/starloom-{uuid4().hex}")
     system.mkdirs(location)
-    system.deleteOnExit(location)
-    return location.toString()
+    return system, location

@@ -3,7 +3,7 @@
 Overwriting a Parquet folder in place destroys the old rows before the new ones are safe. Here every write
 goes to a new folder, and a small numbered JSON file then records which folders make up each table::
 
-    ROOT/fact_rental/write=w3f.../year=2024/month=5/part-....parquet
+    ROOT/fact_rental_live/write=w3f.../year=2024/month=5/part-....parquet
     ROOT/_commits/0000000007.json
 
 A job that stops before that file appears has changed nothing. The same file carries *marks*, such as the
@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from threading import RLock
 from typing import Any
 from uuid import uuid4
@@ -23,7 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom import scratch
-from starloom.schema import TableSpec, quoted
+from starloom.schema import TableSpec, optional, quoted
 from starloom.sources import files
 
 Partition = tuple[int, ...]
@@ -33,13 +33,44 @@ class ConcurrentChange(RuntimeError):
     """Another job changed the same table or mark while a transaction was open."""
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's column types and the innermost folders that hold its rows, relative to the root."""
+
+    types: dict[str, str]
+    partition_by: list[str]
+    folders: list[str]
+
+    @classmethod
+    def of(cls, spec: TableSpec, folders: Iterable[str] = ()) -> StoredTable:
+        return cls({column.name: column.type for column in spec.fields}, list(spec.partition_by), list(folders))
+
+    def partition_of(self, folder: str) -> Partition:
+        values = dict(name.split("=") for name in folder.split("/")[1:])
+        return tuple(int(values[column]) for column in self.partition_by)
+
+
 @dataclass(frozen=True)
 class Commit:
-    """The folders of every table, relative to the root, and the marks that jobs have left."""
+    """All tables and marks at one moment. Among a transaction's changes, ``None`` stands for removal."""
 
-    tables: dict[str, list[str]] = field(default_factory=dict)
+    tables: dict[str, StoredTable | None] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    def table(self, spec: TableSpec) -> StoredTable:
+        """The stored table, which must have the declared columns. A table never written has no folders."""
+        declared = StoredTable.of(spec)
+        stored = self.tables.get(spec.name) or declared
+        if replace(stored, folders=[]) != declared:
+            raise ValueError(f"{spec.name} is stored with other columns or partitions: {stored.types}")
+        return stored
+
+    def changed_by(self, changes: Commit) -> Commit:
+        def merged(old: dict, new: dict) -> dict:
+            return {name: value for name, value in (old | new).items() if value is not None}
+
+        return Commit(merged(self.tables, changes.tables), merged(self.marks, changes.marks))
+
 
 class TableStore:
     """The tables under one root folder. Without a root they last as long as the application."""
@@ -49,16 +80,34 @@ class TableStore:
         self.root = files.absolute(spark, root or scratch.new_folder(spark, "warehouse"))
         self._lock = RLock()
         names = files.list_names(spark, f"{self.root}/_commits")
-        self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         self._commit = self._read_commit(self._version) if self._version else Commit()
 
     def read(self, spec: TableSpec, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table as it is now, or the given partitions of it. A table never written is empty."""
-        return _read(self, spec, self.latest().tables.get(spec.name, []), partitions)
+        return Transaction(self).read(spec, partitions)
+
+    def table(self, name: str) -> DataFrame:
+        """A table that exists, opened by its name alone."""
+        tables = self.latest().tables
+        if name not in tables:
+            raise ValueError(f"no table {name!r} in {self.root}; it has {sorted(tables)}")
+        return self.read(TableSpec(name, optional(**tables[name].types), partition_by=(*tables[name].partition_by,)))
 
     def folders(self, spec: TableSpec) -> list[str]:
         """The folders that hold the table's current rows."""
-        return [f"{self.root}/{folder}" for folder in self.latest().tables.get(spec.name, [])]
+        return [f"{self.root}/{folder}" for folder in self.latest().table(spec).folders]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier commits use. They may be removed once no reader still has them open."""
+
+        def used_by(commit: Commit) -> set[str]:
+            return {f"{self.root}/{folder}" for table in commit.tables.values() for folder in table.folders}
+
+        with self._lock:
+            current = used_by(self.latest())
+            earlier = (used_by(self._read_commit(version)) for version in range(1, self._version))
+            return sorted(set().union(*earlier) - current)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value that the latest transaction to set this mark gave it."""
@@ -74,88 +123,95 @@ class TableStore:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the ``with`` block together, unless the block raises."""
-        base = self.latest()
-        transaction = Transaction(self, base)
+        transaction = Transaction(self)
         yield transaction
-        changes = transaction.changes
+        base, changes = transaction.base, transaction.changes
         with self._lock:
             latest = self.latest()
             clashes = [name for name in changes.tables if latest.tables.get(name) != base.tables.get(name)]
             clashes += [name for name in changes.marks if latest.marks.get(name) != base.marks.get(name)]
             if clashes:
                 raise ConcurrentChange(f"another job changed {clashes} in {self.root}")
-            marks = {name: value for name, value in (latest.marks | changes.marks).items() if value is not None}
-            commit = Commit(latest.tables | changes.tables, marks)
-            files.create_text(self.spark, self._commit_path(self._version + 1), json.dumps(asdict(commit)))
+            if (commit := latest.changed_by(changes)) != latest:
+                files.create_text(self.spark, self._commit_path(self._version + 1), json.dumps(asdict(commit)))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
     def _read_commit(self, version: int) -> Commit:
-        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
+        saved = json.loads(files.read_text(self.spark, self._commit_path(version)))
+        return Commit({name: StoredTable(**table) for name, table in saved["tables"].items()}, saved["marks"])
 
 
 class Transaction:
-    """Writes that no reader sees until :meth:`TableStore.transaction` publishes them."""
+    """Writes that no reader sees until :meth:`TableStore.transaction` publishes them.
+
+    Several threads may use one transaction, as long as each keeps to tables of its own.
+    """
 
-    def __init__(self, store: TableStore, base: Commit) -> None:
-        self._store = store
-        self._base = base
-        self.changes = Commit()
+    def __init__(self, store: TableStore) -> None:
+        self._spark, self._root = store.spark, store.root
+        self.base, self.changes = store.latest(), Commit()
 
     def read(self, spec: TableSpec, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or the given partitions of it, with this transaction's writes so far."""
-        return _read(self._store, spec, self._folders(spec), partitions)
+        table = self._table(spec)
+        wanted = set(self.partitions(spec) if partitions is None else partitions)
+        paths = [f"{self._root}/{folder}" for folder in table.folders if table.partition_of(folder) in wanted]
+        if not paths:
+            return spec.empty(self._spark)
+        reader = self._spark.read.schema(spec.ddl)
+        if spec.partition_by:
+            reader = reader.option("basePath", f"{self._root}/{spec.name}")
+        return reader.parquet(*paths).select([quoted(column) for column in spec.columns])
 
     def partitions(self, spec: TableSpec) -> list[Partition]:
         """The partitions written so far, ascending. An unpartitioned table has one, ``()``, once written."""
-        return sorted({_partition_of(folder, spec) for folder in self._folders(spec)})
+        table = self._table(spec)
+        return sorted(set(map(table.partition_of, table.folders)))
 
     def mark(self, name: str, default: Any = None) -> Any:
-        """The mark's value when the transaction began."""
-        return self._base.marks.get(name, default)
+        return self.base.changed_by(self.changes).marks.get(name, default)
+
+    def set_mark(self, name: str, value: Any) -> None:
+        """Record a JSON value together with this transaction's rows. ``None`` unsets the mark."""
+        self.changes.marks[name] = value
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows to a table. Columns are found by name."""
-        self._add(spec, self._write_table(spec, rows))
+        """Add rows to a table, creating it if need be. Columns are found by name."""
+        self._set(spec, self._table(spec).folders + self._write_table(spec, rows))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.changes.tables[spec.name] = self._write_table(spec, rows)
+        self._set(spec, self._write_table(spec, rows))
 
     def replace_partitions(self, spec: TableSpec, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Make ``rows`` the content of the given partitions, emptying those for which there is no row."""
-        replaced = set(partitions)
+        table, replaced = self._table(spec), set(partitions)
         written = self._write_table(spec, rows)
-        if strays := {_partition_of(folder, spec) for folder in written} - replaced:
+        if strays := set(map(table.partition_of, written)) - replaced:
             raise ValueError(f"rows for {spec.name} lie outside the replaced partitions: {sorted(strays)}")
-        kept = [folder for folder in self._folders(spec) if _partition_of(folder, spec) not in replaced]
-        self.changes.tables[spec.name] = kept + written
+        self._set(spec, [folder for folder in table.folders if table.partition_of(folder) not in replaced] + written)
 
     def route(self, rows: DataFrame, is_good: Column, good: TableSpec, bad: TableSpec) -> None:
-        """Append every row to exactly one of two unpartitioned tables, computing ``rows`` only once.
-
-        ``rows`` holds the columns of both tables, in their declared types.
-        """
+        """Append every row to exactly one of two unpartitioned tables, computing ``rows`` only once."""
         if good.partition_by or bad.partition_by:
             raise ValueError("rows can only be routed to unpartitioned tables")
-        folders = self._write(good.name, rows.withColumn("accepted", is_good.eqNullSafe(True)), ["accepted"])
-        self._add(good, [folder for folder in folders if folder.endswith("=true")])
-        self._add(bad, [folder for folder in folders if folder.endswith("=false")])
-
-    def clear(self, *names: str) -> None:
-        """Empty the named tables."""
-        self.changes.tables.update({name: [] for name in names})
+        typed = {column.name: rows[quoted(column.name)].cast(column.type) for column in good.fields + bad.fields}
+        flagged = rows.withColumns({**typed, "accepted": is_good.eqNullSafe(True)})
+        written = self._write(good.name, flagged, ["accepted"])
+        for spec, ending in ((good, "=true"), (bad, "=false")):
+            self._set(spec, self._table(spec).folders + [folder for folder in written if folder.endswith(ending)])
 
-    def set_mark(self, name: str, value: Any) -> None:
-        """Record a JSON value together with this transaction's rows. ``None`` unsets the mark."""
-        self.changes.marks[name] = value
+    def drop(self, *names: str) -> None:
+        """Forget the named tables. Their files stay."""
+        self.changes.tables.update(dict.fromkeys(names))
 
-    def _folders(self, spec: TableSpec) -> list[str]:
-        return self.changes.tables.get(spec.name, self._base.tables.get(spec.name, []))
+    def _table(self, spec: TableSpec) -> StoredTable:
+        return (self.changes if spec.name in self.changes.tables else self.base).table(spec)
 
-    def _add(self, spec: TableSpec, folders: list[str]) -> None:
-        self.changes.tables[spec.name] = self._folders(spec) + folders
+    def _set(self, spec: TableSpec, folders: list[str]) -> None:
+        self.changes.tables[spec.name] = StoredTable.of(spec, folders)
 
     def _write_table(self, spec: TableSpec, rows: DataFrame) -> list[str]:
         rows = spec.select(rows)
@@ -166,39 +222,22 @@ class Transaction:
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         """Write to a new folder and return the innermost folders made."""
-        spark, root = self._store.spark, self._store.root
         folders = [f"{table}/write=w{uuid4().hex}"]
-        rows.write.partitionBy(*partition_by).parquet(f"{root}/{folders[0]}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{folders[0]}")
         for column in partition_by:
             folders = [
                 f"{folder}/{name}"
                 for folder in folders
-                for name in files.list_names(spark, f"{root}/{folder}")
+                for name in files.list_names(self._spark, f"{self._root}/{folder}")
                 if name.startswith(f"{column}=")
             ]
+        if any("=__HIVE_DEFAULT_PARTITION__" in folder for folder in folders):
+            raise ValueError(f"rows for {table} have a null in {list(partition_by)}")
         return folders
 
 
-def _read(
-    store: TableStore, spec: TableSpec, folders: list[str], partitions: Iterable[Partition] | None
-) -> DataFrame:
-    if partitions is not None:
-        wanted = set(partitions)
-        folders = [folder for folder in folders if _partition_of(folder, spec) in wanted]
-    if not folders:
-        return spec.empty(store.spark)
-    reader = store.spark.read.schema(spec.ddl)
-    if spec.partition_by:
-        reader = reader.option("basePath", f"{store.root}/{spec.name}")
-    rows = reader.parquet(*(f"{store.root}/{folder}" for folder in folders))
-    return rows.select([quoted(column) for column in spec.columns]) if spec.partition_by else rows
-
-
-def _partition_of(folder: str, spec: TableSpec) -> Partition:
-    names = folder.split("/")
-    return tuple(int(name.partition("=")[2]) for name in names[len(names) - len(spec.partition_by) :])
-
-
 def partitions_of(rows: DataFrame, spec: TableSpec) -> list[Partition]:
     """The partitions of the table in which ``rows`` would lie: one small tuple per folder."""
+    if not spec.partition_by:
+        return [] if rows.isEmpty() else [()]
     return sorted(tuple(row) for row in rows.select(*spec.partition_by).distinct().collect())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import hour_start, year_and_month
-from starloom.jobs.increments import adding, by_month, merge_into
+from starloom.jobs.increments import by_month, merge_into
+from starloom.operators.merge import adding, by_key
 from starloom.operators.sessions import fuse_sessions
 from starloom.plans.facts import with_copy
 from starloom.schema import TableSpec, required
@@ -49,7 +50,7 @@ def follow_store_hours(feed: Feed, store: TableStore, tables: Tables) -> Streami
 
     def add_counts(transaction: Transaction, rentals: DataFrame) -> None:
         counts = count_by_store_hour(rentals, tables["inventory"]).withColumns(year_and_month("hour_start"))
-        merge_into(transaction, STORE_HOURS, counts, ["store_id", "hour_start"], adding("rentals", "late_rentals"))
+        merge_into(transaction, STORE_HOURS, counts, adding("rentals", "late_rentals"))
 
     return follow(feed, RENTALS, store, "store_hours", add_counts)
 
@@ -59,8 +60,8 @@ def extend_visits(transaction: Transaction, rentals: DataFrame) -> None:
     end_month = year_and_month("visit_end")
 
     def fuse(stored: DataFrame, new: DataFrame) -> DataFrame:
-        spans = stored.unionByName(new)
-        return fuse_sessions(spans, "customer_id", "visit_start", "visit_end", "rentals", VISIT_GAP).withColumns(end_month)
+        visits = fuse_sessions(stored.unionByName(new), "customer_id", "visit_start", "visit_end", "rentals", VISIT_GAP)
+        return visits.withColumns(end_month)
 
     def months_in_reach(new: DataFrame, spec: TableSpec) -> list[Partition]:
         """Only a visit that ends at most one gap before a rental, or after it, can take that rental in."""
@@ -74,7 +75,7 @@ def extend_visits(transaction: Transaction, rentals: DataFrame) -> None:
         F.col("rental_date").alias("visit_end"),
         F.lit(1).alias("rentals"),
     )
-    merge_into(transaction, VISITS, moments.withColumns(end_month), "customer_id", fuse, months_in_reach)
+    merge_into(transaction, VISITS, moments.withColumns(end_month), by_key("customer_id", fuse), months_in_reach)
 
 
 def follow_visits(feed: Feed, store: TableStore) -> StreamingQuery:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom import scratch
 from starloom.schema import TableSpec
 from starloom.sources import files
 from starloom.sources.store import TableStore, Transaction
@@ -38,13 +40,13 @@ def follow(
     The increment's number is committed with its rows. If the job stops before Spark's checkpoint notes it,
     Spark delivers the increment again, and it is skipped.
     """
-    mark, checkpoint = f"stream:{name}", f"{store.root}/_streams/{name}"
+    mark, checkpoint = f"increment:{name}", _checkpoint_of(store, name)
     if store.mark(mark) is not None and not files.exists(store.spark, checkpoint):
         raise RuntimeError(f"{checkpoint} is missing, so it is unknown which files {name} has applied")
 
     def apply_once(increment: DataFrame, number: int) -> None:
-        if number > store.mark(mark, -1):
-            with store.transaction() as transaction:
+        with scratch.scope(store.spark), store.transaction() as transaction:
+            if number > transaction.mark(mark, -1):
                 apply(transaction, increment)
                 transaction.set_mark(mark, number)
 
@@ -56,3 +58,11 @@ def follow(
     writer = reader.parquet(feed.folder).writeStream.foreachBatch(apply_once)
     writer = writer.trigger(processingTime=feed.every) if feed.every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint).start()
+
+
+def _checkpoint_of(store: TableStore, name: str) -> str:
+    """The stream's checkpoint folder. The store names it, so a store that was reset reads all files anew."""
+    mark = f"checkpoint:{name}"
+    with store.transaction() as transaction:
+        transaction.set_mark(mark, transaction.mark(mark, f"_streams/{name}-{uuid4().hex}"))
+    return f"{store.root}/{store.mark(mark)}"

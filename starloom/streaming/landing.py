@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import year_and_month
+from starloom.functions.dates import hour_start, year_and_month
 from starloom.jobs.increments import by_month
 from starloom.operators.constraints import PROBLEMS, is_good
 from starloom.operators.joins import enrich, membership
@@ -24,10 +24,13 @@ def land_unseen(transaction: Transaction, rentals: DataFrame) -> None:
     """Append each row that differs, in any column, from all rows landed so far.
 
     Rows are stored by the month of their ``last_update``. A repeat has the same one, so however late it
-    comes, only the months of the increment need to be searched.
+    comes, only the months of the increment are read and only its hours are compared.
     """
     rentals = rentals.withColumns(year_and_month("last_update"))
     landed = transaction.read(LANDED_RENTALS, partitions_of(rentals, LANDED_RENTALS))
+    # The calendar bounds this broadcast at 744 rows per month, however large the increment is.
+    hours = F.broadcast(rentals.select(hour_start("last_update").alias("hour")).distinct())
+    landed = landed.join(hours, hour_start("last_update") == F.col("hour"), "left_semi")
     both = rentals.withColumn("landed", F.lit(False)).unionByName(landed.withColumn("landed", F.lit(True)))
     rows = both.groupBy(LANDED_RENTALS.columns).agg(F.bool_or("landed").alias("landed"))
     transaction.append(LANDED_RENTALS, rows.where(~F.col("landed")))

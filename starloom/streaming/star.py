@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.concurrency import side_by_side
 from starloom.jobs.customer_dimension import upsert_customers
 from starloom.jobs.fact_maintenance import with_month
-from starloom.jobs.increments import adding, by_month, merge_into
+from starloom.jobs.increments import by_month, merge_into
+from starloom.operators.merge import adding
 from starloom.plans.dimensions import build_dim_date
-from starloom.plans.facts import GRAIN, RentalCounter
+from starloom.plans.facts import RentalCounter
 from starloom.plans.star import DIM_DATE, FACT_RENTAL
 from starloom.schema import TableSpec
 from starloom.sources.store import TableStore, Transaction
@@ -18,7 +19,7 @@ from starloom.sources.tables import RENTALS, RENTERS
 from starloom.streaming.feed import Feed, follow
 
 LIVE_FACT = by_month(FACT_RENTAL, "fact_rental_live")
-LIVE_DATES = TableSpec("dim_date_live", DIM_DATE.fields, DIM_DATE.primary_key)
+LIVE_DATES = TableSpec("dim_date_live", DIM_DATE.fields, DIM_DATE.primary_key, partition_by=("year",))
 
 
 def add_new_days(transaction: Transaction, rentals: DataFrame) -> None:
@@ -45,7 +46,7 @@ def follow_fact(feed: Feed, store: TableStore, counter: RentalCounter) -> Stream
     """
 
     def add_counts(transaction: Transaction, rentals: DataFrame) -> None:
-        merge_into(transaction, LIVE_FACT, with_month(counter.count(rentals)), GRAIN, adding("count_rentals"))
+        merge_into(transaction, LIVE_FACT, with_month(counter.count(rentals)), adding("count_rentals"))
 
     def refresh(transaction: Transaction, rentals: DataFrame) -> None:
         side_by_side(store.spark, lambda update: update(transaction, rentals), [add_new_days, add_counts])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,7 +11,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from starloom.concurrency import side_by_side
 from starloom.jobs.saved_star import ORDERS_STAR
 from starloom.schema import TableSpec
 from starloom.sources.tables import ALL_TABLES
@@ -51,10 +54,9 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def frame(spark: SparkSession, schema: str, table_rows: Iterable[Sequence]) -> DataFrame:
     """A small DataFrame, made through Arrow so that no Python worker has to start."""
-    blank = spark.createDataFrame([], schema)
-    arrow_schema = blank.limit(0).toArrow().schema
-    records = [dict(zip(blank.columns, row, strict=True)) for row in table_rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), blank.schema)
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in table_rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def rows(table: DataFrame | Iterable[Sequence]) -> Counter:
@@ -82,6 +84,19 @@ def _run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return relation.columns, relation.fetchall()
 
 
+def for_each_folder(spark: SparkSession, folders: Iterable[str], check: Callable[[SparkSession, str], None]) -> None:
+    """Run a check on several sets of tables side by side, each in a session of its own."""
+
+    def run(folder: str) -> None:
+        try:
+            check(spark.newSession(), folder)
+        except Exception as failure:
+            failure.add_note(f"with the tables in {folder}")
+            raise
+
+    side_by_side(spark, run, folders)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     result.collect()

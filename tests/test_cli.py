@@ -46,7 +46,8 @@ def test_merge_backfill_and_follow(store, sample_dir, tmp_path):
     noon = datetime(2024, 5, 1, 12)
     write_file(tmp_path / "feed" / "1.parquet", RENTALS, [(1, noon, 1, 1, 1, noon)])
     main(["follow", "dates", "--feed", str(tmp_path / "feed"), *places])
-    assert rows(store.read(star.LIVE_DATES)) == rows([(noon.date(), 2, 2024, 5, 1)])
+    main(["read", star.LIVE_DATES.name, "--warehouse", store.root, "--output", str(tmp_path / "dates")])
+    assert rows(store.spark.read.parquet(str(tmp_path / "dates"))) == rows([(noon.date(), 2, 2024, 5, 1)])
 
 
 def test_a_query_is_written_to_a_folder(spark, sample_dir, tmp_path):

@@ -35,7 +35,11 @@ def test_a_long_chain_of_links_is_one_group(spark, tmp_path, any_layout):
 
 
 def test_similar_pairs_equal_those_of_all_pairs(spark, source_dir):
-    named = [(key, f"{home[0]} {home[1]}", home[2]) for key, _, *home in folded_accounts(source_dir) if None not in home]
+    named = [
+        (key, f"{first} {last}", home)
+        for key, _, first, last, home in folded_accounts(source_dir)
+        if None not in (first, last, home)
+    ]
     distances = {}
     for (one, name, home), (other, other_name, other_home) in combinations(sorted(named), 2):
         if home == other_home and one != other:

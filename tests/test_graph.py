@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from itertools import pairwise
 from random import Random
 
 import pytest
 
-from starloom.graph import blocks, workflows
+from starloom.graph import blocks, reduction, workflows
 from tests.brute_force import SmallGraph
-from tests.support import SPREAD_OUT, rows, settings, sql_rows, write_tables
+from tests.support import SPREAD_OUT, for_each_folder, rows, settings, sql_rows, write_tables
 
 
 def tangled_graphs(folder) -> str:
@@ -43,64 +45,94 @@ def deep_graphs(folder) -> str:
     )
 
 
-@pytest.fixture(params=["sample", "empty", "deep", "tangled", "tangled_and_scattered"])
-def graph_dir(request, spark, tmp_path, monkeypatch):
-    if request.param in ("sample", "empty"):
-        yield request.getfixturevalue(f"{request.param}_dir")
-    elif request.param == "deep":
-        yield deep_graphs(tmp_path)
-    elif request.param == "tangled":
-        yield tangled_graphs(tmp_path)
-    else:
-        monkeypatch.setattr(blocks, "BLOCK_ROWS", 20)
-        with settings(spark, SPREAD_OUT | {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-            yield tangled_graphs(tmp_path)
+def merged_graph(folder: str) -> SmallGraph:
+    nodes = [node for (node,) in sql_rows(folder, "SELECT node_id FROM dep_nodes")]
+    return SmallGraph(nodes, sql_rows(folder, "SELECT src, dst FROM dep_edges"))
 
 
-@pytest.fixture
-def merged(graph_dir) -> SmallGraph:
-    nodes = [node for (node,) in sql_rows(graph_dir, "SELECT node_id FROM dep_nodes")]
-    return SmallGraph(nodes, sql_rows(graph_dir, "SELECT src, dst FROM dep_edges"))
+def own_graphs(folder: str) -> Iterator[tuple[int, SmallGraph, list]]:
+    """Each declared graph's id, the graph, and its edges with the parallel and dangling ones."""
+    all_nodes = sql_rows(folder, "SELECT DISTINCT graph_id, node_id FROM dep_nodes")
+    all_edges = sql_rows(folder, "SELECT DISTINCT graph_id, src, dst, edge_key FROM dep_edges")
+    for graph_id in {row[0] for row in all_nodes + all_edges}:
+        edges = [(src, dst) for owner, src, dst, _ in all_edges if owner == graph_id]
+        yield graph_id, SmallGraph((node for owner, node in all_nodes if owner == graph_id), edges), edges
 
 
-def test_components(spark, graph_dir, merged):
-    assert rows(workflows.graph_components(spark, graph_dir)) == rows(merged.components())
+def expected_levels(folder: str) -> list[tuple]:
+    in_order = sorted((level, node) for node, level in merged_graph(folder).levels().items())
+    return [(node, level, place) for place, (level, node) in enumerate(in_order, 1)]
 
 
-def test_levels(spark, graph_dir, merged):
-    in_order = sorted((level, node) for node, level in merged.levels().items())
-    expected = [(node, level, place) for place, (level, node) in enumerate(in_order, 1)]
-    assert rows(workflows.graph_levels(spark, graph_dir)) == rows(expected)
+def expected_cycle_check(folder: str) -> list[tuple]:
+    graph = merged_graph(folder)
+    blocked = graph.blocked()
+    return [(node, node in blocked, not blocked) for node in graph.nodes]
 
 
-def test_cycle_check(spark, graph_dir, merged):
-    blocked = merged.blocked()
-    expected = [(node, node in blocked, not blocked) for node in merged.nodes]
-    assert rows(workflows.graph_cycle_check(spark, graph_dir)) == rows(expected)
+def expected_rerun_set(folder: str) -> list[tuple]:
+    failed = sql_rows(folder, "SELECT node_id FROM dep_nodes WHERE status = 'Failed'")
+    return merged_graph(folder).nearest(node for (node,) in failed)
 
 
-def test_cycle_groups(spark, graph_dir, merged):
-    assert rows(workflows.graph_cycle_groups(spark, graph_dir)) == rows(merged.cycle_groups())
+def expected_validation(folder: str) -> Iterator[tuple]:
+    for graph_id, graph, edges in own_graphs(folder):
+        dangling = sum(edge not in graph.edges for edge in edges)
+        is_acyclic, is_connected = not graph.blocked(), len({piece for _, piece, _ in graph.components()}) == 1
+        is_valid = is_acyclic and is_connected and not dangling
+        yield graph_id, len(graph.nodes), len(edges), dangling, is_acyclic, is_connected, is_valid
 
 
-def test_rerun_set(spark, graph_dir, merged):
-    failed = [node for (node,) in sql_rows(graph_dir, "SELECT node_id FROM dep_nodes WHERE status = 'Failed'")]
-    assert rows(workflows.graph_rerun_set(spark, graph_dir)) == rows(merged.nearest(failed))
+def expected_shapes(folder: str) -> Iterator[tuple]:
+    for graph_id, graph, _ in own_graphs(folder):
+        if graph.nodes:
+            widths = Counter(graph.levels().values()).values()
+            yield graph_id, len(graph.nodes), len(graph.blocked()), len(widths), max(widths, default=0)
 
 
-def test_redundant_edges(spark, graph_dir, merged):
-    assert rows(workflows.graph_redundant_edges(spark, graph_dir)) == rows(merged.detours())
+EXPECTED = {
+    workflows.graph_components: lambda folder: merged_graph(folder).components(),
+    workflows.graph_levels: expected_levels,
+    workflows.graph_cycle_check: expected_cycle_check,
+    workflows.graph_cycle_groups: lambda folder: merged_graph(folder).cycle_groups(),
+    workflows.graph_rerun_set: expected_rerun_set,
+    workflows.graph_redundant_edges: lambda folder: merged_graph(folder).detours(),
+    workflows.graph_validate_job: expected_validation,
+    workflows.graph_workflow_shapes: expected_shapes,
+}
+every_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 
 
-def test_validation(spark, graph_dir):
-    all_nodes = sql_rows(graph_dir, "SELECT DISTINCT graph_id, node_id FROM dep_nodes")
-    all_edges = sql_rows(graph_dir, "SELECT DISTINCT graph_id, src, dst, edge_key FROM dep_edges")
-    expected = []
-    for graph_id in {row[0] for row in all_nodes + all_edges}:
-        edges = [(src, dst) for owner, src, dst, _ in all_edges if owner == graph_id]
-        graph = SmallGraph((node for owner, node in all_nodes if owner == graph_id), edges)
-        dangling = sum(edge not in graph.edges for edge in edges)
-        is_acyclic, is_connected = not graph.blocked(), len({piece for _, piece, _ in graph.components()}) == 1
-        is_valid = is_acyclic and is_connected and not dangling
-        expected.append((graph_id, len(graph.nodes), len(edges), dangling, is_acyclic, is_connected, is_valid))
-    assert rows(workflows.graph_validate_job(spark, graph_dir)) == rows(expected)
+@every_query
+def test_query_equals_brute_force(spark, sample_dir, empty_dir, tmp_path, query):
+    def check(session, folder):
+        assert rows(query(session, folder)) == rows(EXPECTED[query](folder))
+
+    built = [deep_graphs(tmp_path / "deep"), tangled_graphs(tmp_path / "tangled")]
+    for_each_folder(spark, [sample_dir, empty_dir, *built], check)
+
+
+@every_query
+def test_query_equals_brute_force_when_paths_cross_many_blocks(spark, tmp_path, monkeypatch, query):
+    folder = tangled_graphs(tmp_path)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 20)
+    with settings(spark, SPREAD_OUT | {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert rows(query(spark, folder)) == rows(EXPECTED[query](folder))
+
+
+def test_redundant_edges_across_barriers(spark, tmp_path, monkeypatch):
+    folder = tangled_graphs(tmp_path)
+    monkeypatch.setattr(reduction, "BARRIER_WIDTH", 2)
+    monkeypatch.setattr(reduction, "MAX_BARRIERS", 7)
+    assert rows(workflows.graph_redundant_edges(spark, folder)) == rows(merged_graph(folder).detours())
+
+
+def test_a_wide_barrier_is_searched_once(spark, tmp_path):
+    """Unfolding it for every step behind it would take 400 million visits."""
+    before = range(1, 20_001)
+    folder = write_tables(
+        tmp_path,
+        dep_nodes=[(node, 1, None, None, None) for node in range(-20_000, 20_001)],
+        dep_edges=[(*edge, None, 1) for node in before for edge in [(node, 0), (0, -node), (node, -node)]],
+    )
+    assert rows(workflows.graph_redundant_edges(spark, folder)) == rows((node, -node, 2) for node in before)

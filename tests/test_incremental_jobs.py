@@ -8,10 +8,11 @@ from datetime import date
 import pytest
 
 from starloom.jobs import appends, customer_dimension, fact_maintenance, keys
-from starloom.jobs.increments import DEFAULT_CUTOFF, split_at
+from starloom.jobs.increments import DEFAULT_CUTOFF
 from starloom.plain_sql import statement
 from starloom.plans.facts import RentalCounter, build_fact_rental
 from starloom.plans.star import FACT_RENTAL
+from starloom.plans.versions import split_at, with_current_staff
 from tests.support import assert_matches_sql, rows
 
 
@@ -68,7 +69,7 @@ def test_a_backfill_leaves_the_files_of_other_months_alone(store, counter, odd_t
 
 def test_a_restated_fact_equals_a_rebuilt_one(spark, store, odd_tables, odd_dir):
     assert not fact_maintenance.fact_restatement(spark, odd_dir, store.root).isEmpty()
-    today = fact_maintenance.with_current_staff(odd_tables)
+    today = with_current_staff(odd_tables)
     restated = store.read(fact_maintenance.RESTATED_FACT).select(FACT_RENTAL.columns)
     assert rows(restated) == rows(build_fact_rental(today))
     with store.transaction() as transaction:

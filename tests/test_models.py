@@ -125,7 +125,8 @@ def test_held_out_rentals_do_not_change_a_prediction(spark, sample_dir, tmp_path
         rentals=sql_rows(sample_dir, f"SELECT * FROM rentals WHERE rental_date < '{CUTOFF}'"),
         inventory=sql_rows(sample_dir, "SELECT * FROM inventory"),
     )
-    full, blind = (sorted(model(spark, folder).drop("actual", "lapsed").collect()) for folder in (sample_dir, past_only))
+    full = sorted(model(spark, sample_dir).drop("actual", "lapsed").collect())
+    blind = sorted(model(spark, past_only).drop("actual", "lapsed").collect())
     assert [row[:-1] for row in full] == [row[:-1] for row in blind]
     assert [row[-1] for row in full] == pytest.approx([row[-1] for row in blind])
 

@@ -36,7 +36,8 @@ def test_similar_pairs_are_exact_for_any_block_size(spark, monkeypatch, small_bl
             pair = (min(one, other), max(one, other))
             expected[pair] = min(distance, expected.get(pair, distance))
 
-    with_nulls = frame(spark, "b int, id int, t string", [*entries, (None, 900, "ab"), (None, 901, "ab"), (1, 902, None)])
+    ignored = [(None, 900, "ab"), (None, 901, "ab"), (1, 902, None)]
+    with_nulls = frame(spark, "b int, id int, t string", entries + ignored)
     assert rows(similarity.similar_pairs(with_nulls, "b", "id", "t")) == rows((*p, d) for p, d in expected.items())
 
 

@@ -11,10 +11,11 @@ from starloom.jobs import star_load
 from starloom.jobs.star_load import LoadRefused, LoadStopped, load_dimension, load_star, load_star_strictly
 from starloom.plain_sql import statement
 from starloom.plans.star import DIM_CUSTOMER, DIM_STAFF, FACT_RENTAL, RENTAL_STAR, StarTable
+from starloom.quality.loads import star_reload_changes
 from starloom.sources import catalog
-from starloom.sources.tables import parquet_tables
+from starloom.sources.tables import SHOP_TABLES, parquet_tables
 from starloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows, write_tables
+from tests.support import assert_matches_sql, rows, sql_rows, write_tables
 
 NOON = datetime(2024, 5, 1, 12)
 # A made-up shop that breaks no constraint.
@@ -103,3 +104,37 @@ def test_the_strict_job_reports_a_published_load(spark, tmp_path):
     clean = write_tables(tmp_path, **CLEAN_SHOP)
     report = star_load.star_schema_strict_job(spark, clean)
     assert rows(report) == rows((spec.name, 1, 0, True, 1) for spec in RENTAL_STAR.specs)
+
+
+def rewritten(source_dir: str, folder, **clauses: str) -> str:
+    """A copy of the shop tables in which a SQL clause chooses the rows of some."""
+    queries = {spec.name: f"SELECT * FROM {spec.name} {clauses.get(spec.name, '')}" for spec in SHOP_TABLES}
+    return write_tables(folder, **{name: sql_rows(source_dir, query) for name, query in queries.items()})
+
+
+def test_the_current_job_equals_a_load_of_the_latest_versions(spark, odd_dir, tmp_path):
+    def latest(key: str, *ties: str) -> str:
+        order = ", ".join(f"{column} DESC NULLS LAST" for column in ("last_update", *ties))
+        return f"WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
+
+    current = rewritten(
+        odd_dir,
+        tmp_path / "current",
+        rentals=latest("rental_id", "rental_date", "inventory_id", "staff_id", "customer_id"),
+        renters=latest("customer_id", "first_name || ' ' || last_name", "email"),
+        staff=latest("staff_id", "first_name", "last_name", "email"),
+    )
+    report = star_load.star_schema_current_job(spark, odd_dir, str(tmp_path / "warehouse"))
+    assert_matches_sql(report, current, statement("load_report"))
+    assert_fully_loaded(Warehouse(spark, str(tmp_path / "warehouse")), current)
+
+
+def test_the_changes_of_a_reload_are_counted(spark, sample_dir, tmp_path):
+    versioned = dict.fromkeys(["rentals", "renters", "staff"], "WHERE last_update < '2024-07-01'")
+    folders, expected = (rewritten(sample_dir, tmp_path, **versioned), sample_dir), []
+    for spec in RENTAL_STAR.specs:
+        width, loaded = len(spec.foreign_keys) or 1, statement(f"loaded_{spec.name}")
+        old, new = ({row[:width]: row for row in sql_rows(folder, loaded)} for folder in folders)
+        updated = sum(old[key] != new[key] for key in old.keys() & new.keys())
+        expected.append((spec.name, len(new.keys() - old.keys()), updated, len(old.keys() - new.keys())))
+    assert rows(star_reload_changes(spark, sample_dir)) == rows(expected)

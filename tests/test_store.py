@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import scratch
+from starloom.concurrency import side_by_side
 from starloom.schema import TableSpec, optional
 from starloom.sources import files
 from starloom.sources.store import ConcurrentChange, TableStore
@@ -78,6 +79,25 @@ def test_two_jobs_may_change_different_tables_but_not_the_same(spark, store):
     assert (store.read(NUMBERS).count(), store.read(OTHERS).count()) == (101, 2)
 
 
+def test_a_table_is_found_by_name_and_keeps_its_columns(spark, store):
+    with store.transaction() as transaction:
+        transaction.replace(YEARLY, frame(spark, YEARLY.ddl, [(1, "a")]))
+    assert rows(store.table("yearly")) == rows([(1, "a")])
+    with pytest.raises(ValueError, match="other columns"), store.transaction() as transaction:
+        transaction.append(TableSpec("yearly", NUMBERS.fields), spark.range(1))
+    with pytest.raises(ValueError, match="null"), store.transaction() as transaction:
+        transaction.append(YEARLY, frame(spark, YEARLY.ddl, [(None, "a")]))
+
+
+def test_superseded_folders_are_listed_and_left_in_place(spark, store):
+    with store.transaction() as transaction:
+        transaction.replace(YEARLY, frame(spark, YEARLY.ddl, [(1, "kept"), (2, "old")]))
+    _, old_folder = store.folders(YEARLY)
+    with store.transaction() as transaction:
+        transaction.replace_partitions(YEARLY, frame(spark, YEARLY.ddl, [(2, "new")]), [(2,)])
+    assert store.superseded_folders() == [old_folder] and files.exists(spark, old_folder)
+
+
 def test_nested_types_are_stored(spark, store):
     nested = spark.sql("SELECT array(named_struct('a', 1.5BD)) AS items, map('k', X'00') AS blobs")
     spec = TableSpec.like("nested", nested)
@@ -98,6 +118,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark) in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scope(spark):
+        (inside,) = side_by_side(spark, scratch.materialize, [spark.range(3)])
+    assert outside.count() == 3 and not any(files.exists(spark, path) for path in inside.inputFiles())
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     def session(master: str, configured: dict) -> SimpleNamespace:
         return SimpleNamespace(conf=configured, sparkContext=SimpleNamespace(master=master, getCheckpointDir=str))

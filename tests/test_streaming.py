@@ -53,12 +53,12 @@ def stored(store: TableStore, spec):
 def test_fact_and_dates_are_refreshed_together(stream, store, rentals, odd_tables, odd_dir):
     stream(partial(star.follow_fact, counter=RentalCounter.of(odd_tables).materialized()), in_three_parts(rentals))
     assert_matches_sql(stored(store, star.LIVE_FACT), odd_dir, statement("fact_rental"))
-    assert_matches_sql(stored(store, star.LIVE_DATES), odd_dir, statement("loaded_dim_date"))
+    assert_matches_sql(store.read(star.LIVE_DATES), odd_dir, statement("loaded_dim_date"))
 
 
 def test_each_day_is_stored_once(stream, store, rentals, odd_dir):
     stream(star.follow_dates, [[], *in_three_parts(rentals)])
-    assert_matches_sql(stored(store, star.LIVE_DATES), odd_dir, statement("loaded_dim_date"))
+    assert_matches_sql(store.read(star.LIVE_DATES), odd_dir, statement("loaded_dim_date"))
 
 
 def test_an_older_customer_record_never_wins(stream, store, odd_dir):
@@ -141,6 +141,6 @@ def test_a_file_with_an_old_modification_time_is_not_overlooked(store, tmp_path:
 
 def test_a_stream_does_not_start_without_its_checkpoint(store, tmp_path):
     with store.transaction() as transaction:
-        transaction.set_mark("stream:dates", 4)
+        transaction.set_mark("increment:dates", 4)
     with pytest.raises(RuntimeError, match="missing"):
         star.follow_dates(Feed(str(tmp_path)), store)

@@ -51,9 +51,14 @@ def test_lines_that_do_not_parse_are_quarantined_whole(store, tmp_path):
     appends.ingest_delimited(store, RENTAL_VALUES, str(delivery))
 
     assert rows(store.read(RENTAL_VALUES)) == rows(
-        [(1, datetime(2024, 3, 10, 2, 30, 0, 7), 2, 3, 2**63 - 1), (None,) * 5, (2, datetime(2024, 1, 1, 10), None, 3, None)]
+        [
+            (1, datetime(2024, 3, 10, 2, 30, 0, 7), 2, 3, 2**63 - 1),
+            (None, None, None, None, None),
+            (2, datetime(2024, 1, 1, 10), None, 3, None),
+        ]
     )
-    assert rows(store.read(appends.bad_lines_of(RENTAL_VALUES))) == rows((line, f"file:{delivery}/b.csv") for line in bad)
+    quarantine = store.read(appends.bad_lines_of(RENTAL_VALUES))
+    assert rows(quarantine) == rows((line, f"file:{delivery}/b.csv") for line in bad)
 
 
 def test_a_file_with_other_columns_is_refused(store, tmp_path):
