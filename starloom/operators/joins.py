@@ -120,9 +120,10 @@ def _with_lanes(
     def lanes(key_hash: Column) -> Column:
         return F.when(key_hash.isin(hot_hashes), 4 * skew.task_count(rows.sparkSession)).otherwise(1)
 
-    # The salt depends on the row's content alone, so a retried task sends every row the same way again.
-    content = F.xxhash64(*(quoted(name) for name, type_ in rows.dtypes if "map<" not in type_))
+    # The partition's number tells identical rows apart. Unlike a random salt or a row's position, neither it
+    # nor the content changes when a task is retried, so every row goes the same way again.
+    salt = F.xxhash64(F.spark_partition_id(), *(quoted(name) for name, type_ in rows.dtypes if "map<" not in type_))
     return (
-        rows.withColumn("_lane", row_hash + F.pmod(content, lanes(row_hash))),
+        rows.withColumn("_lane", row_hash + F.pmod(salt, lanes(row_hash))),
         table.withColumn("_lane", F.explode(F.sequence(table_hash, table_hash + lanes(table_hash) - 1))),
     )

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 Key = str | Sequence[str]
 
-SAMPLE_BYTES_PER_TASK = 50_000
-SMALLEST_HOT_SHARE = 0.001
+MAX_HOT_VALUES = 1_000
+# Enough input for a value that is just hot to show up in the sample about a hundred times.
+SAMPLE_BYTES_PER_VALUE = 4_000
 
 
 def key_columns(key: Key) -> list[str]:
@@ -51,27 +52,29 @@ def key_hash(columns: Sequence[str], types: Sequence[str]) -> Column:
 
 
 class HotKeys:
-    """The values of some keys that would fill a good part of one task's share of the rows.
+    """The values of some keys that would each fill a quarter or more of one task's share of the rows.
 
-    They are found when first asked for, for all keys in one pass over a sample and without a shuffle. The
-    answer may include rare values, but never more than ``1 / SMALLEST_HOT_SHARE`` per key. It is for
-    placing rows only, and never decides a result.
+    They are found when first asked for, for all keys in one pass over a sample, and there are never more
+    than ``MAX_HOT_VALUES`` per key. The answer is for placing rows only, and never decides a result.
     """
 
     def __init__(self, rows: DataFrame, *keys: Key) -> None:
         self._rows = rows
-        self._keys = [tuple(key_columns(key)) for key in keys]
+        self._keys = [key_columns(key) for key in keys]
 
     def hashes(self, key: Key) -> list[int]:
         """The :func:`key_hash` of each hot value; none for a key that was not named."""
-        columns = tuple(key_columns(key))
-        return self._found[columns] if columns in self._keys else []
+        if key_columns(key) not in self._keys:
+            return []
+        return [value.hash for value in self._hot_values if value.key == self._keys.index(key_columns(key))]
 
     @cached_property
-    def _found(self) -> dict[tuple[str, ...], list[int]]:
+    def _hot_values(self) -> list[Row]:
         rows, types, tasks = self._rows, dict(self._rows.dtypes), task_count(self._rows.sparkSession)
-        hashes = [key_hash(key, [types[name] for name in key]).alias(f"key{n}") for n, key in enumerate(self._keys)]
-        fraction = min(1.0, tasks * SAMPLE_BYTES_PER_TASK / max(1, input_bytes(rows)))
-        sample = rows.sample(fraction, seed=0).select(hashes)
-        frequent = sample.freqItems(sample.columns, max(SMALLEST_HOT_SHARE, 0.25 / tasks)).first()
-        return dict(zip(self._keys, frequent))
+        most_values = min(MAX_HOT_VALUES, 4 * tasks)
+        sample = rows.sample(min(1.0, most_values * SAMPLE_BYTES_PER_VALUE / max(1, input_bytes(rows))), seed=0)
+        hashes = [key_hash(key, [types[name] for name in key]) for key in self._keys]
+        # Every row holds the constant, so its count comes first and is the size of the sample.
+        values = sample.select(F.posexplode(F.array(*hashes, F.lit(0))).alias("key", "hash"))
+        commonest = values.groupBy("key", "hash").count().orderBy(F.desc("count")).take(len(hashes) * most_values + 1)
+        return [value for value in commonest if value["count"] > max(1, commonest[0]["count"] / most_values)]

@@ -40,15 +40,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    (system, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new):
+        raise FileExistsError(new_path)
+    if not system.rename(old, new):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
+    system, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
+    try:
+        rename(spark, draft.toString(), path)
+    except OSError:
         system.delete(draft, False)
-        raise FileExistsError(path)
+        raise
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -23,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "1m",
+            # The tests run thousands of tiny jobs, on which the optimizing compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             # A zone with daylight saving time, so that any accidental conversion of shop time shows.
             "spark.sql.session.timeZone": "America/New_York",

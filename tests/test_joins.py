@@ -37,9 +37,15 @@ def test_differently_named_keys_are_both_kept(skewed, table, any_layout):
     assert joined.columns == ["id", "key", "code", "value"]
 
 
-def test_salting_evens_out_the_tasks(spark, skewed, table, spread_out):
-    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
-        joined = enrich(skewed, membership(table, "key", "key", "known"))
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "identical rows"])
+def test_salting_evens_out_the_tasks(spark, skewed, table, spread_out, columns):
+    many_tasks = {
+        "spark.sql.files.maxPartitionBytes": "4m",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        joined = enrich(materialize(skewed.select(columns).repartition(64)), membership(table, "key", "key", "known"))
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 12_000
     assert max(sizes) < 2 * 12_000 / 16

@@ -9,11 +9,12 @@ from math import isfinite
 import numpy as np
 import pytest
 
+from starloom.models import recommendations
 from starloom.models.forecast import rental_demand_forecast
 from starloom.models.lapse import customer_lapse_scores
 from starloom.models.recommendations import film_recommendations
 from starloom.models.segments import MEASURES, customer_segments
-from tests.support import rows, sql_rows, write_tables
+from tests.support import frame, rows, sql_rows, write_tables
 
 CUTOFF = date(2024, 10, 1)
 LENT = "FROM rentals JOIN inventory USING (inventory_id) WHERE rental_date IS NOT NULL"
@@ -49,6 +50,14 @@ def test_every_customer_gets_ten_unseen_films_or_all_there_are(spark, source_dir
         assert all(map(isfinite, scores)) and scores == sorted(scores, reverse=True)
 
 
+def test_a_customer_who_has_seen_nearly_everything_gets_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAGES_PER_RUN", 4)
+    history = [(1, 1, film, 2) for film in range(300)] + [(2, None, film, 1) for film in range(297, 303)]
+    columns = "customer_id int, store_id int, film_id int, rentals int"
+    suggested = recommendations.recommend(frame(spark, columns, history))
+    assert rows(suggested.where("customer_id = 1").select("position", "film_id")) == rows(enumerate([300, 301, 302], 1))
+
+
 def test_suggestions_beat_the_most_popular_films(spark, larger_sample_dir):
     seen, later = films_by_customer(larger_sample_dir, "<"), films_by_customer(larger_sample_dir, ">=")
     chart = [film for film, _ in Counter(film for own in seen.values() for film in own).most_common()]
