@@ -9,11 +9,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs import appends, customer_dimension, database, exports, fact_maintenance, keys, star_load
+from starloom.jobs import appends, corrections, customer_dimension, database, exports, keys, star_load
+from starloom.jobs.fact_maintenance import MonthlyFact
 from starloom.plans.definition import StarDefinition
 from starloom.plans.facts import RentalCounter
 from starloom.plans.star import RENTAL_STAR
-from starloom.plans.versions import with_current_staff, with_current_versions
+from starloom.plans.versions import with_current_versions
 from starloom.queries import QUERIES
 from starloom.session import build_session
 from starloom.sources import catalog, delimited
@@ -42,7 +43,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     elif args.strict:
         star_load.load_star_strictly(tables, warehouse, layout)
     else:
-        star_load.load_star(tables, warehouse, layout)
+        star_load.load_star(tables, warehouse, layout, label=f"{args.source} current={args.current}")
     _show(star_load.load_report(warehouse, layout))
 
 
@@ -70,12 +71,12 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     tables, store = parquet_tables(spark, args.source), TableStore(spark, args.warehouse)
     with store.transaction() as transaction:
         match args.what:
-            case "new-rentals":
-                fact_maintenance.merge_new_rentals(transaction, RentalCounter.of(tables), tables["rentals"])
+            case "rentals":
+                fact = MonthlyFact(transaction, tables)
+                fact.restate()
+                fact.add_new_rentals()
             case "corrections":
-                fact_maintenance.apply_corrections(transaction, RentalCounter.of(tables), tables["rentals"])
-            case "staff":
-                fact_maintenance.restate_fact(transaction, with_current_staff(tables))
+                corrections.apply_corrections(transaction, RentalCounter.of(tables), tables["rentals"])
             case "customers":
                 customer_dimension.upsert_customers(transaction, tables["renters"])
             case "history":
@@ -90,8 +91,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild chosen months of the monthly fact."""
     tables = parquet_tables(spark, args.source)
     with TableStore(spark, args.warehouse).transaction() as transaction:
-        counter = RentalCounter.of(tables)
-        fact_maintenance.backfill_months(transaction, counter, tables["rentals"], args.months)
+        MonthlyFact(transaction, tables).backfill(args.months)
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -144,7 +144,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def read(spark: SparkSession, args: Namespace) -> None:
     """Show the first rows of a stored table, or copy them all to a new Parquet folder."""
-    _show_or_write(TableStore(spark, args.warehouse).table(args.name), args.output)
+    store = TableStore(spark, args.warehouse)
+    _show_or_write(store.read(store.spec_of(args.name)), args.output)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small folders that appends and streams leave in a stored table."""
+    store = TableStore(spark, args.warehouse)
+    store.compact(store.spec_of(args.name))
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
@@ -205,7 +212,7 @@ def _parser() -> ArgumentParser:
     command(extract, "profile", "section", "source-schema", "table", "without", "output")
     command(ingest, "warehouse", "table", "without").add_argument("delivery", help="file or folder to read")
     command(merge, "source", "warehouse").add_argument(
-        "what", choices=["new-rentals", "corrections", "staff", "customers", "history", "placeholders", "keys"]
+        "what", choices=["rentals", "corrections", "customers", "history", "placeholders", "keys"]
     )
     command(backfill, "source", "warehouse").add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
 
@@ -234,6 +241,7 @@ def _parser() -> ArgumentParser:
     reading.add_argument("name", help="name of the table")
     reading.add_argument("--output", help=shared["output"]["help"])
 
+    command(compact, "warehouse").add_argument("name", help="name of the table")
     command(superseded, "warehouse")
     return parser
 

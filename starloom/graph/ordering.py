@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.graph import kernels
 from starloom.graph.blocks import map_blocks
 from starloom.graph.model import NODE, SOURCE
+from starloom.graph.passes import regroup_if_slow
 from starloom.operators.aggregates import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.skew import HotKeys
@@ -49,8 +50,9 @@ def peel(edges: DataFrame) -> Peeling:
     peeled, hubs = [], HotKeys(edges, SOURCE)
     latest = edges.select(*_EDGE, F.lit(0).cast("bigint").alias("level"), F.lit(False).alias("peeled"))
     while True:
-        left = lookup(latest.where(~F.col("peeled")).select(_EDGE), _node_states(latest), SOURCE, hot=hubs)
-        latest = materialize(map_blocks(left, kernels.peel, _PASS_SCHEMA))
+        left = regroup_if_slow(latest.where(~F.col("peeled")).select(_EDGE), passes=len(peeled))
+        with_states = lookup(left, _node_states(latest), SOURCE, hot=hubs)
+        latest = materialize(map_blocks(with_states, kernels.peel, _PASS_SCHEMA))
         peeled.append(latest.where("peeled").drop("peeled"))
         any_peeled, all_peeled = latest.agg(F.bool_or("peeled"), F.bool_and("peeled")).first()
         if all_peeled or not any_peeled:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import side_by_side
 from starloom.graph import kernels
-from starloom.graph.blocks import map_blocks, settle
+from starloom.graph.blocks import map_blocks
 from starloom.graph.model import NODE, SOURCE, TARGET, reverse
 from starloom.graph.ordering import peel
+from starloom.graph.passes import settle
 from starloom.operators.aggregates import name_groups, union_all
 from starloom.operators.joins import Lookup, enrich, lookup
 from starloom.operators.skew import HotKeys
@@ -28,13 +29,13 @@ def _spread(edges: DataFrame, start: DataFrame, hop_cost: int) -> DataFrame:
     """Give each node the least ``(hops, label)`` among the labelled nodes that reach it."""
     hubs = HotKeys(edges, SOURCE)
 
-    def offers_from(improved: DataFrame, best: DataFrame) -> DataFrame:
+    def offers_from(edges: DataFrame, improved: DataFrame, best: DataFrame) -> DataFrame:
         seeded = lookup(edges, improved.withColumnRenamed("node_id", "src"), SOURCE, "left", hot=hubs)
         seeded = seeded.withColumn("is_seed", F.isnotnull("label")).fillna(0)
         step = partial(kernels.spread, hop_cost=hop_cost)
         return map_blocks(seeded, step, "graph_id bigint, node_id bigint, hops bigint, label bigint")
 
-    return settle(start.withColumn("hops", F.lit(0).cast("bigint")), NODE, ["hops", "label"], offers_from)
+    return settle(edges, start.withColumn("hops", F.lit(0).cast("bigint")), NODE, ["hops", "label"], offers_from)
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:

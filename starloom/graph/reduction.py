@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.graph import kernels
-from starloom.graph.blocks import map_blocks, settle
+from starloom.graph.blocks import map_blocks
 from starloom.graph.model import NODE, SOURCE, TARGET, Graph, reverse
 from starloom.graph.ordering import peel
+from starloom.graph.passes import settle
 from starloom.operators.joins import Lookup, enrich, lookup
 from starloom.operators.skew import HotKeys
 from starloom.scratch import materialize
@@ -65,20 +66,20 @@ def _search(edges: DataFrame, start: DataFrame, searches: DataFrame, goals: Data
     """The nodes that each search reaches beyond its ``start``. At its goals, ``hops`` is the fewest possible."""
     hot = HotKeys(edges, SOURCE)
 
-    def visits_after(frontier: DataFrame) -> DataFrame:
+    def visits_after(edges: DataFrame, frontier: DataFrame) -> DataFrame:
         seeded = lookup(edges, frontier.withColumnRenamed("node_id", "src"), SOURCE, "left", hot=hot)
         seeded = seeded.withColumns({"is_seed": F.isnotnull("origin"), "hops": F.col("hops").cast("bigint")})
         schema = "graph_id bigint, node_id bigint, origin bigint, hops bigint"
         return map_blocks(seeded.fillna(0), kernels.search, schema)
 
-    def offers_from(improved: DataFrame, best: DataFrame) -> DataFrame:
+    def offers_from(edges: DataFrame, improved: DataFrame, best: DataFrame) -> DataFrame:
         met = best.join(goals, _VISIT).groupBy(_SEARCH).agg(F.count("*").alias("met"), F.max("hops").alias("longest"))
         frontier = lookup(improved, searches.join(met, _SEARCH, "left"), _SEARCH)
         can_improve = ~F.col("goals").eqNullSafe(F.col("met")) | (F.col("hops") + 1 < F.col("longest"))
-        return visits_after(frontier.where(can_improve).drop("met", "longest"))
+        return visits_after(edges, frontier.where(can_improve).drop("met", "longest"))
 
-    visits = visits_after(lookup(start, searches, _SEARCH)).groupBy(_VISIT).agg(F.min("hops").alias("hops"))
-    return settle(materialize(visits), _VISIT, ["hops"], offers_from)
+    visits = visits_after(edges, lookup(start, searches, _SEARCH)).groupBy(_VISIT).agg(F.min("hops").alias("hops"))
+    return settle(edges, materialize(visits), _VISIT, ["hops"], offers_from)
 
 
 def _through_barriers(edges: DataFrame, barriers: DataFrame, visits: DataFrame, goals: DataFrame) -> DataFrame:

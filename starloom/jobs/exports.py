@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import scratch
-from starloom.jobs.star_load import load_star
+from starloom.jobs.star_load import load_from_folder
 from starloom.operators.joins import Lookup, enrich, lookup, membership
 from starloom.plans.star import DIM_CUSTOMER, DIM_DATE, DIM_FILM, DIM_STAFF, DIM_STORE, FACT_RENTAL
 from starloom.schema import TableSpec, required
 from starloom.sources import delimited
 from starloom.sources.store import TableStore
 from starloom.sources.tables import INVENTORY, RENTALS, RENTERS, Tables, parquet_path, parquet_tables
-from starloom.sources.warehouse import Warehouse
 
 WIDE_STAR = TableSpec(
     "wide_star",
@@ -54,8 +53,7 @@ def star_wide_export(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
     """Load the star, write it flat to a new folder of text files by year, and return the files read back."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_star(parquet_tables(spark, source_dir), warehouse)
+    warehouse = load_from_folder(spark, source_dir, warehouse_dir)
     export_dir = export_dir or scratch.new_folder(spark, "export")
     delimited.write_table(flatten_star(warehouse), export_dir, WIDE_STAR)
     return delimited.read_table(spark, export_dir, WIDE_STAR)

@@ -1,12 +1,9 @@
-"""Changing a stored rental fact without building it again: new rentals, corrections, backfills, restatements.
-
-The fact is stored by month, and every job reads and writes only the months that its change reaches. The
-jobs count rentals by different rules, so each keeps a table of its own.
-"""
+"""Keeping a stored rental fact current without building it again: new rentals, backfills and restatements."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -17,167 +14,156 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import instant, year_and_month
 from starloom.jobs.increments import DEFAULT_CUTOFF, by_month, merge_into
 from starloom.operators.joins import Lookup, enrich
-from starloom.operators.merge import adding, by_key, differences
+from starloom.operators.merge import by_key, differences
 from starloom.plans.facts import GRAIN, RentalCounter, copy_films, store_credits
 from starloom.plans.star import FACT_RENTAL
-from starloom.plans.versions import RENTAL_PRECEDENCE, as_of, split_at, with_current_staff
+from starloom.plans.versions import as_of, with_current_staff
 from starloom.schema import TableSpec, optional
 from starloom.scratch import materialize
 from starloom.sources.store import TableStore, Transaction
-from starloom.sources.tables import RENTALS, Tables, parquet_tables
+from starloom.sources.tables import Tables, parquet_tables
 
 Month = tuple[int, int]
 
-MONTHLY_FACT = by_month(FACT_RENTAL, "fact_rental_by_month")
-GROWING_FACT = by_month(FACT_RENTAL.with_fields(inserted_in="int", raised_in="int"), "fact_rental_growing")
-CORRECTED_FACT = by_month(FACT_RENTAL, "fact_rental_corrected")
-RESTATED_FACT = by_month(FACT_RENTAL, "fact_rental_restated")
-COUNTED_VERSIONS = TableSpec("counted_rental_versions", RENTALS.fields)
-STATED_CREDITS = TableSpec("stated_credits", optional(sk_staff="bigint", sk_store="bigint", matches="bigint"))
+# Each row notes the number of the load that wrote it first, and of the last load that raised its count.
+MONTHLY_FACT = by_month(FACT_RENTAL.with_fields(inserted_in="int", raised_in="int"), "fact_rental_by_month")
+FACT_CREDITS = TableSpec("fact_credits", optional(sk_staff="bigint", sk_store="bigint", matches="bigint"))
 
-_PROGRESS = f"progress:{GROWING_FACT.name}"
+_PROGRESS_MARK = f"progress:{MONTHLY_FACT.name}"
 
 
-def with_month(fact: DataFrame) -> DataFrame:
-    return fact.withColumns(year_and_month("sk_date"))
+@dataclass(frozen=True)
+class Progress:
+    """Which rentals the fact holds: those with a ``last_update`` up to ``reach``.
 
+    A month that was backfilled since reaches further, which ``backfills`` records as (year, month, reach).
+    """
 
-def merge_new_rentals(transaction: Transaction, counter: RentalCounter, rentals: DataFrame) -> None:
-    """Add the rentals that arrived after the stored mark, the latest ``last_update`` counted so far.
+    loads: int = 0
+    reach: str | None = None
+    backfills: Sequence[tuple[int, int, str]] = ()
 
-    The mark moves in the same commit as the counts, so no retry counts a row twice. A row that turns up
-    later with a ``last_update`` at or before the mark is not seen; a backfill picks those up.
-    """
-    progress = transaction.mark(_PROGRESS, {"load": 0, "reach": None})
-    if progress["reach"]:
-        rentals = rentals.where(F.col("last_update") > instant(progress["reach"]))
-    (reach,) = rentals.agg(F.max("last_update").cast("string")).first()
-    if reach is None:
-        return
-    load = progress["load"] + 1
-
-    def add(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        by_grain = stored.unionByName(counts).groupBy(*GRAIN, *GROWING_FACT.partition_by)
-        return by_grain.agg(
-            F.sum("count_rentals").alias("count_rentals"),
-            F.min("inserted_in").alias("inserted_in"),
-            F.max("raised_in").alias("raised_in"),
-        )
-
-    counts = with_month(counter.count(rentals.where(F.col("last_update") <= instant(reach))))
-    audit = {"inserted_in": F.lit(load), "raised_in": F.when(F.col("count_rentals") > 0, load)}
-    merge_into(transaction, GROWING_FACT, counts.withColumns(audit), add)
-    transaction.set_mark(_PROGRESS, {"load": load, "reach": reach})
-
-
-def loads_merged(store: TableStore) -> int:
-    """How many loads :func:`merge_new_rentals` has added to the fact."""
-    return store.mark(_PROGRESS, {"load": 0})["load"]
-
-
-def fact_changes_since(store: TableStore, load: int) -> DataFrame:
-    """The whole growing fact, each row with the ``change`` that the loads after ``load`` made to it."""
-    change = F.when(F.col("inserted_in") > load, "inserted").when(F.col("raised_in") > load, "updated")
-    return store.read(GROWING_FACT).select(*FACT_RENTAL.columns, change.otherwise("unchanged").alias("change"))
+    def is_counted(self) -> Column:
+        in_backfills = [_rented_in((year, month)) & _arrived_by(reach) for year, month, reach in self.backfills]
+        return reduce(or_, in_backfills, _arrived_by(self.reach))
 
 
-def apply_corrections(transaction: Transaction, counter: RentalCounter, rentals: DataFrame) -> None:
-    """Count only the latest version of each rental: take back a superseded version and count its successor.
+class MonthlyFact:
+    """Changes to the stored monthly fact within one transaction. They may be mixed, in any order.
 
-    Every version that was ever counted is kept, so a repeated or outdated one is recognized and skipped.
-    Rows without a ``rental_id`` cannot be corrected and are ignored.
+    The fact always equals that of the rentals which :class:`Progress` names, under the clerk-to-store
+    credits that are stored with it. All three move in one commit, so no retry counts a rental twice. Only
+    the months that a change reaches are written.
     """
-    version = F.struct(*RENTAL_PRECEDENCE)
-    offered = rentals.dropna(subset="rental_id").groupBy("rental_id").agg(F.max(version).alias("new"))
-    # Ids grow with time, so their range lets the scan skip all but recent files.
-    in_range = F.col("rental_id").between(*rentals.agg(F.min("rental_id"), F.max("rental_id")).first())
-    known = transaction.read(COUNTED_VERSIONS).where(in_range).join(offered, "rental_id", "left_semi")
-    paired = offered.join(known.groupBy("rental_id").agg(F.max(version).alias("old")), "rental_id", "left")
-    newer = materialize(paired.where(F.isnull("old") | (F.col("new") > F.col("old"))))
 
-    signs = F.array(F.col("new").withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1)))
-    is_nonzero = F.col("count_rentals") != 0
-    delta = with_month(counter.count(newer.select(F.inline(signs)), F.col("sign"))).where(is_nonzero)
-    add = adding("count_rentals")
-    merge_into(transaction, CORRECTED_FACT, delta, lambda stored, counts: add(stored, counts).where(is_nonzero))
-    transaction.append(COUNTED_VERSIONS, newer.select("rental_id", "new.*"))
+    def __init__(self, transaction: Transaction, tables: Tables) -> None:
+        self._transaction, self._tables = transaction, tables
 
+    @property
+    def progress(self) -> Progress:
+        return Progress(**self._transaction.mark(_PROGRESS_MARK, {}))
 
-def store_fact_by_month(transaction: Transaction, counter: RentalCounter, rentals: DataFrame) -> None:
-    """Replace the whole monthly fact by that of ``rentals``."""
-    transaction.replace(MONTHLY_FACT, with_month(counter.count(rentals)))
+    def add_new_rentals(self) -> None:
+        """Add the rentals that have arrived since the last load, raising counts and inserting rows.
 
+        A row that turns up later with an older ``last_update`` is not seen until its month is backfilled.
+        """
+        arrived = self._tables["rentals"].where(~_arrived_by(self.progress.reach))
+        if reach := _latest_arrival(arrived):
+            counts = self._count(arrived.where(_arrived_by(reach) & ~self.progress.is_counted()))
+            merge_into(self._transaction, MONTHLY_FACT, self._stamped(counts), _add_counts)
+            self._advance(reach=reach, backfills=[entry for entry in self.progress.backfills if entry[2] > reach])
 
-def backfill_months(
-    transaction: Transaction, counter: RentalCounter, rentals: DataFrame, months: Sequence[Month]
-) -> None:
-    """Count the given ``(year, month)`` pairs again. The files of all other months stay as they are."""
-    wanted = rentals.where(reduce(or_, map(_rented_in, months), F.lit(False)))
-    transaction.replace_partitions(MONTHLY_FACT, with_month(counter.count(wanted)), months)
+    def backfill(self, months: Sequence[Month]) -> None:
+        """Count the given ``(year, month)`` pairs again, from all their rentals."""
+        rentals = self._tables["rentals"].where(reduce(or_, map(_rented_in, months), F.lit(False)))
+        reach = _latest_arrival(rentals)
+        counts = self._count(rentals.where(_arrived_by(reach)))
+        self._transaction.replace_partitions(MONTHLY_FACT, self._stamped(counts), months)
+        others = [entry for entry in self.progress.backfills if tuple(entry[:2]) not in months]
+        self._advance(backfills=others + [(*month, reach) for month in months if reach])
 
+    def restate(self) -> DataFrame:
+        """Take over changed staff and stores, and return the fact rows that this changes.
 
-def _rented_in(month: Month) -> Column:
-    """A range on the bare column, which Parquet can use to skip row groups."""
-    year, number = month
-    start, end = date(year, number, 1), date(year + number // 12, number % 12 + 1, 1)
-    return (F.col("rental_date") >= instant(start)) & (F.col("rental_date") < instant(end))
+        Only the rentals of clerks whose credits differ from the stored ones are counted again.
+        """
+        old_credits = self._transaction.read(FACT_CREDITS)
+        self._transaction.replace(FACT_CREDITS, store_credits(self._tables))
+        moved = differences(old_credits, self._transaction.read(FACT_CREDITS), ["sk_staff", "sk_store"], "matches")
+        clerks = materialize(moved.select("sk_staff").distinct())
 
+        counted = self._tables["rentals"].where(self.progress.is_counted())
+        new = self._count(enrich(counted, Lookup(clerks, "staff_id", "left_semi", to="sk_staff")))
+        old = enrich(self._transaction.read(MONTHLY_FACT), Lookup(clerks, "sk_staff", "left_semi"))
+        changes = materialize(differences(old, new, GRAIN, "count_rentals"))
 
-def state_fact(transaction: Transaction, tables: Tables) -> None:
-    """Store the fact together with the clerk-to-store credits on which it rests."""
-    transaction.replace(STATED_CREDITS, store_credits(tables))
-    counter = RentalCounter(copy_films(tables), transaction.read(STATED_CREDITS))
-    transaction.replace(RESTATED_FACT, with_month(counter.count(tables["rentals"])))
+        restated = self._stamped(changes.select(*GRAIN, F.col("new").alias("count_rentals")))
+        overwrite_or_delete = by_key(GRAIN, lambda stored, rows: rows.dropna(subset="count_rentals"))
+        merge_into(self._transaction, MONTHLY_FACT, restated, overwrite_or_delete)
+        self._advance()
+        return changes.withColumnsRenamed({"old": "old_count", "new": "new_count"})
 
+    def _count(self, rentals: DataFrame) -> DataFrame:
+        if not self._transaction.partitions(FACT_CREDITS):
+            self._transaction.replace(FACT_CREDITS, store_credits(self._tables))
+        return RentalCounter(copy_films(self._tables), self._transaction.read(FACT_CREDITS)).count(rentals)
 
-def restate_fact(transaction: Transaction, tables: Tables) -> DataFrame:
-    """Bring the stated fact in line with changed staff or stores, and return the fact rows that changed.
+    def _stamped(self, counts: DataFrame) -> DataFrame:
+        load = F.lit(self.progress.loads + 1)
+        stamps = {"inserted_in": load, "raised_in": F.when(F.col("count_rentals") > 0, load)}
+        return counts.withColumns(stamps | year_and_month("sk_date"))
 
-    Only the rentals of clerks whose credits differ from the stored ones are counted again.
-    """
-    old_credits = transaction.read(STATED_CREDITS)
-    transaction.replace(STATED_CREDITS, store_credits(tables))
-    credits = transaction.read(STATED_CREDITS)
-    moved = differences(old_credits, credits, ["sk_staff", "sk_store"], "matches")
-    clerks = materialize(moved.select("sk_staff").distinct())
+    def _advance(self, **changes: object) -> None:
+        progress = replace(self.progress, loads=self.progress.loads + 1, **changes)
+        self._transaction.set_mark(_PROGRESS_MARK, asdict(progress))
 
-    old = enrich(transaction.read(RESTATED_FACT), Lookup(clerks, "sk_staff", "left_semi"))
-    rentals = enrich(tables["rentals"], Lookup(clerks, "staff_id", "left_semi", to="sk_staff"))
-    new = RentalCounter(copy_films(tables), credits).count(rentals)
-    changes = materialize(differences(old, new, GRAIN, "count_rentals"))
 
-    def take_new(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.dropna(subset="new").withColumnRenamed("new", "count_rentals").select(stored.columns)
+def _add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    by_grain = stored.unionByName(counts).groupBy(*GRAIN, *MONTHLY_FACT.partition_by)
+    return by_grain.agg(
+        F.sum("count_rentals").alias("count_rentals"),
+        F.min("inserted_in").alias("inserted_in"),
+        F.max("raised_in").alias("raised_in"),
+    )
 
-    merge_into(transaction, RESTATED_FACT, with_month(changes), by_key(GRAIN, take_new))
-    return changes.withColumnsRenamed({"old": "old_count", "new": "new_count"})
 
+def _latest_arrival(rentals: DataFrame) -> str | None:
+    return rentals.agg(F.max("last_update").cast("string")).first()[0]
 
-def fact_incremental_merge(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Store the fact as of ``cutoff``, merge in the rentals that came later, and say how each row changed."""
-    tables, store = parquet_tables(spark, source_dir), TableStore(spark, warehouse_dir)
-    counter = RentalCounter.of(tables).materialized()
-    early, _ = split_at(tables["rentals"], cutoff)
-    with store.transaction() as transaction:
-        merge_new_rentals(transaction, counter, early)
-    first_loads = loads_merged(store)
+
+def _arrived_by(time: str | None) -> Column:
+    return F.col("last_update") <= instant(time) if time else F.lit(False)
+
+
+def _rented_in(month: Month) -> Column:
+    year, number = month
+    start, end = date(year, number, 1), date(year + number // 12, number % 12 + 1, 1)
+    return (F.col("rental_date") >= instant(start)) & (F.col("rental_date") < instant(end))
+
+
+def changes_since(store: TableStore, load: int) -> DataFrame:
+    """The whole monthly fact, each row with the ``change`` that the loads after ``load`` made to it."""
+    change = F.when(F.col("inserted_in") > load, "inserted").when(F.col("raised_in") > load, "updated")
+    return store.read(MONTHLY_FACT).select(*FACT_RENTAL.columns, change.otherwise("unchanged").alias("change"))
+
+
+def _first_load(store: TableStore, tables: Tables) -> Progress:
     with store.transaction() as transaction:
-        merge_new_rentals(transaction, counter, tables["rentals"])
-    return fact_changes_since(store, first_loads)
+        fact = MonthlyFact(transaction, tables)
+        fact.add_new_rentals()
+    return fact.progress
 
 
-def fact_correction_merge(
+def fact_incremental_merge(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The fact over the latest version of every rental: stored as of ``cutoff`` and then corrected."""
+    """Store the fact as of ``cutoff``, merge in the rentals that came later, and say how each row changed."""
     tables, store = parquet_tables(spark, source_dir), TableStore(spark, warehouse_dir)
-    counter = RentalCounter.of(tables).materialized()
-    for rentals in split_at(tables["rentals"], cutoff):
-        with store.transaction() as transaction:
-            apply_corrections(transaction, counter, rentals)
-    return store.read(CORRECTED_FACT).select(FACT_RENTAL.columns)
+    first = _first_load(store, as_of(tables, cutoff, "rentals"))
+    with store.transaction() as transaction:
+        MonthlyFact(transaction, tables).add_new_rentals()
+    return changes_since(store, first.loads)
 
 
 def fact_partition_backfill(
@@ -189,13 +175,10 @@ def fact_partition_backfill(
 ) -> DataFrame:
     """Store the fact by month as of ``cutoff``, then rebuild ``months`` alone from all rentals."""
     tables, store = parquet_tables(spark, source_dir), TableStore(spark, warehouse_dir)
-    counter = RentalCounter.of(tables).materialized()
-    early, _ = split_at(tables["rentals"], cutoff)
+    _first_load(store, as_of(tables, cutoff, "rentals"))
     with store.transaction() as transaction:
-        store_fact_by_month(transaction, counter, early)
-    with store.transaction() as transaction:
-        backfill_months(transaction, counter, tables["rentals"], months)
-    return store.read(MONTHLY_FACT)
+        MonthlyFact(transaction, tables).backfill(months)
+    return store.read(MONTHLY_FACT).select(*FACT_RENTAL.columns, *MONTHLY_FACT.partition_by)
 
 
 def fact_restatement(
@@ -203,7 +186,6 @@ def fact_restatement(
 ) -> DataFrame:
     """Store the fact with the staff as of ``cutoff``, restate it with today's, and list the changed rows."""
     tables, store = parquet_tables(spark, source_dir), TableStore(spark, warehouse_dir)
+    _first_load(store, with_current_staff(as_of(tables, cutoff, "staff")))
     with store.transaction() as transaction:
-        state_fact(transaction, with_current_staff(as_of(tables, cutoff, "staff")))
-    with store.transaction() as transaction:
-        return restate_fact(transaction, with_current_staff(tables))
+        return MonthlyFact(transaction, with_current_staff(tables)).restate()

@@ -42,7 +42,8 @@ class Lookup:
 
     @cached_property
     def needs_shuffle(self) -> bool:
-        return not skew.has_small_input(self.table)
+        """Whether the table is too large to broadcast, both by Spark's estimate and by its input."""
+        return not skew.is_known_small(self.table) and not skew.has_small_input(self.table)
 
     def apply(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Join the rows to the table, salting the keys that ``hot`` names if the join needs a shuffle."""
@@ -52,9 +53,7 @@ class Lookup:
 
     def _is_worth_measuring(self, rows: DataFrame) -> bool:
         """Whether Spark would shuffle many rows only because it overestimates a join of small tables."""
-        if self.needs_shuffle or skew.estimated_bytes(self.table) <= skew.broadcast_limit(rows.sparkSession):
-            return False
-        return not skew.has_small_input(rows)
+        return not (self.needs_shuffle or skew.is_known_small(self.table) or skew.has_small_input(rows))
 
     def _join(self, rows: DataFrame, hot: HotKeys | None) -> DataFrame:
         table, pairs = self.table, list(zip(key_columns(self.on), key_columns(self.to or self.on), strict=True))

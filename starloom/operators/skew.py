@@ -29,9 +29,9 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark plans a join. It is close for stored rows and far too high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_known_small(rows: DataFrame) -> bool:
+    """Whether Spark would plan to broadcast ``rows``. After a join its estimate of the size is far too high."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(rows.sparkSession)
 
 
 def input_bytes(rows: DataFrame) -> int:

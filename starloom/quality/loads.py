@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.increments import DEFAULT_CUTOFF
-from starloom.jobs.star_load import load_star, quarantine_of
+from starloom.jobs.star_load import load_from_folder, load_star, quarantine_of
 from starloom.operators.aggregates import union_by_table
 from starloom.operators.constraints import PROBLEMS
 from starloom.operators.merge import differences
@@ -39,8 +39,7 @@ def count_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the star and count its rejected rows by table and problem, to show which repair gains most."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_star(parquet_tables(spark, source_dir), warehouse)
+    warehouse = load_from_folder(spark, source_dir, warehouse_dir)
     return union_by_table((spec, count_problems(warehouse.read(quarantine_of(spec)))) for spec in RENTAL_STAR.specs)
 
 
@@ -52,7 +51,7 @@ def star_reload_changes(
     The sources only grow, so every deleted row is one that a new version has pushed into the quarantine.
     """
     tables, warehouse = parquet_tables(spark, source_dir), Warehouse(spark, warehouse_dir)
-    load_star(as_of(tables, cutoff, "rentals", "renters", "staff"), warehouse)
+    load_star(as_of(tables, cutoff, "rentals", "renters", "staff"), warehouse, label=f"{source_dir} at {cutoff}")
     before = {spec: warehouse.read(spec) for spec in RENTAL_STAR.specs}
-    load_star(tables, warehouse)
+    load_star(tables, warehouse, label=source_dir)
     return union_by_table((spec, count_changes(old, warehouse.read(spec), spec)) for spec, old in before.items())

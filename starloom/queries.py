@@ -3,7 +3,17 @@
 from __future__ import annotations
 
 from starloom.graph import merging, workflows
-from starloom.jobs import appends, customer_dimension, exports, fact_maintenance, keys, reset, saved_star, star_load
+from starloom.jobs import (
+    appends,
+    corrections,
+    customer_dimension,
+    exports,
+    fact_maintenance,
+    keys,
+    reset,
+    saved_star,
+    star_load,
+)
 from starloom.models import forecast, lapse, recommendations, segments
 from starloom.plans import dimensions, facts, steps
 from starloom.quality import audits, checks, duplicates, loads, profiles, screens
@@ -30,9 +40,9 @@ QUERIES = {
         exports.star_wide_export,
         exports.customer_sample_extract,
         fact_maintenance.fact_incremental_merge,
-        fact_maintenance.fact_correction_merge,
         fact_maintenance.fact_partition_backfill,
         fact_maintenance.fact_restatement,
+        corrections.fact_correction_merge,
         keys.stable_key,
         keys.random_key,
         keys.sequential_key,

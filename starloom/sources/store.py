@@ -13,6 +13,7 @@ last batch applied, so that rows and progress never disagree. No data file is ev
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -87,12 +88,20 @@ class TableStore:
         """The table as it is now, or the given partitions of it. A table never written is empty."""
         return Transaction(self).read(spec, partitions)
 
-    def table(self, name: str) -> DataFrame:
-        """A table that exists, opened by its name alone."""
+    def spec_of(self, name: str) -> TableSpec:
+        """The columns and partitions of a table that exists."""
         tables = self.latest().tables
         if name not in tables:
             raise ValueError(f"no table {name!r} in {self.root}; it has {sorted(tables)}")
-        return self.read(TableSpec(name, optional(**tables[name].types), partition_by=(*tables[name].partition_by,)))
+        return TableSpec(name, optional(**tables[name].types), partition_by=tuple(tables[name].partition_by))
+
+    def compact(self, spec: TableSpec) -> None:
+        """Rewrite as one folder each partition that appends have spread over several."""
+        with self.transaction() as transaction:
+            table = transaction.base.table(spec)
+            folder_counts = Counter(map(table.partition_of, table.folders))
+            if spread := [partition for partition, folders in folder_counts.items() if folders > 1]:
+                transaction.replace_partitions(spec, transaction.read(spec, spread), spread)
 
     def folders(self, spec: TableSpec) -> list[str]:
         """The folders that hold the table's current rows."""
@@ -157,13 +166,7 @@ class Transaction:
         """The table, or the given partitions of it, with this transaction's writes so far."""
         table = self._table(spec)
         wanted = set(self.partitions(spec) if partitions is None else partitions)
-        paths = [f"{self._root}/{folder}" for folder in table.folders if table.partition_of(folder) in wanted]
-        if not paths:
-            return spec.empty(self._spark)
-        reader = self._spark.read.schema(spec.ddl)
-        if spec.partition_by:
-            reader = reader.option("basePath", f"{self._root}/{spec.name}")
-        return reader.parquet(*paths).select([quoted(column) for column in spec.columns])
+        return self._open(spec, [folder for folder in table.folders if table.partition_of(folder) in wanted])
 
     def partitions(self, spec: TableSpec) -> list[Partition]:
         """The partitions written so far, ascending. An unpartitioned table has one, ``()``, once written."""
@@ -177,9 +180,11 @@ class Transaction:
         """Record a JSON value together with this transaction's rows. ``None`` unsets the mark."""
         self.changes.marks[name] = value
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be. Columns are found by name."""
-        self._set(spec, self._table(spec).folders + self._write_table(spec, rows))
+    def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return them as stored. Columns are found by name."""
+        earlier, written = self._table(spec).folders, self._write_table(spec, rows)
+        self._set(spec, earlier + written)
+        return self._open(spec, written)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -213,6 +218,15 @@ class Transaction:
     def _set(self, spec: TableSpec, folders: list[str]) -> None:
         self.changes.tables[spec.name] = StoredTable.of(spec, folders)
 
+    def _open(self, spec: TableSpec, folders: list[str]) -> DataFrame:
+        if not folders:
+            return spec.empty(self._spark)
+        reader = self._spark.read.schema(spec.ddl)
+        if spec.partition_by:
+            reader = reader.option("basePath", f"{self._root}/{spec.name}")
+        rows = reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+        return rows.selectExpr(*map(quoted, spec.columns))
+
     def _write_table(self, spec: TableSpec, rows: DataFrame) -> list[str]:
         rows = spec.select(rows)
         if spec.partition_by:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.concurrency import side_by_side
+from starloom.functions.dates import year_and_month
 from starloom.jobs.customer_dimension import upsert_customers
-from starloom.jobs.fact_maintenance import with_month
 from starloom.jobs.increments import by_month, merge_into
 from starloom.operators.merge import adding
 from starloom.plans.dimensions import build_dim_date
@@ -46,7 +46,8 @@ def follow_fact(feed: Feed, store: TableStore, counter: RentalCounter) -> Stream
     """
 
     def add_counts(transaction: Transaction, rentals: DataFrame) -> None:
-        merge_into(transaction, LIVE_FACT, with_month(counter.count(rentals)), adding("count_rentals"))
+        counts = counter.count(rentals).withColumns(year_and_month("sk_date"))
+        merge_into(transaction, LIVE_FACT, counts, adding("count_rentals"))
 
     def refresh(transaction: Transaction, rentals: DataFrame) -> None:
         side_by_side(store.spark, lambda update: update(transaction, rentals), [add_new_days, add_counts])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from random import Random
 
@@ -33,7 +34,7 @@ def tangled_graphs(folder) -> str:
     )
 
 
-def deep_graphs(folder) -> str:
+def deep_graphs(folder, graph_per_edge: bool = False) -> str:
     """A long chain with a shortcut over all of it, and a long cycle, both with ids in no order."""
     ids = Random(8).sample(range(10**6), 1200)
     chain, cycle = ids[:700], ids[700:]
@@ -41,7 +42,7 @@ def deep_graphs(folder) -> str:
     return write_tables(
         folder,
         dep_nodes=[(n, 1 + (n in cycle), None, "Failed" if n in (chain[1], cycle[9]) else None, None) for n in ids],
-        dep_edges=[(*edge, None, graph) for graph, edges in paths.items() for edge in edges],
+        dep_edges=[(*edge, None, edge[0] if graph_per_edge else graph) for graph in paths for edge in paths[graph]],
     )
 
 
@@ -120,6 +121,19 @@ def test_query_equals_brute_force_when_paths_cross_many_blocks(spark, tmp_path,
         assert rows(query(spark, folder)) == rows(EXPECTED[query](folder))
 
 
+@pytest.mark.parametrize("query", [workflows.graph_levels, workflows.graph_rerun_set])
+def test_a_long_path_through_many_workflows_takes_few_passes(spark, tmp_path, monkeypatch, query):
+    def counted(*arguments):
+        passes.append(arguments)
+        return partial(*arguments)
+
+    folder, passes = deep_graphs(tmp_path, graph_per_edge=True), []
+    monkeypatch.setattr(blocks, "partial", counted)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows(query(spark, folder)) == rows(EXPECTED[query](folder))
+    assert len(passes) < 25
+
+
 def test_redundant_edges_across_barriers(spark, tmp_path, monkeypatch):
     folder = tangled_graphs(tmp_path)
     monkeypatch.setattr(reduction, "BARRIER_WIDTH", 2)

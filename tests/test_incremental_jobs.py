@@ -7,18 +7,19 @@ from datetime import date
 
 import pytest
 
-from starloom.jobs import appends, customer_dimension, fact_maintenance, keys
+from starloom.jobs import appends, customer_dimension, keys
+from starloom.jobs.corrections import CORRECTED_FACT, apply_corrections
+from starloom.jobs.fact_maintenance import MONTHLY_FACT, MonthlyFact, changes_since, fact_restatement
 from starloom.jobs.increments import DEFAULT_CUTOFF
 from starloom.plain_sql import statement
 from starloom.plans.facts import RentalCounter, build_fact_rental
 from starloom.plans.star import FACT_RENTAL
-from starloom.plans.versions import split_at, with_current_staff
+from starloom.plans.versions import as_of, split_at, with_current_staff
 from tests.support import assert_matches_sql, rows
 
 
-@pytest.fixture
-def counter(odd_tables) -> RentalCounter:
-    return RentalCounter.of(odd_tables).materialized()
+def stored_fact(store):
+    return store.read(MONTHLY_FACT).select(FACT_RENTAL.columns)
 
 
 def out_of_order_and_repeated(table):
@@ -27,53 +28,68 @@ def out_of_order_and_repeated(table):
     return [early.union(late), middle, late]
 
 
-def test_a_stopped_or_repeated_merge_counts_no_rental_twice(store, counter, odd_tables, odd_dir):
-    rentals = odd_tables["rentals"]
+def test_a_stopped_or_repeated_merge_counts_no_rental_twice(store, odd_tables, odd_dir):
     with store.transaction() as transaction:
-        fact_maintenance.merge_new_rentals(transaction, counter, split_at(rentals, DEFAULT_CUTOFF)[0])
+        MonthlyFact(transaction, as_of(odd_tables, DEFAULT_CUTOFF, "rentals")).add_new_rentals()
     with pytest.raises(InterruptedError), store.transaction() as transaction:
-        fact_maintenance.merge_new_rentals(transaction, counter, rentals)
+        MonthlyFact(transaction, odd_tables).add_new_rentals()
         raise InterruptedError
     for _ in range(2):
+        before = store.latest()
         with store.transaction() as transaction:
-            fact_maintenance.merge_new_rentals(transaction, counter, rentals)
-    assert fact_maintenance.loads_merged(store) == 2
-    assert_matches_sql(fact_maintenance.fact_changes_since(store, 1), odd_dir, statement("fact_incremental_merge"))
+            MonthlyFact(transaction, odd_tables).add_new_rentals()
+    assert store.latest() == before
+    assert_matches_sql(changes_since(store, 1), odd_dir, statement("fact_incremental_merge"))
 
 
-def test_corrections_may_come_in_any_order(store, counter, odd_tables, odd_dir):
-    for rentals in out_of_order_and_repeated(odd_tables["rentals"]):
-        folders_before = store.folders(fact_maintenance.CORRECTED_FACT)
-        with store.transaction() as transaction:
-            fact_maintenance.apply_corrections(transaction, counter, rentals)
-    assert store.folders(fact_maintenance.CORRECTED_FACT) == folders_before
-    corrected = store.read(fact_maintenance.CORRECTED_FACT).select(FACT_RENTAL.columns)
-    assert_matches_sql(corrected, odd_dir, statement("fact_correction_merge"))
-
-
-def test_a_backfill_leaves_the_files_of_other_months_alone(store, counter, odd_tables, odd_dir):
+def test_a_backfill_leaves_the_files_of_other_months_alone(store, odd_tables, odd_dir):
     def other_months() -> set[str]:
-        paths = store.read(fact_maintenance.MONTHLY_FACT).inputFiles()
+        paths = store.read(MONTHLY_FACT).inputFiles()
         return {path for path in paths if not any(f"year={y}/month={m}/" in path for y, m in months)}
 
-    months, rentals = [(2024, 5), (2024, 6), (2024, 7)], odd_tables["rentals"]
+    months = [(2024, 5), (2024, 6), (2024, 7)]
     with store.transaction() as transaction:
-        fact_maintenance.store_fact_by_month(transaction, counter, split_at(rentals, DEFAULT_CUTOFF)[0])
+        MonthlyFact(transaction, as_of(odd_tables, DEFAULT_CUTOFF, "rentals")).add_new_rentals()
     untouched = other_months()
     for _ in range(2):
         with store.transaction() as transaction:
-            fact_maintenance.backfill_months(transaction, counter, rentals, months)
+            MonthlyFact(transaction, odd_tables).backfill(months)
     assert untouched and other_months() == untouched
-    assert_matches_sql(store.read(fact_maintenance.MONTHLY_FACT), odd_dir, statement("fact_partition_backfill"))
+    backfilled = store.read(MONTHLY_FACT).drop("inserted_in", "raised_in")
+    assert_matches_sql(backfilled, odd_dir, statement("fact_partition_backfill"))
 
 
 def test_a_restated_fact_equals_a_rebuilt_one(spark, store, odd_tables, odd_dir):
-    assert not fact_maintenance.fact_restatement(spark, odd_dir, store.root).isEmpty()
+    assert not fact_restatement(spark, odd_dir, store.root).isEmpty()
     today = with_current_staff(odd_tables)
-    restated = store.read(fact_maintenance.RESTATED_FACT).select(FACT_RENTAL.columns)
-    assert rows(restated) == rows(build_fact_rental(today))
+    assert rows(stored_fact(store)) == rows(build_fact_rental(today))
     with store.transaction() as transaction:
-        assert fact_maintenance.restate_fact(transaction, today).isEmpty()
+        assert MonthlyFact(transaction, today).restate().isEmpty()
+
+
+def test_merges_backfills_and_restatements_may_be_mixed(store, odd_tables, odd_dir):
+    steps = [
+        (date(2024, 4, 1), MonthlyFact.add_new_rentals),
+        (date(2024, 10, 2), lambda fact: fact.backfill([(2024, 7), (2022, 12), (1999, 1)])),
+        (date(2024, 8, 2), MonthlyFact.add_new_rentals),
+        (date(2030, 1, 1), MonthlyFact.restate),
+        (date(2030, 1, 1), MonthlyFact.add_new_rentals),
+    ]
+    for day, step in steps:
+        with store.transaction() as transaction:
+            step(MonthlyFact(transaction, as_of(odd_tables, day, "rentals", "staff")))
+    assert_matches_sql(stored_fact(store), odd_dir, statement("fact_rental"))
+
+
+def test_corrections_may_come_in_any_order(store, odd_tables, odd_dir):
+    counter = RentalCounter.of(odd_tables).materialized()
+    for rentals in out_of_order_and_repeated(odd_tables["rentals"]):
+        folders_before = store.folders(CORRECTED_FACT)
+        with store.transaction() as transaction:
+            apply_corrections(transaction, counter, rentals)
+    assert store.folders(CORRECTED_FACT) == folders_before
+    corrected = store.read(CORRECTED_FACT).select(FACT_RENTAL.columns)
+    assert_matches_sql(corrected, odd_dir, statement("fact_correction_merge"))
 
 
 def test_customer_records_may_come_in_any_order(store, odd_tables, odd_dir):

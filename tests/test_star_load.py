@@ -49,16 +49,17 @@ def test_a_new_load_replaces_the_tables_and_their_quarantines(spark, warehouse,
     assert rejected.where(~F.col("problems").startswith("unknown:")).isEmpty()
 
 
-def test_a_restart_loads_only_the_unfinished_tables(spark, warehouse, odd_dir, odd_tables):
+@pytest.mark.parametrize(("label", "tables_to_load"), [("monday", 2), ("tuesday", 6)])
+def test_only_the_same_load_skips_finished_tables(spark, warehouse, odd_dir, odd_tables, label, tables_to_load):
     def stop_at_films(name: str) -> None:
         if name == "dim_film":
             raise LoadStopped
 
     with pytest.raises(LoadStopped):
-        load_star(odd_tables, warehouse, before_table=stop_at_films)
-    resumed = []
-    load_star(odd_tables, Warehouse(spark, warehouse.root), before_table=resumed.append)
-    assert resumed == ["dim_film", "fact_rental"]
+        load_star(odd_tables, warehouse, label="monday", before_table=stop_at_films)
+    loaded = []
+    load_star(odd_tables, Warehouse(spark, warehouse.root), label=label, before_table=loaded.append)
+    assert len(loaded) == tables_to_load and "dim_film" in loaded and loaded[-1] == "fact_rental"
     assert_fully_loaded(warehouse, odd_dir)
 
 

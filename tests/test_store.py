@@ -82,13 +82,23 @@ def test_two_jobs_may_change_different_tables_but_not_the_same(spark, store):
 def test_a_table_is_found_by_name_and_keeps_its_columns(spark, store):
     with store.transaction() as transaction:
         transaction.replace(YEARLY, frame(spark, YEARLY.ddl, [(1, "a")]))
-    assert rows(store.table("yearly")) == rows([(1, "a")])
+    assert rows(store.read(store.spec_of("yearly"))) == rows([(1, "a")])
     with pytest.raises(ValueError, match="other columns"), store.transaction() as transaction:
         transaction.append(TableSpec("yearly", NUMBERS.fields), spark.range(1))
     with pytest.raises(ValueError, match="null"), store.transaction() as transaction:
         transaction.append(YEARLY, frame(spark, YEARLY.ddl, [(None, "a")]))
 
 
+def test_compaction_rewrites_only_the_partitions_in_several_folders(spark, store):
+    with store.transaction() as transaction:
+        transaction.append(YEARLY, frame(spark, YEARLY.ddl, [(1, "a"), (2, "b")]))
+        transaction.append(YEARLY, frame(spark, YEARLY.ddl, [(2, "c")]))
+    before, tidy_folder = rows(store.read(YEARLY)), store.folders(YEARLY)[0]
+    store.compact(YEARLY)
+    assert rows(store.read(YEARLY)) == before
+    assert len(store.folders(YEARLY)) == 2 and tidy_folder in store.folders(YEARLY)
+
+
 def test_superseded_folders_are_listed_and_left_in_place(spark, store):
     with store.transaction() as transaction:
         transaction.replace(YEARLY, frame(spark, YEARLY.ddl, [(1, "kept"), (2, "old")]))
