@@ -1,4 +1,4 @@
-"""Batch jobs that write tables. Each can be stopped at any point and run again.
+"""Batch jobs that write tables. A job that is stopped leaves every table as it was or fully written.
 
 A job that takes a ``warehouse_dir`` or another output folder writes to a scratch folder if it gets none,
 and its result is then good until the Spark application ends.

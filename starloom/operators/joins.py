@@ -47,13 +47,16 @@ class Lookup:
 
     def apply(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Join the rows to the table, salting the keys that ``hot`` names if the join needs a shuffle."""
-        if self._is_worth_measuring(rows):
-            return replace(self, table=materialize(self.table))._join(rows, hot)
-        return self._join(rows, hot)
+        return self.measured_for(rows)._join(rows, hot)
 
-    def _is_worth_measuring(self, rows: DataFrame) -> bool:
-        """Whether Spark would shuffle many rows only because it overestimates a join of small tables."""
-        return not (self.needs_shuffle or skew.is_known_small(self.table) or skew.has_small_input(rows))
+    def measured_for(self, rows: DataFrame) -> Lookup:
+        """This lookup, with its table written to scratch if that can save shuffling many rows.
+
+        Spark overestimates a join of small tables, and would plan a shuffle before it learned the truth.
+        """
+        if self.needs_shuffle or skew.is_known_small(self.table) or skew.has_small_input(rows):
+            return self
+        return replace(self, table=materialize(self.table))
 
     def _join(self, rows: DataFrame, hot: HotKeys | None) -> DataFrame:
         table, pairs = self.table, list(zip(key_columns(self.on), key_columns(self.to or self.on), strict=True))

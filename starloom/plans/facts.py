@@ -16,7 +16,7 @@ from starloom.concurrency import side_by_side
 from starloom.functions.dates import date_key, day_of
 from starloom.operators.aggregates import group_count
 from starloom.operators.joins import Lookup, enrich, lookup, membership
-from starloom.operators.skew import HotKeys
+from starloom.operators.skew import HotKeys, is_known_small
 from starloom.plans.dimensions import build_dim_film, build_dim_staff, build_dim_store
 from starloom.scratch import materialize
 from starloom.sources.tables import Tables, parquet_tables
@@ -72,9 +72,13 @@ class RentalCounter:
         weight = F.isnotnull("rental_id").cast("int") if weight is None else weight
         keyed = _keyed(rentals, weight.alias("weight"))
         hot = HotKeys(keyed, "inventory_id", "sk_staff")
+        credits = Lookup(self.credits, "sk_staff").measured_for(keyed)
+        if is_known_small(credits.table):
+            # Where it takes no shuffle, rentals that count for no store are dropped before the first one.
+            keyed = keyed.join(credits.table, "sk_staff", "left_semi")
         with_film = lookup(keyed, self.copies, "inventory_id", hot=hot)
         by_clerk = with_film.groupBy("sk_customer", "sk_date", "sk_film", "sk_staff")
-        credited = lookup(by_clerk.agg(F.sum("weight").alias("weight")), self.credits, "sk_staff", hot=hot)
+        credited = credits.apply(by_clerk.agg(F.sum("weight").alias("weight")), hot)
         return credited.select(*GRAIN, (F.col("weight") * F.col("matches")).cast("int").alias("count_rentals"))
 
 

@@ -16,18 +16,26 @@ ALERT_FACTOR = 2
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: ``total_rows``, ``null_rows``, exact ``distinct_values`` and, for text, ``max_length``."""
+    """Per column: ``total_rows``, ``null_rows``, exact ``distinct_values`` and, for text, ``max_length``.
+
+    One scan counts every column's values. In the result a column is null in all rows but its own.
+    """
+    values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(F.count("*").alias("_rows"))
+    all_cells = F.coalesce(F.sum("_rows"), F.lit(0))
+    total_rows = (all_cells / len(rows.columns)).cast("bigint")
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            (F.count("*") - F.count(name)).alias("null_rows"),
-            F.count_distinct(name).alias("distinct_values"),
+            F.sum(F.when(F.isnotnull(name), F.col("_rows"))).alias("filled_rows"),
+            F.count(name).alias("distinct_values"),
             (F.max(F.length(name)) if type_ == "string" else F.lit(None).cast("int")).alias("max_length"),
         )
         for name, type_ in rows.dtypes
     ]
-    return rows.agg(F.array(profiles).alias("profiles")).select(F.inline("profiles"))
+    summary = values.agg(total_rows.alias("total_rows"), F.array(profiles).alias("profiles"))
+    by_column = summary.select("total_rows", F.inline("profiles")).fillna({"filled_rows": 0})
+    null_rows = F.col("total_rows") - F.col("filled_rows")
+    return by_column.select("column_name", "total_rows", null_rows.alias("null_rows"), "distinct_values", "max_length")
 
 
 def audit_foreign_key(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:

@@ -83,8 +83,13 @@ class TableSpec:
         return replace(self, fields=self.fields + optional(**types))
 
     def without(self, *columns: str) -> TableSpec:
-        """This table less the named columns, where it has them."""
-        return replace(self, fields=tuple(field for field in self.fields if field.name not in columns))
+        """This table less the named columns, where it has them, and less the keys on them."""
+        return replace(
+            self,
+            fields=tuple(field for field in self.fields if field.name not in columns),
+            primary_key=None if self.primary_key in columns else self.primary_key,
+            foreign_keys=tuple(key for key in self.foreign_keys if key.column not in columns),
+        )
 
     def select(self, rows: DataFrame) -> DataFrame:
         """This table's columns of ``rows``, found by name, in the declared order and types."""
@@ -93,4 +98,4 @@ class TableSpec:
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets the optimizer drop joins with it."""
         nulls = [F.lit(None).cast(field.type).alias(field.name) for field in self.fields]
-        return spark.range(0).select(nulls).limit(0)
+        return spark.range(1).select(nulls).limit(0)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +52,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
     system, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # A hidden checksum file would make the text unreadable once someone has edited it by hand.
+        system = system.getRawFileSystem()
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
     try:

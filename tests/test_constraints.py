@@ -50,6 +50,10 @@ def test_summaries_agree_with_screening(pets, parents):
     assert rows(constraints.unknown_keys(pets, PETS, parents, pets=F.count("*"))) == rows([("owner", "9", 2)])
 
 
+def test_keys_go_with_their_columns():
+    assert PETS.without("id", "owner", "absent") == TableSpec("pets", varchar(name=3))
+
+
 def test_a_definition_must_have_the_columns_it_names():
     with pytest.raises(ValueError, match="no column"):
         TableSpec("t", required(a="int"), primary_key="b")

@@ -30,6 +30,11 @@ def test_a_table_is_empty_until_written_and_survives_reopening(spark, store):
     assert reopened.mark("progress") == {"load": 1}
 
 
+def test_a_join_with_a_table_never_written_costs_nothing(spark, store):
+    unseen = spark.range(5).join(store.read(NUMBERS), "id", "left_anti")
+    assert "Join" not in unseen._jdf.queryExecution().simpleString()
+
+
 def test_a_failed_write_undoes_the_whole_transaction(spark, store):
     with store.transaction() as transaction:
         transaction.replace(NUMBERS, spark.range(1))
