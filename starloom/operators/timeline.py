@@ -121,9 +121,7 @@ def version_history(rows: DataFrame, key: str, time: str, tracked: Sequence[str]
     )
 
 
-def as_of_join(
-    events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str
-) -> DataFrame:
+def as_of_join(events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str) -> DataFrame:
     """Add to each event the columns of its key's latest version at or before it; nulls if there is none.
 
     Ties in time go to the greatest of the other columns, in their order. No event is lost or multiplied.
@@ -138,9 +136,8 @@ def as_of_join(
     lookups = []
     if not busy_keys.isEmpty():
         busy_keys = materialize(busy_keys)
-        moments = events.select(key, event_time).dropna().unionByName(
-            versions.withColumn(event_time, F.col("_version")[version_time]), allowMissingColumns=True
-        )
+        changes = versions.withColumn(event_time, F.col("_version")[version_time])
+        moments = events.select(key, event_time).dropna().unionByName(changes, allowMissingColumns=True)
         in_force = _versions_in_force(lookup(moments, busy_keys, key, "left_semi"), key, event_time)
         lookups.append(Lookup(in_force, [key, event_time], "left"))
         versions = lookup(versions, busy_keys, key, "left_anti")

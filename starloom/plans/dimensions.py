@@ -1,7 +1,7 @@
 """The dimensions of the rental star.
 
-Each ``build_*`` function takes the source tables by name; the function named after the dimension runs it
-on a folder of Parquet tables. Builders change no value and check no constraint: that is left to the load.
+Each ``build_*`` function takes the source tables by name; the function named after the dimension states its
+rules and runs it on a folder. Builders change no value and check no constraint: that is left to the load.
 """
 
 from __future__ import annotations

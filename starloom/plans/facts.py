@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import side_by_side
 from starloom.functions.dates import date_key, day_of
+from starloom.functions.text import full_name
 from starloom.operators.aggregates import group_count
 from starloom.operators.joins import Lookup, enrich, lookup, membership
 from starloom.operators.skew import HotKeys, is_known_small
@@ -39,7 +40,8 @@ def store_credits(tables: Tables) -> DataFrame:
     """
     clerks = build_dim_staff(tables).groupBy("sk_staff", "name").agg(F.count("*").alias("clerk_rows"))
     stores = build_dim_store(tables).groupBy("sk_store", "name").agg(F.count("*").alias("store_rows"))
-    pairs = lookup(clerks, stores, "name", null_safe=True).groupBy("sk_staff", "sk_store")
+    common_names = HotKeys(tables["staff"].select(full_name().alias("name")), "name")
+    pairs = lookup(clerks, stores, "name", null_safe=True, hot=common_names).groupBy("sk_staff", "sk_store")
     return pairs.agg(F.sum(F.col("clerk_rows") * F.col("store_rows")).alias("matches"))
 
 

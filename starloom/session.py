@@ -18,6 +18,7 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates more classes than the default cache holds, and every increment needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session here adds classes of its own, so none needs a separate class loader.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -21,7 +21,7 @@ from starloom.sources.store import TableStore, Transaction
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files arrive, and how a job follows it.
+    """A folder in which complete Parquet files arrive, and how a job follows it.
 
     Without ``every`` the job takes what has arrived and ends; with an interval such as ``"5 minutes"`` it
     keeps running. ``max_files`` limits the files of one increment.

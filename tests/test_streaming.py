@@ -6,7 +6,6 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -130,7 +129,7 @@ def test_a_failed_increment_is_applied_once_by_the_next_run(store, tmp_path):
     assert rows(store.read(RENTALS).select("rental_id")) == rows([(0,), (1,)])
 
 
-def test_a_file_with_an_old_modification_time_is_not_overlooked(store, tmp_path: Path):
+def test_a_file_with_an_old_modification_time_is_not_overlooked(store, tmp_path):
     feed = Feed(str(tmp_path / "feed"))
     for day, modified in [(1, 2_000_000_000), (2, 1_000_000_000)]:
         write_file(tmp_path / "feed" / f"{day}.parquet", RENTALS, [(1, NOON.replace(day=day), 1, 1, 1, NOON)])
@@ -139,6 +138,21 @@ def test_a_file_with_an_old_modification_time_is_not_overlooked(store, tmp_path:
     assert store.read(star.LIVE_DATES).count() == 2
 
 
+def test_a_running_stream_takes_files_as_they_arrive(store, tmp_path):
+    (tmp_path / "feed").mkdir()
+    running = star.follow_dates(Feed(str(tmp_path / "feed"), every="200 milliseconds"), store)
+    try:
+        for day in (1, 2):
+            write_file(tmp_path / "draft.parquet", RENTALS, [(1, NOON.replace(day=day), 1, 1, 1, NOON)])
+            (tmp_path / "draft.parquet").rename(tmp_path / "feed" / f"{day}.parquet")
+            # The first wait may end on a listing that began just before the file arrived.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert store.read(star.LIVE_DATES).count() == day
+    finally:
+        running.stop()
+
+
 def test_a_stream_does_not_start_without_its_checkpoint(store, tmp_path):
     with store.transaction() as transaction:
         transaction.set_mark("increment:dates", 4)
