@@ -65,19 +65,22 @@ def run_in_blocks(
         yield pa.record_batch(step(Block(pa.Table.from_batches(held))))
 
 
+def unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Join the groups of each pair. ``root`` holds the lowest member of everyone's group, before and after."""
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def find_leaders(block: Block) -> Columns:
     """For every node, the ``leader`` with the lowest rank among the nodes that the block connects it to."""
     rank = block.of_sources("src_rank")
     rank[block.dst] = block.columns["dst_rank"]
     by_rank, place = number_pairs(rank, np.arange(block.size))
     root = np.arange(block.size)
-    one, other = place[block.src], place[block.dst]
-    while (apart := one != other).any():
-        one, other = one[apart], other[apart]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root[root] != root).any():
-            root = root[root]
-        one, other = root[one], root[other]
+    unite(root, place[block.src], place[block.dst])
     return {"graph_id": block.graph_id, "node_id": block.node_id, "leader": block.node_id[by_rank[root[place]]]}
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import Lookup, enrich
+from starloom.operators.joins import Lookup, enrich, lookup
 from starloom.scratch import materialize
 
 # ``monotonically_increasing_id`` holds the row's place in its partition in this many low bits.
@@ -31,6 +31,25 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def total_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of the same group, in an order that must have no ties.
+
+    A large group is cut into sorted ranges. Each is summed by itself and shifted by the ranges before it.
+    """
+    placed = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    part = [*group, "_range"]
+
+    def before(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # A group has at most one of these rows per shuffle partition.
+    totals = placed.groupBy(*part).agg(F.sum(amount).alias("_total"))
+    shifts = totals.select(*part, before("_total", Window.partitionBy(*group).orderBy("_range")).alias("_shift"))
+    within = placed.withColumn("_within", before(amount, Window.partitionBy(*part).orderBy(*order)))
+    shifted = lookup(within, materialize(shifts), part, null_safe=True)
+    return shifted.select(*rows.columns, (F.col("_shift") + F.col("_within")).alias(name))
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``position`` from 1.
 

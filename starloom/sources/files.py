@@ -87,6 +87,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(made, True)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has named and created in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def _make_new_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
     system, location = _locate(spark, f"{parent}/starloom-{uuid4().hex}")
     system.mkdirs(location)
