@@ -31,7 +31,7 @@ STEM_LENGTHS = (3, 4, 5, 6)
 SPARSITY = 1.0
 PASSES = 150
 NEW_TERMS_PER_PASS = 4
-# Beyond about this many words, a text may be forgiven a chance occurrence of a weak term.
+# A text of many more words than this may be forgiven a chance occurrence of a weak term, but only so much.
 USUAL_WORDS = 500
 TERM_SLAB_BYTES = 2 << 20
 
@@ -94,7 +94,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _features(restored: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, *tuple[np.ndarray, ...]]:
-    """The terms, or else all that occur; row, column and value of each in each text; and the texts' log lengths."""
+    """The terms, or else all that occur; row, column and value of each in each text; and lengths from 0 to 1."""
     words, numbers, lengths = ragged.split_words(restored)
     letters, owners = pc.utf8_length(words), ragged.owners(lengths)
     stems = [pc.if_else(pc.greater_equal(letters, n), pc.utf8_slice_codeunits(words, 0, n), None) for n in STEM_LENGTHS]
@@ -105,7 +105,7 @@ def _features(restored: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Arr
         places = np.flatnonzero((term_of_word >= 0).take(numbers))
         entries.append(owners[places] << 32 | term_of_word[numbers[places]])
     different, counts = np.unique(np.concatenate(entries), return_counts=True)
-    return terms, *np.divmod(different, 1 << 32), np.log1p(counts), np.log1p(lengths / USUAL_WORDS)
+    return terms, *np.divmod(different, 1 << 32), np.log1p(counts), lengths / (lengths + USUAL_WORDS)
 
 
 def _telling_terms(examples: DataFrame) -> pa.Array:
@@ -153,7 +153,9 @@ def _fit(examples: pa.Table, terms: int) -> np.ndarray:
         for column in [*newcomers, *np.flatnonzero(weights)]:
             holders, amounts = rows[by_column[column]], values[by_column[column]]
             expected = _sigmoid(margins[holders])
-            pull = amounts @ (toxic[holders] - expected) - SPARSITY * np.log(2) * (column != bias)
+            # The penalty fades as a weight grows, so it keeps terms out without weakening those that are in.
+            penalty = 0 if column == bias else SPARSITY / (1 + weights[column])
+            pull = amounts @ (toxic[holders] - expected) - penalty
             step = np.clip(pull / (amounts**2 @ (expected * (1 - expected)) + 0.01), -1, 1)
             step = step if column == bias else max(step, -weights[column])
             weights[column] += step
