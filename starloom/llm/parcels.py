@@ -87,19 +87,21 @@ class Parcel:
 
 
 def deliver(handle: Callable[[int, pa.Table], Iterable[pa.Table]], *parcels: DataFrame) -> DataFrame:
-    """Let ``handle`` answer the rows of each address, and store the rows that it returns.
-
-    The shuffle's files are freed at once, since from then on only the stored table is read.
-    """
+    """Let ``handle`` answer the rows of each address, and store the rows that it returns."""
 
     def run(key: tuple[pa.Scalar, ...], inbox: pa.Table) -> pa.Table:
         return pa.concat_tables(handle(key[0].as_py(), inbox))
 
-    settings = parcels[0].sparkSession.conf
+    return store(union_all(parcels).groupBy("address").applyInArrow(run, SCHEMA))
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write rows to scratch and free the files of their shuffles, since from then on only the table is read."""
+    settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(union_all(parcels).groupBy("address").applyInArrow(run, SCHEMA), LARGE_ROWS)
+        return materialize(rows, LARGE_ROWS)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 

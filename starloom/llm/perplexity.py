@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import ragged
-from starloom.llm.corpus import LARGE_ROWS, texts_of
-from starloom.llm.parcels import SCHEMA, Parcel, deliver
+from starloom.llm.corpus import texts_of
+from starloom.llm.parcels import SCHEMA, Parcel, deliver, store
 from starloom.llm.pitman_yor import (
     PAIR_MODEL,
     SHARD_BYTES,
@@ -32,10 +32,13 @@ from starloom.llm.pitman_yor import (
     shard_of,
     tokenize,
 )
-from starloom.scratch import materialize, release
+from starloom.operators.aggregates import union_all
+from starloom.scratch import release
 
 BURN_IN = 2
 SAMPLES = 3
+# Blocks are scored in this many waves, so that only that share of the questions and answers is on disk at a time.
+WAVES = 2
 
 _WORD_QUESTIONS = Parcel("word questions", ("u8",))
 _PAIR_QUESTIONS = Parcel("pair questions", ("u8",))
@@ -64,17 +67,23 @@ def score_documents(
     """
     texts = texts_of(docs, is_training.eqNullSafe(True).alias("training"))
     model = fit(texts, prior, burn_in, samples, shard_bytes)
-    blocks = texts.mapInArrow(_into_blocks, _BLOCK).withColumn("address", F.monotonically_increasing_id())
-    blocks = materialize(blocks, LARGE_ROWS)
-    questions = blocks.select("address", "words", "tokens").mapInArrow(partial(_ask, model.shards), SCHEMA)
-    answers = deliver(partial(_answer, samples), questions, model.table)
-    release(model.table)
-    answered = blocks.groupBy("address").cogroup(answers.groupBy("address"))
-    scores = answered.applyInArrow(_scorer(replace(model, table=None)), _SCORES)
+    blocks = store(texts.mapInArrow(_into_blocks, _BLOCK).withColumn("address", F.monotonically_increasing_id()))
+    wave = F.pmod(F.xxhash64("address"), F.lit(WAVES))
+    scores = union_all(_score_blocks(blocks.where(wave == number), model) for number in range(WAVES))
+    release(blocks, model.table)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(model.tokens).cast("bigint"), "perplexity": perplexity})
 
 
+def _score_blocks(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    questions = blocks.select("address", "words", "tokens").mapInArrow(partial(_ask, model.shards), SCHEMA)
+    answers = deliver(partial(_answer, len(model.parent_tables)), questions, model.table)
+    answered = blocks.groupBy("address").cogroup(answers.groupBy("address"))
+    scores = store(answered.applyInArrow(_scorer(replace(model, table=None)), _SCORES))
+    release(answers)
+    return scores
+
+
 def _word_answers(samples: int) -> Parcel:
     """A word's count, the tables of its restaurant in each sample, and its discounted customers in each."""
     return Parcel("word answers", ("i8", *["f4"] * (2 * samples)))
