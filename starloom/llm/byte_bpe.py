@@ -26,6 +26,7 @@ from starloom.llm.corpus import map_texts, texts_of
 # The split into pre-tokens that the public GPT-2 family of rank files was made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLAB_BYTES = 6 << 20
+IDS_AT_ONCE = 1 << 20
 
 _WORD_BITS = 64
 
@@ -119,7 +120,9 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
-        return ragged.join_entries(self.tokens, ids.flatten(), _list_offsets(ids)).cast(pa.binary())
+        parts = (ids[part] for part in ragged.bounded_slices(np.diff(_list_offsets(ids)), IDS_AT_ONCE))
+        joined = (ragged.join_entries(self.tokens, part.flatten(), _list_offsets(part)) for part in parts)
+        return pa.chunked_array(joined, pa.large_binary()).combine_chunks().cast(pa.binary())
 
     def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         keys = np.int64(left) << 32 | right

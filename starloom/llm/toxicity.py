@@ -29,8 +29,8 @@ MAX_TERMS = 2_000
 STEM_LENGTHS = (3, 4, 5, 6)
 # A term enters the lexicon only if it explains the labels of about this many documents.
 SPARSITY = 1.0
-PASSES = 150
-NEW_TERMS_PER_PASS = 4
+PASSES = 80
+NEW_TERMS_PER_PASS = 6
 # A text of many more words than this may be forgiven a chance occurrence of a weak term, but only so much.
 USUAL_WORDS = 500
 TERM_SLAB_BYTES = 2 << 20
