@@ -1,15 +1,15 @@
 """Forecasting each store's daily rentals from the top down.
 
-One store rents too little in a day to show a pattern, so the chain's daily total is forecast and then
-shared out. Every estimate ignores outliers, because a lost or doubled extract looks like a real day.
+One store rents too little in a day to show a pattern, so the chain's daily total is forecast and then shared out.
+Every day of the history counts, the less the older it is. A day without any rental is taken to be unobserved, and
+the level comes from quantiles, because a lost or doubled extract looks like a real day.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of, instant
@@ -19,43 +19,54 @@ from starloom.scratch import materialize
 from starloom.sources.tables import parquet_tables
 
 HORIZON_WEEKS = 4
-RECENT_WEEKS = 8
-SHARE_WEEKS = 39
-YEAR_WEEKS = 52
+YEAR_DAYS = 52 * 7
+# The days after which a day counts half as much for the level, and for the weekday pattern and the stores' shares.
+LEVEL_HALF_LIFE = 21
+PATTERN_HALF_LIFE = 140
+QUANTILES = (0.25, 0.375, 0.5, 0.625, 0.75)
 # Last year's change is trusted only in part, and only within these bounds.
 SEASON_TRUST = 0.7
 SEASON_BOUNDS = (0.8, 1.25)
 
 
-def chain_forecast(daily: DataFrame, cutoff: date) -> np.ndarray:
-    """The chain's rentals on each day of the horizon: a typical recent week, times last year's change."""
-    history = np.zeros((YEAR_WEEKS + RECENT_WEEKS) * 7)
-    age = F.datediff(F.lit(cutoff), "sk_date")
-    for days_ago, rentals in daily.where(age.between(1, len(history))).groupBy(age).sum("rentals").collect():
-        history[-days_ago] = rentals
-    weeks = history.reshape(-1, 7)
+def chain_forecast(daily: DataFrame, cutoff: date) -> list[float]:
+    """The chain's rentals on each day of the horizon: a usual such weekday, times the level and last year's change."""
+    days = materialize(daily.groupBy("sk_date", "age").agg(F.sum("rentals").alias("rentals")))
+    days, recency = days.withColumn("weekday", F.weekday("sk_date")), _faded(F.col("age"), PATTERN_HALF_LIFE)
+    weekdays = days.groupBy("weekday").agg((F.sum(recency * F.col("rentals")) / F.sum(recency)).alias("usual"))
 
-    year_ago_before = _typical_week(weeks[:RECENT_WEEKS]).sum()
-    year_ago_after = _typical_week(weeks[RECENT_WEEKS : RECENT_WEEKS + HORIZON_WEEKS]).sum()
-    season = np.clip(year_ago_after / year_ago_before, *SEASON_BOUNDS) if year_ago_before else 1.0
-    return np.tile(_typical_week(weeks[-RECENT_WEEKS:]), HORIZON_WEEKS) * season**SEASON_TRUST
+    age_last_year, half_horizon = F.datediff(F.lit(cutoff), "sk_date") - YEAR_DAYS, 7 * HORIZON_WEEKS / 2
+    before = F.when(age_last_year > 0, _faded(age_last_year, LEVEL_HALF_LIFE)).otherwise(0.0)
+    after = _faded((age_last_year + half_horizon) ** 2, half_horizon**2)
+    levels = map(_level, (_faded(F.col("age"), LEVEL_HALF_LIFE), before, after))
+    has_last_year = F.least(F.sum(before), F.sum(after)) >= half_horizon
+    level, year_ago_before, year_ago_after, is_known = days.join(weekdays, "weekday").agg(*levels, has_last_year).first()
+    season = sorted([*SEASON_BOUNDS, year_ago_after / year_ago_before])[1] if is_known else 1.0
 
+    expected = {weekday: usual * level * season**SEASON_TRUST for weekday, usual in weekdays.collect()}
+    return [expected.get((cutoff.weekday() + ahead) % 7, 0.0) for ahead in range(7 * HORIZON_WEEKS)]
 
-def _typical_week(weeks: np.ndarray) -> np.ndarray:
-    """Each weekday's mean without its lowest and its highest week."""
-    return np.sort(weeks, axis=0)[1:-1].mean(axis=0)
+
+def _faded(age: Column, half_life: float) -> Column:
+    return F.greatest(F.pow(0.5, age / half_life), F.lit(1e-9))
+
+
+def _level(weight: Column) -> Column:
+    """How the weighted days compare with usual ones."""
+    middle = F.percentile(F.col("rentals") / F.col("usual"), list(QUANTILES), F.ceil(weight * 1e9))
+    return F.aggregate(middle, F.lit(0.0), lambda total, quantile: total + quantile) / len(QUANTILES)
 
 
 def forecast_stores(daily: DataFrame, cutoff: date) -> DataFrame:
     """A ``forecast`` per store with earlier rentals and day of the horizon, from ``rentals`` per store and day."""
     earlier = daily.where(F.col("sk_date") < cutoff)
-    recent = F.when(F.col("sk_date") >= cutoff - timedelta(weeks=SHARE_WEEKS), F.col("rentals")).otherwise(0)
-    # A store's busiest day counts as one rental, which also keeps every weight above zero.
-    stores = earlier.groupBy("store_id").agg((F.sum(recent) - F.max(recent) + 1).alias("weight"))
-    (all_weight,) = stores.agg(F.sum("weight")).first()
+    (pause,) = earlier.agg(F.datediff(F.lit(cutoff), F.max("sk_date"))).first()
+    earlier = earlier.withColumn("age", F.datediff(F.lit(cutoff), "sk_date") - (pause or 0))
+    weight = F.sum(F.col("rentals") * _faded(F.col("age"), PATTERN_HALF_LIFE))
+    (all_weight,) = earlier.agg(weight).first()
 
-    totals = F.posexplode(F.lit(chain_forecast(earlier, cutoff).tolist())).alias("days_ahead", "total")
-    return stores.select("*", totals).select(
+    totals = F.posexplode(F.lit(chain_forecast(earlier, cutoff))).alias("days_ahead", "total")
+    return earlier.groupBy("store_id").agg(weight.alias("weight")).select("*", totals).select(
         "store_id",
         F.date_add(F.lit(cutoff), "days_ahead").alias("sk_date"),
         (F.col("total") * F.col("weight") / F.lit(all_weight)).alias("forecast"),

@@ -6,6 +6,7 @@ record at its start foretold a lapse. It is then applied to the records at the c
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -18,6 +19,8 @@ from starloom.reports.customers import dated_rentals
 from starloom.scratch import materialize
 from starloom.sources.tables import parquet_tables
 
+log = logging.getLogger(__name__)
+
 QUARTER_DAYS = 92
 
 
@@ -32,6 +35,7 @@ def lapse_scores(rentals: DataFrame, cutoff: date) -> DataFrame:
     training = materialize(past.select("features", F.col("lapsed").cast("double").alias("label")))
 
     if training.select("label").distinct().count() < 2:
+        log.warning("the quarter before %s shows only one outcome, so scores follow recency alone", cutoff)
         scored = current.withColumn("prediction", F.col("recency_days") / (F.col("recency_days") + QUARTER_DAYS))
     else:
         regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from math import isfinite
+from random import Random
 
 import numpy as np
 import pytest
 
 from starloom.models import recommendations
-from starloom.models.forecast import rental_demand_forecast
+from starloom.models.forecast import forecast_stores, rental_demand_forecast
 from starloom.models.lapse import customer_lapse_scores
 from starloom.models.recommendations import film_recommendations
 from starloom.models.segments import MEASURES, customer_segments
@@ -58,6 +59,38 @@ def test_a_customer_who_has_seen_nearly_everything_gets_the_rest(spark, monkeypa
     assert rows(suggested.where("customer_id = 1").select("position", "film_id")) == rows(enumerate([300, 301, 302], 1))
 
 
+def suggested_films(spark, history: list[tuple], customer: int) -> list[int]:
+    table = frame(spark, "customer_id int, store_id int, film_id int, rentals int", history)
+    return [row.film_id for row in recommendations.recommend(table).where(f"customer_id = {customer}").collect()]
+
+
+def test_a_third_store_counts_however_far_down_its_chart_the_unseen_films_are(spark):
+    own = [(1, 1, 1000, 900), (1, 2, 2000, 800), *((1, 3, film, 2) for film in range(250))]
+    others = [(2, 3, 250, 1), *((3, 4, film, 50) for film in range(3000, 3200))]
+    assert 250 in suggested_films(spark, own + others, 1)
+
+
+@pytest.mark.parametrize("store", [1, None])
+def test_each_of_two_tastes_in_one_store_gets_its_own_films(spark, store):
+    random = Random(3)
+    tastes = {customer: range(100, 130) if customer < 30 else range(20) for customer in range(200)}
+    history = [(customer, store, film, 1) for customer, films in tastes.items() for film in random.sample(films, 8)]
+    assert sum(film in tastes[0] for film in suggested_films(spark, history, 0)) == 10
+
+
+def test_a_short_history_gives_the_full_level_and_old_rentals_still_count(spark):
+    def usual(day: date) -> int:
+        return 300 if day.weekday() > 4 else 100
+
+    recent = [(1, day, usual(day)) for day in (CUTOFF - timedelta(age) for age in range(1, 31))]
+    long_ago = [(store, date(2022, 3, 1), rentals) for store, rentals in [(2, 20), (3, 80)]]
+    daily = frame(spark, "store_id int, sk_date date, rentals int", recent + long_ago)
+    forecast = forecast_stores(daily, CUTOFF).toPandas()
+    by_day, by_store = (forecast.groupby(level).forecast.sum() for level in ("sk_date", "store_id"))
+    assert list(by_day) == pytest.approx(list(map(usual, by_day.index)))
+    assert by_store[3] / by_store[2] == pytest.approx(4)
+
+
 def test_suggestions_beat_the_most_popular_films(spark, larger_sample_dir):
     seen, later = films_by_customer(larger_sample_dir, "<"), films_by_customer(larger_sample_dir, ">=")
     chart = [film for film, _ in Counter(film for own in seen.values() for film in own).most_common()]

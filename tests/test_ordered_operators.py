@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import timeline
-from starloom.operators.ranking import number_rows, rank_by_count, top_per_group
+from starloom.operators.ranking import number_rows, rank_by_count, top_per_group, total_before
 from starloom.operators.sessions import fuse_sessions
 from tests.support import executed_plan, frame, rows
 
@@ -109,3 +109,12 @@ def test_sessions_are_the_same_when_built_at_once_or_extended(spark, observation
 
     assert rows(fuse(spans(observations))) == rows(expected)
     assert rows(fuse(fuse(spans(observations[::2])).union(spans(observations[1::2])))) == rows(expected)
+
+
+def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, spread_out):
+    values, totals, expected = [(None if n % 3 else n % 4, n, n % 7) for n in range(600)], {}, []
+    for group, place, amount in values:
+        expected.append((group, place, amount, totals.get(group, 0)))
+        totals[group] = totals.get(group, 0) + amount
+    table = frame(spark, "kind int, place int, amount int", values[::-1])
+    assert rows(total_before(table, ["kind"], ["place"], "amount", "before")) == rows(expected)
