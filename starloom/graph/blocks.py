@@ -7,7 +7,6 @@ crosses from one block to another. See Tian et al., "From Think Like a Vertex to
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark import cloudpickle
@@ -21,7 +20,7 @@ BLOCK_ROWS = 1_000_000
 cloudpickle.register_pickle_by_value(kernels)
 
 
-def map_blocks(edges: DataFrame, step: Callable[[kernels.Block], kernels.Columns], schema: str) -> DataFrame:
+def map_blocks(edges: DataFrame, step: kernels.Step, schema: str) -> DataFrame:
     """Apply a step to blocks of edges. Adaptive execution packs small localities together and splits large ones."""
     placed = edges.hint("rebalance", "locality").sortWithinPartitions("locality", "src")
     return placed.mapInArrow(partial(kernels.run_in_blocks, step, BLOCK_ROWS), schema)

@@ -17,7 +17,7 @@ from starloom.graph.model import NODE, SOURCE, TARGET, Graph
 from starloom.operators.aggregates import name_groups
 from starloom.operators.joins import lookup
 from starloom.operators.skew import HotKeys
-from starloom.scratch import materialize
+from starloom.scratch import materialize, release
 
 
 def component_labels(graph: Graph) -> DataFrame:
@@ -29,7 +29,10 @@ def component_labels(graph: Graph) -> DataFrame:
         hubs = HotKeys(edges, SOURCE, TARGET)
         redrawn = _follow(_follow(edges, "src", leaders, hubs), "dst", leaders, hubs).where("src <> dst")
         ends = (F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        edges = materialize(redrawn.select("graph_id", *ends).distinct().withColumn("locality", F.col("src")))
+        fewer = materialize(redrawn.select("graph_id", *ends).distinct().withColumn("locality", F.col("src")))
+        if edges is not graph.edges:
+            release(edges)
+        edges = fewer
 
     labels = graph.nodes.withColumn("label", F.col("node_id"))
     if not passes:

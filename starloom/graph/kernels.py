@@ -34,6 +34,10 @@ class Block:
         offsets = np.arange(len(places)) - (np.cumsum(counts) - counts)[places]
         return places, self._edges[self._starts[nodes][places] + offsets]
 
+    def edge_counts(self) -> np.ndarray:
+        """The number of different edges that leave each node here."""
+        return np.diff(self._starts)
+
     def of_sources(self, column: str) -> np.ndarray:
         """A column that describes each row's ``src``, by node number; 0 for nodes that start no edge here."""
         values = np.zeros(self.size, np.int64)
@@ -41,6 +45,10 @@ class Block:
         return values
 
 
+# A step returns its findings at once, or in parts.
+Step = Callable[[Block], Columns | Iterator[Columns]]
+
+
 def number_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the different pairs in ascending order. Returns a position of each, and every position's number."""
     order = np.lexsort((minor, major))
@@ -51,18 +59,21 @@ def number_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.n
     return order[is_new], numbers
 
 
-def run_in_blocks(
-    step: Callable[[Block], Columns], block_rows: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def run_in_blocks(step: Step, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply a step to a task's rows, about ``block_rows`` at a time."""
+
+    def apply(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = step(Block(pa.Table.from_batches(held)))
+        return map(pa.record_batch, [found] if isinstance(found, dict) else found)
+
     held = []
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= block_rows:
-            yield pa.record_batch(step(Block(pa.Table.from_batches(held))))
+            yield from apply(held)
             held = []
     if held:
-        yield pa.record_batch(step(Block(pa.Table.from_batches(held))))
+        yield from apply(held)
 
 
 def unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
@@ -122,11 +133,13 @@ def spread(block: Block, hop_cost: int) -> Columns:
     return {"graph_id": block.graph_id[found], "node_id": block.node_id[found], "hops": hops, "label": labels[ranks]}
 
 
-def search(block: Block) -> Columns:
+def search(block: Block, visit_budget: int) -> Iterator[Columns]:
     """Continue one breadth-first search per ``origin`` from the rows whose ``src`` ``is_seed``.
 
     A search enters no node whose level is below its ``floor``. It ends once it has reached all its
-    ``goals``: the ends of the edges that leave its origin and are marked ``is_goal``.
+    ``goals``: the ends of the edges that leave its origin and are marked ``is_goal``. Searches run in turns, so few
+    at a time that they cannot make more than ``visit_budget`` visits, or else one by one. Where the block knows all
+    goals of a search, it reports only those and the nodes that have fewer edges here than their ``dst_edges``.
     """
     columns, size = block.columns, block.size
     seeds, goal_rows = np.flatnonzero(columns["is_seed"]), np.flatnonzero(columns["is_goal"])
@@ -137,22 +150,36 @@ def search(block: Block) -> Columns:
     floor[searches], goals_left[searches] = columns["floor"][seeds], columns["goals"][seeds]
 
     # A visit of one search to one node is the single integer ``search * size + node``.
-    goals, seen = set((goal_searches * size + block.dst[goal_rows]).tolist()), set()
-    pending, pending_hops = searches * size + block.src[seeds], columns["hops"][seeds]
-    visits, visit_hops = [pending[:0]], [pending_hops[:0]]
-    while pending.size:
-        hops = pending_hops.min()
-        owners, nodes = np.divmod(np.unique(pending[pending_hops == hops]), size)
-        owners, nodes = owners[goals_left[owners] > 0], nodes[goals_left[owners] > 0]
-        places, rows = block.leaving(nodes)
-        steps = (owners[places] * size + block.dst[rows])[columns["dst_level"][rows] >= floor[owners[places]]]
-        new = set(steps.tolist()) - seen
-        seen |= new
-        np.subtract.at(goals_left, np.fromiter(new & goals, np.int64) // size, 1)
-        visits.append(np.fromiter(new, np.int64))
-        visit_hops.append(np.full(len(new), hops + 1))
-        later = pending_hops > hops
-        pending, pending_hops = np.append(pending[later], visits[-1]), np.append(pending_hops[later], visit_hops[-1])
-    owners, nodes = np.divmod(np.concatenate(visits), size)
-    found = {"graph_id": block.graph_id[nodes], "node_id": block.node_id[nodes], "origin": origins[first][owners]}
-    return {**found, "hops": np.concatenate(visit_hops)}
+    goals, starts = np.unique(goal_searches * size + block.dst[goal_rows]), searches * size + block.src[seeds]
+    starts, start_hops = np.sort(starts), columns["hops"][seeds[np.argsort(starts)]]
+    knows_goals = np.bincount(goals // size, minlength=len(first)) == goals_left
+    leads_out = np.zeros(size, bool)
+    leads_out[block.dst] = block.edge_counts()[block.dst] < columns["dst_edges"]
+
+    span = size * min(max(1, visit_budget // size), max(1, len(first)))
+    is_seen, is_goal = np.zeros((2, span), bool)
+    for base in np.unique(starts // span) * span:
+        own_starts, own_goals = (slice(*np.searchsorted(visits, [base, base + span])) for visits in (starts, goals))
+        pending, pending_hops = starts[own_starts], start_hops[own_starts]
+        is_goal[goals[own_goals] - base] = True
+        visits, visit_hops = [], []
+        while pending.size:
+            hops = pending_hops.min()
+            owners, nodes = np.divmod(np.unique(pending[pending_hops == hops]), size)
+            owners, nodes = owners[goals_left[owners] > 0], nodes[goals_left[owners] > 0]
+            places, rows = block.leaving(nodes)
+            steps = (owners[places] * size + block.dst[rows])[columns["dst_level"][rows] >= floor[owners[places]]]
+            new = np.unique(steps[~is_seen[steps - base]])
+            is_seen[new - base] = True
+            np.subtract.at(goals_left, new[is_goal[new - base]] // size, 1)
+            visits.append(new)
+            visit_hops.append(np.full(len(new), hops + 1))
+            later = pending_hops > hops
+            pending, pending_hops = np.append(pending[later], new), np.append(pending_hops[later], visit_hops[-1])
+
+        visits, visit_hops = np.concatenate(visits), np.concatenate(visit_hops)
+        matters = is_goal[visits - base] | leads_out[visits % size] | ~knows_goals[visits // size]
+        is_seen[visits - base] = is_goal[goals[own_goals] - base] = False
+        owners, nodes = np.divmod(visits[matters], size)
+        found = {"graph_id": block.graph_id[nodes], "node_id": block.node_id[nodes], "origin": origins[first[owners]]}
+        yield {**found, "hops": visit_hops[matters]}

@@ -14,7 +14,7 @@ from starloom.graph.passes import regroup_if_slow
 from starloom.operators.aggregates import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.skew import HotKeys
-from starloom.scratch import materialize
+from starloom.scratch import materialize, release
 
 _EDGE = ["graph_id", "src", "dst", "locality"]
 _PASS_SCHEMA = "graph_id bigint, src bigint, dst bigint, locality bigint, level bigint, peeled boolean"
@@ -52,7 +52,11 @@ def peel(edges: DataFrame) -> Peeling:
     while True:
         left = regroup_if_slow(latest.where(~F.col("peeled")).select(_EDGE), passes=len(peeled))
         with_states = lookup(left, _node_states(latest), SOURCE, hot=hubs)
-        latest = materialize(map_blocks(with_states, kernels.peel, _PASS_SCHEMA))
+        previous, latest = latest, materialize(map_blocks(with_states, kernels.peel, _PASS_SCHEMA))
+        if len(peeled) > 1:
+            # Each pass also holds all edges that were still waiting. Beyond the first, keep just its peeled ones.
+            peeled[-1] = materialize(peeled[-1])
+            release(previous, left)
         peeled.append(latest.where("peeled").drop("peeled"))
         any_peeled, all_peeled = latest.agg(F.bool_or("peeled"), F.bool_and("peeled")).first()
         if all_peeled or not any_peeled:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from starloom.graph import blocks
 from starloom.graph.components import component_labels
 from starloom.graph.model import NODE, SOURCE, Graph
+from starloom.operators.aggregates import union_all
 from starloom.operators.joins import Lookup, enrich
-from starloom.scratch import materialize
+from starloom.scratch import materialize, release
 
 # So many passes show that paths keep crossing blocks, and that regrouping the edges will pay.
 PATIENCE = 8
+MAX_LAYERS = 6
 
 
 def regroup_if_slow(edges: DataFrame, passes: int) -> DataFrame:
@@ -44,15 +46,26 @@ def settle(
     """Lower each key's ``value`` until no offer improves on it, and return the final rows.
 
     ``offers_from(edges, improved, best)`` gives the rows that follow from those that the last pass improved.
+    A pass writes only what it improves. Every few passes these layers are merged, and their tables freed.
     """
-    best = improved = start
+
+    def least(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.min(F.struct(*value, "is_new")).alias("least")).select(*key, "least.*")
+
+    def known() -> DataFrame:
+        return union_all(layer.select(*key, *value) for layer in layers).withColumn("is_new", F.lit(False))
+
+    layers = [start.select(*key, *value)]
     for passes in count():
         edges = regroup_if_slow(edges, passes)
-        offers = offers_from(edges, improved, best).withColumn("is_new", F.lit(True))
-        contenders = best.withColumn("is_new", F.lit(False)).unionByName(offers)
-        least = contenders.groupBy(*key).agg(F.min(F.struct(*value, "is_new")).alias("least"))
-        merged = materialize(least.select(*key, "least.*"))
-        best, improved = merged.drop("is_new"), merged.where("is_new").drop("is_new")
+        offers = offers_from(edges, layers[-1], least(known()).drop("is_new")).withColumn("is_new", F.lit(True))
+        improved = materialize(least(known().unionByName(offers)).where("is_new").drop("is_new"))
         if improved.isEmpty():
+            release(improved)
             break
-    return best
+        if len(layers) == MAX_LAYERS:
+            merged = materialize(least(known()).drop("is_new"))
+            release(*layers)
+            layers = [merged]
+        layers.append(improved)
+    return least(known()).drop("is_new")

@@ -21,16 +21,23 @@ from starloom.scratch import materialize
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The sources and all that they reach, with the fewest ``hops`` and the smallest source at that distance."""
-    start = sources.select(*NODE, F.col("node_id").alias("label"))
-    return _spread(edges, start, hop_cost=1).withColumnRenamed("label", "source_id")
+    start = materialize(sources.select(*NODE, F.col("node_id").alias("label")))
+    return _spread(edges, start, hop_cost=1, from_few=True).withColumnRenamed("label", "source_id")
 
 
-def _spread(edges: DataFrame, start: DataFrame, hop_cost: int) -> DataFrame:
-    """Give each node the least ``(hops, label)`` among the labelled nodes that reach it."""
-    hubs = HotKeys(edges, SOURCE)
+def _spread(edges: DataFrame, start: DataFrame, hop_cost: int, from_few: bool = False) -> DataFrame:
+    """Give each node the least ``(hops, label)`` among the labelled nodes that reach it.
+
+    When spreading ``from_few`` nodes, a pass takes only the localities in which an improved node has an edge.
+    """
+    hubs = HotKeys(edges, SOURCE, "locality")
 
     def offers_from(edges: DataFrame, improved: DataFrame, best: DataFrame) -> DataFrame:
-        seeded = lookup(edges, improved.withColumnRenamed("node_id", "src"), SOURCE, "left", hot=hubs)
+        frontier = improved.withColumnRenamed("node_id", "src")
+        if from_few:
+            touched = lookup(edges, frontier.select(SOURCE), SOURCE, "left_semi", hot=hubs).select("locality")
+            edges = lookup(edges, materialize(touched.distinct()), "locality", "left_semi", hot=hubs)
+        seeded = lookup(edges, frontier, SOURCE, "left", hot=hubs)
         seeded = seeded.withColumn("is_seed", F.isnotnull("label")).fillna(0)
         step = partial(kernels.spread, hop_cost=hop_cost)
         return map_blocks(seeded, step, "graph_id bigint, node_id bigint, hops bigint, label bigint")

@@ -10,6 +10,8 @@ searches stop at the widest barriers, each of these is searched once by itself,
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from starloom.scratch import materialize
 BARRIER_WIDTH = 256
 # Searching a barrier may cost as much as the whole graph. Any further ones are searched through as usual.
 MAX_BARRIERS = 64
+# The most visits that a task holds at once, however many searches pass through its block and however far they run.
+VISIT_BUDGET = 4_000_000
 
 _SEARCH = ["graph_id", "origin"]
 _VISIT = ["graph_id", "origin", "node_id"]
@@ -52,14 +56,17 @@ def redundant_edges(graph: Graph) -> DataFrame:
 
 
 def _upstream_edges(graph: Graph) -> DataFrame:
-    """The edges between unblocked nodes, reversed, with ``dst_level`` and whether each may have a detour."""
+    """The edges between unblocked nodes, reversed: ``dst``'s level and edges, and whether each may have a detour."""
     peeling = peel(graph.edges)
     levels = peeling.levels(graph.nodes).where(~F.col("blocked")).select(*NODE, "level")
     edges = reverse(peeling.peeled).withColumnRenamed("level", "dst_level")
-    forks = edges.groupBy(TARGET).agg((F.count("*") > 1).alias("forks"))
-    edges = enrich(edges, Lookup(levels.toDF(*SOURCE, "src_level"), SOURCE), Lookup(forks, TARGET))
+    ends = edges.select("graph_id", F.posexplode(F.array("src", "dst")).alias("enters", "dst"))
+    degrees = ends.groupBy(TARGET).agg(
+        (F.sum("enters") > 1).alias("forks"), F.count_if(F.col("enters") == 0).alias("dst_edges")
+    )
+    edges = enrich(edges, Lookup(levels.toDF(*SOURCE, "src_level"), SOURCE), Lookup(degrees, TARGET))
     is_goal = F.col("forks") & (F.col("src_level") - F.col("dst_level") > 1)
-    return edges.select("graph_id", "src", "dst", "locality", "dst_level", is_goal.alias("is_goal"))
+    return edges.select("graph_id", "src", "dst", "locality", "dst_level", "dst_edges", is_goal.alias("is_goal"))
 
 
 def _search(edges: DataFrame, start: DataFrame, searches: DataFrame, goals: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def _search(edges: DataFrame, start: DataFrame, searches: DataFrame, goals: Data
         seeded = lookup(edges, frontier.withColumnRenamed("node_id", "src"), SOURCE, "left", hot=hot)
         seeded = seeded.withColumns({"is_seed": F.isnotnull("origin"), "hops": F.col("hops").cast("bigint")})
         schema = "graph_id bigint, node_id bigint, origin bigint, hops bigint"
-        return map_blocks(seeded.fillna(0), kernels.search, schema)
+        return map_blocks(seeded.fillna(0), partial(kernels.search, visit_budget=VISIT_BUDGET), schema)
 
     def offers_from(edges: DataFrame, improved: DataFrame, best: DataFrame) -> DataFrame:
         met = best.join(goals, _VISIT).groupBy(_SEARCH).agg(F.count("*").alias("met"), F.max("hops").alias("longest"))

@@ -8,9 +8,14 @@ from functools import partial
 from itertools import pairwise
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from starloom.graph import blocks, reduction, workflows
+from starloom import scratch
+from starloom.graph import blocks, kernels, reachability, reduction, workflows
+from starloom.graph.passes import settle
+from starloom.sources import files
 from tests.brute_force import SmallGraph
 from tests.support import SPREAD_OUT, for_each_folder, rows, settings, sql_rows, write_tables
 
@@ -150,3 +155,47 @@ def test_a_wide_barrier_is_searched_once(spark, tmp_path):
         dep_edges=[(*edge, None, 1) for node in before for edge in [(node, 0), (0, -node), (node, -node)]],
     )
     assert rows(workflows.graph_redundant_edges(spark, folder)) == rows((node, -node, 2) for node in before)
+
+
+def test_long_overlapping_detours_are_exact(spark, tmp_path):
+    size = 4_000
+    shortcuts = [(node, node + size // 2) for node in range(size // 2)]
+    folder = write_tables(
+        tmp_path,
+        dep_nodes=[(node, 1, None, None, None) for node in range(size)],
+        dep_edges=[(*edge, None, 1) for edge in [*pairwise(range(size)), *shortcuts]],
+    )
+    assert rows(workflows.graph_redundant_edges(spark, folder)) == rows((*edge, size // 2) for edge in shortcuts)
+
+
+@pytest.mark.parametrize(("goals", "reported"), [(1, 100), (2, sum(range(99, 199)))], ids=["known", "elsewhere"])
+def test_searches_keep_to_their_budget_and_report_only_what_other_blocks_need(goals, reported):
+    src, dst = np.array([*pairwise(range(200)), *((node, node + 100) for node in range(100))]).T
+    constants = {"graph_id": 0, "floor": 0, "dst_level": 0, "hops": 1, "goals": goals}
+    edges = {"src": src, "dst": dst, "dst_edges": np.bincount(src, minlength=200)[dst], "is_goal": dst - src > 1}
+    seeds = {"origin": src - 1, "is_seed": (src > 0) & (src <= 100)}
+    block = kernels.Block(pa.table(edges | seeds | {name: np.full(len(src), n) for name, n in constants.items()}))
+    turns = [len(found["hops"]) for found in kernels.search(block, visit_budget=1_000)]
+    assert max(turns) <= 1_000 and sum(turns) == reported
+
+
+def test_a_rerun_search_leaves_unreached_workflows_alone(spark, tmp_path, monkeypatch):
+    def watched(edges, *arguments):
+        searched.update(row.locality for row in edges.collect())
+        return blocks.map_blocks(edges, *arguments)
+
+    searched, edges = set(), [(1, 2, None, 10), (2, 3, None, 20), (4, 3, None, 30), (5, 6, None, 40)]
+    nodes = [(node, 10, None, "Failed" if node == 1 else None, None) for node in range(1, 7)]
+    monkeypatch.setattr(reachability, "map_blocks", watched)
+    reruns = workflows.graph_rerun_set(spark, write_tables(tmp_path, dep_nodes=nodes, dep_edges=edges))
+    assert rows(reruns) == rows([(1, 0, 1), (2, 1, 1), (3, 2, 1)]) and searched == {10, 20}
+
+
+def test_passes_free_the_tables_that_they_no_longer_need(spark):
+    def count_down(edges, improved, best):
+        return improved.where("left > 0").selectExpr("id", "left - 1 AS left")
+
+    with scratch.scope(spark):
+        settled = settle(spark.range(0), spark.sql("SELECT 1 AS id, 7 AS left"), ["id"], ["left"], count_down)
+        assert rows(settled) == rows([(1, 0)])
+        assert len(files.list_names(spark, scratch.new_folder(spark, "any").rpartition("/")[0])) <= 3
