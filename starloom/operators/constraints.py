@@ -7,6 +7,9 @@ four kinds of constraint row by row, for loads; the other functions summarize on
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,27 +17,37 @@ from pyspark.sql import functions as F
 from starloom.functions.text import stored_length
 from starloom.operators.aggregates import union_all
 from starloom.operators.joins import Lookup, enrich, membership
-from starloom.schema import TableSpec
+from starloom.schema import ForeignKey, TableSpec
 from starloom.scratch import materialize
 
 PROBLEMS = "problems"
 
 
-def screen(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def screen(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None, stored: DataFrame | None = None
+) -> DataFrame:
     """Add ``problems``: every constraint that the row breaks, such as ``null:email,too_long:name``.
 
-    It is empty for a good row. All rows that share a primary key are bad, identical or not. A foreign key
-    is bad if the table of that name in ``parents`` lacks it. As in a ``VARCHAR`` column, trailing spaces
-    beyond a text's limit are no problem and are cut.
+    It is empty for a good row. All rows that share a primary key, with each other or with a ``stored`` row, are
+    bad, identical or not. A foreign key is bad if the table of that name in ``parents`` lacks it. As in a
+    ``VARCHAR`` column, trailing spaces beyond a text's limit are no problem and are cut.
     """
-    lookups = [
-        membership(parents[key.parent], key.parent_column, key.column, f"_known_{key.column}")
-        for key in spec.foreign_keys
-    ]
-    if any(step.needs_shuffle for step in lookups + _repeated_key_lookup(rows, spec)):
+    known = {
+        key: membership(parents[key.parent], key.parent_column, key.column, _known(key)) for key in spec.foreign_keys
+    }
+    large = tuple(key for key, step in known.items() if step.needs_shuffle)
+    if large or any(step.needs_shuffle for step in _repeated_key_lookup(rows, spec, stored)):
         # Large rows are about to be scanned more than once, so do not build them more than once.
         rows = materialize(rows)
-    checked = enrich(rows, *lookups, *_repeated_key_lookup(rows, spec))
+    if large:
+        # Only the different values meet a large parent, and only the missing ones come back to the rows.
+        missing = materialize(unknown_keys(rows, replace(spec, foreign_keys=large), parents, uses=F.count("*")))
+        for key in large:
+            value = F.col("key_value").cast(rows.schema[key.column].dataType).alias(key.column)
+            values = missing.where(F.col("column_name") == key.column).select(value, F.lit(False).alias(_known(key)))
+            known[key] = Lookup(values, key.column, "left")
+    checked = enrich(rows, *known.values(), *_repeated_key_lookup(rows, spec, stored))
+    checked = checked.withColumns({_known(key): F.coalesce(_known(key), F.lit(key in large)) for key in known})
 
     problems = [F.when(is_broken, problem) for problem, is_broken in _rules(spec).items()]
     fitted = [_without_excess_spaces(field.name, field.max_length) for field in spec.fields]
@@ -46,10 +59,27 @@ def is_good() -> Column:
     return F.col(PROBLEMS) == ""
 
 
-def _repeated_key_lookup(rows: DataFrame, spec: TableSpec) -> list[Lookup]:
+def has_constraints(spec: TableSpec) -> bool:
+    return bool(_rules(spec))
+
+
+def good_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The primary keys of the rows that break no constraint but perhaps a foreign key, in one pass over the rows."""
+    row_rules = _rules(replace(spec, primary_key=None, foreign_keys=())).values()
+    is_broken = reduce(or_, row_rules, F.isnull(spec.primary_key))
+    verdicts = rows.groupBy(spec.primary_key).agg((F.count("*") + F.count_if(is_broken) == 1).alias("_is_good"))
+    return verdicts.where("_is_good").select(spec.primary_key)
+
+
+def _known(key: ForeignKey) -> str:
+    return f"_known_{key.column}"
+
+
+def _repeated_key_lookup(rows: DataFrame, spec: TableSpec, stored: DataFrame | None) -> list[Lookup]:
     if not spec.primary_key:
         return []
-    repeated = rows.groupBy(spec.primary_key).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
+    holders = union_all(table.select(spec.primary_key) for table in (rows, stored) if table is not None)
+    repeated = holders.groupBy(spec.primary_key).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
     return [Lookup(repeated, spec.primary_key, "left")]
 
 
@@ -63,7 +93,7 @@ def _rules(spec: TableSpec) -> dict[str, Column]:
     if spec.primary_key:
         rules[f"repeated:{spec.primary_key}"] = F.col("_repeated")
     for key in spec.foreign_keys:
-        rules[f"unknown:{key.column}"] = F.isnotnull(key.column) & F.isnull(f"_known_{key.column}")
+        rules[f"unknown:{key.column}"] = F.isnotnull(key.column) & ~F.col(_known(key))
     return rules
 
 

@@ -43,8 +43,7 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact keys that no loadable dimension row has, with the fact rows and rentals that each costs."""
     tables, fact = parquet_tables(spark, source_dir), RENTAL_STAR.fact
     loadable = {
-        table.spec.name: constraints.screen(table.build(tables), table.spec).where(constraints.is_good())
-        for table in RENTAL_STAR.dimensions
+        table.spec.name: constraints.good_keys(table.build(tables), table.spec) for table in RENTAL_STAR.dimensions
     }
     totals = {"fact_rows": F.count("*"), "rentals": F.sum("count_rentals")}
     return constraints.unknown_keys(fact.build(tables), fact.spec, loadable, **totals)

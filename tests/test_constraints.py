@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators import constraints
 from starloom.schema import ForeignKey, TableSpec, optional, required, varchar
-from tests.support import frame, rows
+from starloom.scratch import materialize
+from tests.support import executed_plan, frame, rows, settings
 
 PETS = TableSpec(
     "pets",
@@ -43,9 +44,20 @@ def test_screening_names_every_problem_of_every_row(pets, parents, any_layout):
     assert rows(constraints.screen(pets, PETS, parents)) == rows(expected)
 
 
+def test_rows_are_not_shuffled_to_check_them_against_large_parents(spark):
+    keys = tuple(ForeignKey(column, "parent", "id") for column in "ab")
+    spec, parent = TableSpec("pairs", optional(a="bigint", b="bigint"), foreign_keys=keys), spark.range(50_000)
+    pairs = spark.range(50_001).selectExpr("id AS a", "id - 1 AS b")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        screened = constraints.screen(pairs, spec, {"parent": materialize(parent)})
+        assert "Exchange hashpartitioning" not in executed_plan(screened)
+    assert rows(screened.where(~constraints.is_good())) == rows([(0, -1, "unknown:b"), (50_000, 49_999, "unknown:a")])
+
+
 def test_summaries_agree_with_screening(pets, parents):
     assert rows(constraints.null_counts(pets, PETS)) == rows([("id", 10, 1, False), ("name", 10, 1, False)])
     assert rows(constraints.overlong_texts(pets, PETS)) == rows([("name", 5, 3, 4), ("name", 6, 3, 4)])
+    assert rows(constraints.good_keys(pets, PETS)) == rows([(1,), (2,), (3,), (4,)])
     assert rows(constraints.repeated_keys(pets, PETS)) == rows([(7, 3, 2)])
     assert rows(constraints.unknown_keys(pets, PETS, parents, pets=F.count("*"))) == rows([("owner", "9", 2)])
 
