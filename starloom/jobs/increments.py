@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from starloom.operators.merge import Combine
 from starloom.schema import TableSpec
 from starloom.scratch import materialize
-from starloom.sources.store import Partition, Transaction, partitions_of
+from starloom.sources.store import Transaction, partitions_of
 
 # Where jobs that replay a source as a first load and a later one divide it, unless told otherwise.
 DEFAULT_CUTOFF = date(2024, 7, 1)
@@ -23,20 +22,11 @@ def by_month(spec: TableSpec, name: str | None = None) -> TableSpec:
     return replace(monthly, name=name or spec.name, partition_by=("year", "month"))
 
 
-def merge_into(
-    transaction: Transaction,
-    spec: TableSpec,
-    changes: DataFrame,
-    combine: Combine,
-    reach: Callable[[DataFrame, TableSpec], list[Partition]] = partitions_of,
-) -> None:
-    """Replace the partitions that the changes ``reach`` by ``combine(their rows, changes)``.
-
-    By default these are the partitions in which the changes lie. No other is read or written.
-    """
+def merge_into(transaction: Transaction, spec: TableSpec, changes: DataFrame, combine: Combine) -> None:
+    """Replace the partitions in which the changes lie by ``combine(their rows, changes)``, touching no other."""
     if not transaction.partitions(spec):
         transaction.replace(spec, combine(spec.empty(changes.sparkSession), changes))
         return
     changes = materialize(changes)
-    if touched := reach(changes, spec):
+    if touched := partitions_of(changes, spec):
         transaction.replace_partitions(spec, combine(transaction.read(spec, touched), changes), touched)

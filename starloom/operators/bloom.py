@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import Lookup, enrich
+from starloom.operators.joins import lookup
 
 # About 21 bits per key, at which one absent key in 500 passes for a member.
 KEYS_PER_WORD = 3
@@ -33,9 +33,9 @@ class BloomFilter:
         return cls(by_word.agg(F.bit_or(_bits(key)).alias("bits")), word_count)
 
     def surely_absent(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key is certainly no member. The key must have the type that the members had."""
+        """The rows whose key is certainly no member. Give each key once, in the type that the members had."""
         probes = rows.withColumn("_word", _word(key, self.word_count))
-        probed = enrich(probes, Lookup(self.words.toDF("_word", "_bits"), "_word", "left"))
+        probed = lookup(probes, self.words.toDF("_word", "_bits"), "_word", "left")
         unset = F.bitwise_not(F.coalesce("_bits", F.lit(0)))
         return probed.where(_bits(key).bitwiseAND(unset) != 0).select(rows.columns)
 

@@ -45,6 +45,14 @@ def store_credits(tables: Tables) -> DataFrame:
     return pairs.agg(F.sum(F.col("clerk_rows") * F.col("store_rows")).alias("matches"))
 
 
+def credits_per_clerk(tables: Tables) -> DataFrame:
+    """The sum of :func:`store_credits` for every ``sk_staff``, 0 included, found without listing the pairs."""
+    stores = build_dim_store(tables).groupBy("name").agg(F.count("*").alias("store_rows"))
+    common_names = HotKeys(tables["staff"].select(full_name().alias("name")), "name")
+    clerks = lookup(build_dim_staff(tables), stores, "name", "left", null_safe=True, hot=common_names)
+    return clerks.groupBy("sk_staff").agg(F.coalesce(F.sum("store_rows"), F.lit(0)).alias("matches"))
+
+
 def copy_films(tables: Tables) -> DataFrame:
     """``inventory_id`` and ``sk_film`` of the copies whose film is in the film dimension."""
     copies = tables["inventory"].select("inventory_id", F.col("film_id").alias("sk_film"))

@@ -9,7 +9,7 @@ from starloom.functions.dates import day_of
 from starloom.operators.aggregates import union_all
 from starloom.operators.joins import Lookup, enrich, lookup, membership
 from starloom.plans.dimensions import build_dim_film
-from starloom.plans.facts import build_fact_by_copy_store, build_fact_rental, store_credits
+from starloom.plans.facts import build_fact_by_copy_store, build_fact_rental, credits_per_clerk, store_credits
 from starloom.plans.star import FACT_RENTAL
 from starloom.schema import TableSpec
 from starloom.sources.store import TableStore
@@ -24,9 +24,7 @@ def trace_rentals(tables: Tables) -> DataFrame:
         tables["inventory"].select("inventory_id", "film_id", F.lit(True).alias("has_copy")),
         membership(build_dim_film(tables), "sk_film", "film_id", "has_film"),
     )
-    credits = store_credits(tables).select(F.col("sk_staff").alias("staff_id"), "matches")
-    every_clerk = tables["staff"].select("staff_id", F.lit(0).alias("matches"))
-    clerks = credits.union(every_clerk).groupBy("staff_id").agg(F.sum("matches").alias("matches"))
+    clerks = credits_per_clerk(tables).withColumnRenamed("sk_staff", "staff_id")
     traced = enrich(
         tables["rentals"].select(RENTAL_VALUES.columns),
         Lookup(copies.drop("film_id"), "inventory_id", "left"),

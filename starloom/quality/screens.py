@@ -63,9 +63,9 @@ def screen_for_unknown_copies(store: TableStore, rentals: DataFrame) -> DataFram
     if store.mark(_WORD_COUNT) is None:
         raise ValueError(f"{store.root} holds no filter of copies")
     bloom = BloomFilter(store.read(COPY_FILTER), store.mark(_WORD_COUNT))
-    named = rentals.select("inventory_id", "last_update").dropna(subset="inventory_id")
-    by_copy = bloom.surely_absent(named, "inventory_id").groupBy("inventory_id")
-    return by_copy.agg(F.count("*").alias("rentals"), F.min("last_update").alias("first_seen"))
+    by_copy = rentals.dropna(subset="inventory_id").groupBy("inventory_id")
+    rented = by_copy.agg(F.count("*").alias("rentals"), F.min("last_update").alias("first_seen"))
+    return bloom.surely_absent(rented, "inventory_id")
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:

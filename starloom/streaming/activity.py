@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import hour_start, year_and_month
 from starloom.jobs.increments import by_month, merge_into
+from starloom.operators.joins import Lookup, enrich
 from starloom.operators.merge import adding, by_key
 from starloom.operators.sessions import fuse_sessions
 from starloom.plans.facts import with_copy
 from starloom.schema import TableSpec, required
-from starloom.sources.store import Partition, TableStore, Transaction, partitions_of
+from starloom.sources.store import TableStore, Transaction, partitions_of
 from starloom.sources.tables import RENTALS, Tables
 from starloom.streaming.feed import Feed, follow
 
@@ -56,26 +57,25 @@ def follow_store_hours(feed: Feed, store: TableStore, tables: Tables) -> Streami
 
 
 def extend_visits(transaction: Transaction, rentals: DataFrame) -> None:
-    """Fuse rentals into their customers' stored visits, which they may start, extend or join together."""
-    end_month = year_and_month("visit_end")
-
-    def fuse(stored: DataFrame, new: DataFrame) -> DataFrame:
-        visits = fuse_sessions(stored.unionByName(new), "customer_id", "visit_start", "visit_end", "rentals", VISIT_GAP)
-        return visits.withColumns(end_month)
-
-    def months_in_reach(new: DataFrame, spec: TableSpec) -> list[Partition]:
-        """Only a visit that ends at most one gap before a rental, or after it, can take that rental in."""
-        ends = new.select(F.explode(F.array("visit_end", F.col("visit_end") - F.lit(VISIT_GAP))).alias("visit_end"))
-        near = partitions_of(ends.withColumns(end_month), spec)
-        return sorted({*near, *(month for month in transaction.partitions(spec) if near and month > near[0])})
-
-    moments = rentals.dropna(subset=["customer_id", "rental_date"]).select(
-        "customer_id",
-        F.col("rental_date").alias("visit_start"),
-        F.col("rental_date").alias("visit_end"),
-        F.lit(1).alias("rentals"),
-    )
-    merge_into(transaction, VISITS, moments.withColumns(end_month), by_key("customer_id", fuse), months_in_reach)
+    """Fuse rentals into their customers' stored visits, which they may start, extend or join together.
+
+    Only the months of the visits that change are written.
+    """
+    end_month, columns = year_and_month("visit_end"), ["customer_id", "visit_start", "visit_end", "rentals"]
+    dated = rentals.dropna(subset=["customer_id", "rental_date"])
+    moments = dated.select("customer_id", "rental_date", "rental_date", F.lit(1)).toDF(*columns)
+    # Only a visit that ends at most one gap before a rental, or after it, can take that rental in.
+    earliest = moments.select((F.col("visit_end") - F.lit(VISIT_GAP)).alias("visit_end")).withColumns(end_month)
+    if not (near := partitions_of(earliest, VISITS)):
+        return
+    later = transaction.read(VISITS, [month for month in transaction.partitions(VISITS) if month >= near[0]])
+    before = enrich(later.select(columns), Lookup(moments.select("customer_id").distinct(), "customer_id", "left_semi"))
+    after = fuse_sessions(before.union(moments), *columns, VISIT_GAP)
+
+    tallied = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1))).groupBy(columns)
+    changes = tallied.agg(F.sum("sign").alias("sign")).where("sign <> 0").withColumns(end_month)
+    replace_or_delete = by_key(columns[:2], lambda stored, changed: changed.where("sign > 0").drop("sign"))
+    merge_into(transaction, VISITS, changes, replace_or_delete)
 
 
 def follow_visits(feed: Feed, store: TableStore) -> StreamingQuery:

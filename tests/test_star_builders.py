@@ -11,6 +11,7 @@ from starloom.plans import dimensions, facts, steps
 from starloom.plans.star import RENTAL_STAR
 from starloom.quality import audits
 from starloom.sources.tables import parquet_tables
+from tests.clean_shop import CLEAN_SHOP
 from tests.support import executed_plan, rows, write_tables
 
 STAMP = datetime(2006, 1, 1)
@@ -139,3 +140,11 @@ def test_a_failing_step_raises_in_the_caller(spark, shop):
         tables["rentals"].transform(steps.rentals_per_film, tables["inventory"], period="fortnight")
     with pytest.raises(AnalysisException):
         tables["inventory"].transform(steps.with_film_attribute, tables["films"], attribute="colour")
+
+
+def test_the_loss_audit_does_not_pair_namesakes(spark, tmp_path):
+    """Pairing these clerks with these stores would take 900 million rows."""
+    ids, noon = range(30_000), datetime(2024, 5, 1, 12)
+    nameless = {"staff": [(n, None, None, None, noon) for n in ids], "stores": [(n, n, 1) for n in ids]}
+    traced = audits.trace_rentals(parquet_tables(spark, write_tables(tmp_path, **CLEAN_SHOP | nameless)))
+    assert rows(traced.select("times_counted")) == rows([(len(ids),)] * 2)

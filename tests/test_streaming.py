@@ -17,7 +17,7 @@ from starloom.sources.store import TableStore
 from starloom.sources.tables import RENTAL_VALUES, RENTALS, RENTERS
 from starloom.streaming import activity, landing, star
 from starloom.streaming.feed import Feed, follow
-from tests.support import assert_matches_sql, rows, sql_rows, write_file
+from tests.support import assert_matches_sql, frame, rows, sql_rows, write_file
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -114,6 +114,17 @@ def test_a_late_rental_fuses_visits_that_last_for_months(stream, store):
     assert rows(stored(store, activity.VISITS)) == rows([(1, NOON, nonstop[-1][1], 6000)])
 
 
+def test_a_late_rental_rewrites_only_the_months_of_the_visits_that_it_changes(stream, store):
+    monthly = [(month, NOON.replace(month=month), 1, 1, 1, NOON) for month in (1, 2, 3)]
+    stream(activity.follow_visits, [monthly])
+    january, *later = store.folders(activity.VISITS)
+    late = frame(store.spark, RENTALS.ddl, [(4, NOON.replace(month=1) - timedelta(minutes=5), 1, 1, 1, NOON)])
+    with store.transaction() as transaction:
+        activity.extend_visits(transaction, late)
+    assert store.folders(activity.VISITS)[:2] == later and january not in store.folders(activity.VISITS)
+    assert rows(store.read(activity.VISITS).select("month", "rentals")) == rows([(1, 2), (2, 1), (3, 1)])
+
+
 def test_a_failed_increment_is_applied_once_by_the_next_run(store, tmp_path):
     def append_then_fail(transaction, increment):
         transaction.append(RENTALS, increment)
