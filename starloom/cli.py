@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from starloom.jobs import appends, corrections, customer_dimension, database, ex
 from starloom.jobs.fact_maintenance import MonthlyFact
 from starloom.plans.definition import StarDefinition
 from starloom.plans.facts import RentalCounter
+from starloom.plans.rental_definition import RENTAL_DEFINITION
 from starloom.plans.star import RENTAL_STAR
 from starloom.plans.versions import with_current_versions
 from starloom.queries import QUERIES
@@ -26,6 +27,8 @@ from starloom.streaming import activity, landing, star
 from starloom.streaming.feed import Feed
 
 SHOWN_ROWS = 50
+# Unless told otherwise, a merge assumes that a row is in the source this long after its ``last_update``.
+SETTLING_TIME = timedelta(days=1)
 
 _SHOP_TABLES = {spec.name: spec for spec in SHOP_TABLES}
 
@@ -43,21 +46,30 @@ def load(spark: SparkSession, args: Namespace) -> None:
     elif args.strict:
         star_load.load_star_strictly(tables, warehouse, layout)
     else:
-        star_load.load_star(tables, warehouse, layout, label=f"{args.source} current={args.current}")
+        star_load.load_star(tables, warehouse, layout, label=star_load.CURRENT_VERSIONS if args.current else "")
     _show(star_load.load_report(warehouse, layout))
 
 
+def save(spark: SparkSession, args: Namespace) -> None:
+    """Save the rental star's definition to a new file, to be edited or loaded later."""
+    RENTAL_DEFINITION.save(spark, args.file)
+
+
 def load_database(spark: SparkSession, args: Namespace) -> None:
-    """Load the star from one schema of a database into another."""
+    """Load the star, or one dimension, from one schema of a database into another."""
     shop, work = Database.from_profile(args.profile, args.section), Warehouse(spark, args.warehouse)
-    database.load_star_in_database(shop, args.source_schema, args.star_schema, work, dict(args.rename))
-    _show(star_load.load_report(work))
+    definition = StarDefinition.load(spark, args.definition) if args.definition else None
+    database.load_star_in_database(
+        shop, args.source_schema, args.star_schema, work, dict(args.rename), definition, args.dimension
+    )
+    _show(star_load.load_report(work, definition.to_star(spark) if definition else RENTAL_STAR))
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
-    """Copy a database table to a new Parquet folder."""
-    shop, spec = Database.from_profile(args.profile, args.section), _SHOP_TABLES[args.table]
-    database.extract_table(spark, shop, args.source_schema, spec.without(*args.without), args.output)
+    """Copy any database table, or chosen columns of it, to a new Parquet folder."""
+    shop = Database.from_profile(args.profile, args.section)
+    spec = shop.describe(spark, args.source_schema, args.table, args.columns).without(*args.without)
+    database.extract_table(spark, shop, args.source_schema, spec, args.output, args.slice_by, args.cuts)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -74,7 +86,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
             case "rentals":
                 fact = MonthlyFact(transaction, tables)
                 fact.restate()
-                fact.add_new_rentals()
+                fact.add_new_rentals(_until(spark, args))
             case "corrections":
                 corrections.apply_corrections(transaction, RentalCounter.of(tables), tables["rentals"])
             case "customers":
@@ -91,7 +103,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild chosen months of the monthly fact."""
     tables = parquet_tables(spark, args.source)
     with TableStore(spark, args.warehouse).transaction() as transaction:
-        MonthlyFact(transaction, tables).backfill(args.months)
+        MonthlyFact(transaction, tables).backfill(args.months, _until(spark, args))
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +182,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _until(spark: SparkSession, args: Namespace) -> datetime:
+    return args.until or spark.sql("SELECT localtimestamp()").first()[0] - SETTLING_TIME
+
+
 def _month(text: str) -> tuple[int, int]:
     first_day = datetime.strptime(text, "%Y-%m")
     return first_day.year, first_day.month
@@ -187,6 +203,12 @@ def _parser() -> ArgumentParser:
         "source-schema": {"default": "public", "help": "schema of the source tables (default: %(default)s)"},
         "table": {"required": True, "choices": _SHOP_TABLES},
         "without": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "columns to leave out"},
+        "definition": {"help": "saved star definition to load instead of the rental star"},
+        "dimension": {"help": "load only this dimension"},
+        "until": {
+            "type": datetime.fromisoformat,
+            "help": "shop time before which the source's rentals are complete (default: a day ago)",
+        },
     }
 
     def command(run: Callable[[SparkSession, Namespace], None], *options: str) -> ArgumentParser:
@@ -199,22 +221,28 @@ def _parser() -> ArgumentParser:
     loading = command(load, "source", "warehouse")
     loading.add_argument("--schema", help="catalog schema in which to publish the tables")
     content = loading.add_mutually_exclusive_group()
-    content.add_argument("--definition", help="saved star definition to load instead of the rental star")
+    content.add_argument("--definition", **shared["definition"])
     content.add_argument("--current", action="store_true", help="use only the latest version of each source row")
     mode = loading.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="refuse the whole load if any row is bad")
-    mode.add_argument("--dimension", help="load only this dimension")
+    mode.add_argument("--dimension", **shared["dimension"])
+    command(save).add_argument("file", help="JSON file to create")
 
-    copying = command(load_database, "profile", "section", "source-schema", "warehouse")
+    copying = command(load_database, "profile", "section", "source-schema", "warehouse", "definition", "dimension")
     copying.add_argument("--star-schema", required=True, help="database schema that receives the star")
     copying.add_argument("--rename", nargs=2, action="append", default=[], metavar=("TABLE", "IN_DATABASE"))
 
-    command(extract, "profile", "section", "source-schema", "table", "without", "output")
+    extracting = command(extract, "profile", "section", "source-schema", "without", "output")
+    extracting.add_argument("--table", required=True, help="name of the table in the database")
+    extracting.add_argument("--columns", nargs="+", default=[], metavar="COLUMN", help="columns to copy (default: all)")
+    extracting.add_argument("--slice-by", metavar="COLUMN", help="integer column to slice by (default: the first)")
+    extracting.add_argument("--cuts", nargs="+", type=int, default=[], help="values at which its slices begin")
+
     command(ingest, "warehouse", "table", "without").add_argument("delivery", help="file or folder to read")
-    command(merge, "source", "warehouse").add_argument(
+    command(merge, "source", "warehouse", "until").add_argument(
         "what", choices=["rentals", "corrections", "customers", "history", "placeholders", "keys"]
     )
-    command(backfill, "source", "warehouse").add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
+    command(backfill, "source", "warehouse", "until").add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
 
     following = command(follow, "source", "warehouse")
     following.add_argument(

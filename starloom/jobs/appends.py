@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.increments import DEFAULT_CUTOFF
+from starloom.jobs.star_load import quarantine_of
 from starloom.operators.aggregates import greatest_per_key
 from starloom.operators.conform import RAW_ROW, conform
-from starloom.operators.constraints import PROBLEMS, append_verdicts, is_good
+from starloom.operators.constraints import PROBLEMS, append_verdicts, has_constraints, is_good, screen
 from starloom.plans.dimensions import customer_versions, people
 from starloom.plans.versions import CUSTOMER_PRECEDENCE, split_at
 from starloom.schema import TableSpec, optional
@@ -18,6 +19,7 @@ from starloom.scratch import materialize
 from starloom.sources.delimited import RAW_LINE, read_lines
 from starloom.sources.store import TableStore
 from starloom.sources.tables import parquet_tables
+from starloom.sources.warehouse import Warehouse
 
 KEYED_CUSTOMERS = TableSpec(
     "keyed_customers", optional(sk_customer="bigint", name="string", email="string"), primary_key="sk_customer"
@@ -37,10 +39,22 @@ def bad_lines_of(spec: TableSpec) -> TableSpec:
 def append_by_position(store: TableStore, spec: TableSpec, batch: DataFrame) -> None:
     """Append a batch to a table, which is created if need be, binding columns by position.
 
-    A batch with another number of columns is refused. Rows that do not convert go to a quarantine.
+    A batch with another number of columns is refused. Rows that do not convert go to one quarantine. Rows that
+    break a constraint, given the rows already stored, go to the same quarantine as those of a load. In a warehouse
+    the new rows then show in the catalog.
     """
+    converted = conform(batch, spec)
     with store.transaction() as transaction:
-        transaction.route(conform(batch, spec), is_good(), spec, unconverted_rows_of(spec))
+        if has_constraints(spec):
+            converted = materialize(converted)
+            parents = {key.parent: transaction.read(store.spec_of(key.parent)) for key in spec.foreign_keys}
+            screened = screen(spec.select(converted.where(is_good())), spec, parents, transaction.read(spec))
+            transaction.route(screened, is_good(), spec, quarantine_of(spec))
+            transaction.append(unconverted_rows_of(spec), converted.where(~is_good()))
+        else:
+            transaction.route(converted, is_good(), spec, unconverted_rows_of(spec))
+    if isinstance(store, Warehouse):
+        store.create([spec])
 
 
 def ingest_delimited(store: TableStore, spec: TableSpec, delivery: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -63,21 +63,26 @@ class MonthlyFact:
     def progress(self) -> Progress:
         return Progress(**self._transaction.mark(_PROGRESS_MARK, {}))
 
-    def add_new_rentals(self) -> None:
-        """Add the rentals that have arrived since the last load, raising counts and inserting rows.
+    def add_new_rentals(self, until: date | None) -> None:
+        """Add the rentals that have arrived since the last load and before ``until``; later ones wait their turn.
 
-        A row that turns up later with an older ``last_update`` is not seen until its month is backfilled.
+        The source must by now hold every row with an earlier ``last_update``, so choose a time that is safely past.
+        The mark moves to that time whatever the rows say, and neither a tie nor a date in the future can move it.
+        ``None`` takes all rows, and is for a source that will get no more.
         """
-        arrived = self._tables["rentals"].where(~_arrived_by(self.progress.reach))
-        if reach := _latest_arrival(arrived):
-            counts = self._count(arrived.where(_arrived_by(reach) & ~self.progress.is_counted()))
+        rentals = self._tables["rentals"]
+        if (reach := _reach(rentals, until)) > (self.progress.reach or ""):
+            counts = self._count(rentals.where(_arrived_by(reach) & ~self.progress.is_counted()))
             merge_into(self._transaction, MONTHLY_FACT, self._stamped(counts), _add_counts)
             self._advance(reach=reach, backfills=[entry for entry in self.progress.backfills if entry[2] > reach])
 
-    def backfill(self, months: Sequence[Month]) -> None:
-        """Count the given ``(year, month)`` pairs again, from all their rentals."""
+    def backfill(self, months: Sequence[Month], until: date | None) -> None:
+        """Count the given ``(year, month)`` pairs again, from all their rentals that arrived before ``until``.
+
+        This also takes in rows that reached the source after a merge had already passed their ``last_update``.
+        """
         rentals = self._tables["rentals"].where(reduce(or_, map(_rented_in, months), F.lit(False)))
-        reach = _latest_arrival(rentals)
+        reach = max(_reach(rentals, until), self.progress.reach or "")
         counts = self._count(rentals.where(_arrived_by(reach)))
         self._transaction.replace_partitions(MONTHLY_FACT, self._stamped(counts), months)
         others = [entry for entry in self.progress.backfills if tuple(entry[:2]) not in months]
@@ -128,8 +133,11 @@ def _add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def _latest_arrival(rentals: DataFrame) -> str | None:
-    return rentals.agg(F.max("last_update").cast("string")).first()[0]
+def _reach(rentals: DataFrame, until: date | None) -> str:
+    """The last instant before ``until``, or else the latest arrival, as text that sorts in time order."""
+    if until is None:
+        return rentals.agg(F.max("last_update").cast("string")).first()[0] or ""
+    return str(datetime.fromisoformat(until.isoformat()) - timedelta(microseconds=1))
 
 
 def _arrived_by(time: str | None) -> Column:
@@ -148,10 +156,10 @@ def changes_since(store: TableStore, load: int) -> DataFrame:
     return store.read(MONTHLY_FACT).select(*FACT_RENTAL.columns, change.otherwise("unchanged").alias("change"))
 
 
-def _first_load(store: TableStore, tables: Tables) -> Progress:
+def _first_load(store: TableStore, tables: Tables, until: date | None) -> Progress:
     with store.transaction() as transaction:
         fact = MonthlyFact(transaction, tables)
-        fact.add_new_rentals()
+        fact.add_new_rentals(until)
     return fact.progress
 
 
@@ -160,9 +168,9 @@ def fact_incremental_merge(
 ) -> DataFrame:
     """Store the fact as of ``cutoff``, merge in the rentals that came later, and say how each row changed."""
     tables, store = parquet_tables(spark, source_dir), TableStore(spark, warehouse_dir)
-    first = _first_load(store, as_of(tables, cutoff, "rentals"))
+    first = _first_load(store, tables, cutoff)
     with store.transaction() as transaction:
-        MonthlyFact(transaction, tables).add_new_rentals()
+        MonthlyFact(transaction, tables).add_new_rentals(until=None)
     return changes_since(store, first.loads)
 
 
@@ -175,9 +183,9 @@ def fact_partition_backfill(
 ) -> DataFrame:
     """Store the fact by month as of ``cutoff``, then rebuild ``months`` alone from all rentals."""
     tables, store = parquet_tables(spark, source_dir), TableStore(spark, warehouse_dir)
-    _first_load(store, as_of(tables, cutoff, "rentals"))
+    _first_load(store, tables, cutoff)
     with store.transaction() as transaction:
-        MonthlyFact(transaction, tables).backfill(months)
+        MonthlyFact(transaction, tables).backfill(months, until=None)
     return store.read(MONTHLY_FACT).select(*FACT_RENTAL.columns, *MONTHLY_FACT.partition_by)
 
 
@@ -186,6 +194,6 @@ def fact_restatement(
 ) -> DataFrame:
     """Store the fact with the staff as of ``cutoff``, restate it with today's, and list the changed rows."""
     tables, store = parquet_tables(spark, source_dir), TableStore(spark, warehouse_dir)
-    _first_load(store, with_current_staff(as_of(tables, cutoff, "staff")))
+    _first_load(store, with_current_staff(as_of(tables, cutoff, "staff")), until=None)
     with store.transaction() as transaction:
         return MonthlyFact(transaction, with_current_staff(tables)).restate()

@@ -41,9 +41,17 @@ def warehouse_reset_job(spark: SparkSession, source_dir: str, warehouse_dir: str
     """
     source = f"source_{uuid4().hex[:12]}"
     catalog.create_schema(spark, source, scratch.new_folder(spark, "schema"))
-    for spec in _SOURCES:
-        catalog.create_table(spark, source, spec, files.absolute(spark, parquet_path(source_dir, spec)))
-    warehouse = Warehouse(spark, warehouse_dir)
+    try:
+        for spec in _SOURCES:
+            catalog.create_table(spark, source, spec, files.absolute(spark, parquet_path(source_dir, spec)))
+        with Warehouse(spark, warehouse_dir) as warehouse:
+            return _drill(spark, source, warehouse)
+    finally:
+        # The drill made this schema, and its tables are external, so no source file is touched.
+        catalog.drop_schema(spark, source, protected=())
+
+
+def _drill(spark: SparkSession, source: str, warehouse: Warehouse) -> DataFrame:
     _store_dimensions(catalog_tables(spark, source), warehouse)
 
     def rebuild() -> str:

@@ -56,5 +56,5 @@ def saved_star_job(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     """
     path = f"{scratch.new_folder(spark, 'definition')}/orders_star.json"
     ORDERS_STAR.save(spark, path)
-    warehouse = Warehouse(spark, warehouse_dir)
-    return warehouse.read(run_saved_star(path, source_dir, warehouse).fact.spec)
+    with Warehouse(spark, warehouse_dir) as warehouse:
+        return warehouse.read(run_saved_star(path, source_dir, warehouse).fact.spec)

@@ -22,8 +22,11 @@ class StarTable:
 
 @dataclass(frozen=True)
 class Star:
+    """``definition`` is the text that the builders were made from, if any; it tells two such stars apart."""
+
     dimensions: tuple[StarTable, ...]
     fact: StarTable
+    definition: str = ""
 
     @property
     def tables(self) -> tuple[StarTable, ...]:

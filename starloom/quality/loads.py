@@ -50,8 +50,9 @@ def star_reload_changes(
 
     The sources only grow, so every deleted row is one that a new version has pushed into the quarantine.
     """
-    tables, warehouse = parquet_tables(spark, source_dir), Warehouse(spark, warehouse_dir)
-    load_star(as_of(tables, cutoff, "rentals", "renters", "staff"), warehouse, label=f"{source_dir} at {cutoff}")
-    before = {spec: warehouse.read(spec) for spec in RENTAL_STAR.specs}
-    load_star(tables, warehouse, label=source_dir)
+    tables = parquet_tables(spark, source_dir)
+    with Warehouse(spark, warehouse_dir) as warehouse:
+        load_star(as_of(tables, cutoff, "rentals", "renters", "staff"), warehouse, label=f"as of {cutoff}")
+        before = {spec: warehouse.read(spec) for spec in RENTAL_STAR.specs}
+        load_star(tables, warehouse)
     return union_by_table((spec, count_changes(old, warehouse.read(spec), spec)) for spec, old in before.items())

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject, is_instance_of
@@ -34,6 +35,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def describe(spark: SparkSession, uris: Iterable[str]) -> list[tuple[str, int, int]]:
+    """The address, size and modification time of each file, found with one listing per folder."""
+    wanted, described = {unquote(uri) for uri in uris}, []
+    for folder in {uri.rpartition("/")[0] for uri in wanted}:
+        system, location = _locate(spark, folder)
+        for status in system.listStatus(location):
+            if (path := f"{folder}/{status.getPath().getName()}") in wanted:
+                described.append((path, status.getLen(), status.getModificationTime()))
+    return sorted(described)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:

@@ -108,15 +108,25 @@ class TableStore:
         return [f"{self.root}/{folder}" for folder in self.latest().table(spec).folders]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that only earlier commits use. They may be removed once no reader still has them open."""
+        """The folders that no current table uses: those of earlier commits, and of writes that never committed.
 
-        def used_by(commit: Commit) -> set[str]:
-            return {f"{self.root}/{folder}" for table in commit.tables.values() for folder in table.folders}
+        They may be removed once no reader has them open and no job is writing, for a write in progress is listed too.
+        """
 
+        def used_by(commit: Commit) -> set[str]:
+            return {folder for table in commit.tables.values() for folder in table.folders}
+
+        written = {
+            f"{table}/{name}"
+            for table in files.list_names(self.spark, self.root)
+            for name in files.list_names(self.spark, f"{self.root}/{table}")
+            if name.startswith("write=")
+        }
         with self._lock:
             current = used_by(self.latest())
-            earlier = (used_by(self._read_commit(version)) for version in range(1, self._version))
-            return sorted(set().union(*earlier) - current)
+            ever = current.union(*(used_by(self._read_commit(version)) for version in range(1, self._version)))
+        abandoned = written - {"/".join(folder.split("/")[:2]) for folder in ever}
+        return sorted(f"{self.root}/{folder}" for folder in abandoned | ever - current)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value that the latest transaction to set this mark gave it."""

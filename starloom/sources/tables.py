@@ -130,6 +130,16 @@ class SourceTables(Tables):
         return len(self._specs)
 
 
+class UsedTables(dict):
+    """Hands out the given tables, and holds those that have been asked for."""
+
+    def __init__(self, tables: Tables) -> None:
+        self._tables = tables
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, self._tables[name])
+
+
 def parquet_tables(spark: SparkSession, folder: str, specs: Iterable[TableSpec] = ALL_TABLES) -> Tables:
     """The tables that lie in ``folder`` as ``NAME.parquet``, each a file or a folder of files."""
     return SourceTables(lambda spec: spark.read.schema(spec.ddl).parquet(parquet_path(folder, spec)), specs)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -15,7 +15,9 @@ from starloom.plain_sql import statement
 from starloom.plans.facts import RentalCounter, build_fact_rental
 from starloom.plans.star import FACT_RENTAL
 from starloom.plans.versions import as_of, split_at, with_current_staff
-from tests.support import assert_matches_sql, rows
+from starloom.sources.tables import parquet_tables
+from tests.clean_shop import CLEAN_SHOP, NOON
+from tests.support import assert_matches_sql, rows, write_tables
 
 
 def stored_fact(store):
@@ -30,18 +32,29 @@ def out_of_order_and_repeated(table):
 
 def test_a_stopped_or_repeated_merge_counts_no_rental_twice(store, odd_tables, odd_dir):
     with store.transaction() as transaction:
-        MonthlyFact(transaction, as_of(odd_tables, DEFAULT_CUTOFF, "rentals")).add_new_rentals()
+        MonthlyFact(transaction, odd_tables).add_new_rentals(DEFAULT_CUTOFF)
     with pytest.raises(InterruptedError), store.transaction() as transaction:
-        MonthlyFact(transaction, odd_tables).add_new_rentals()
+        MonthlyFact(transaction, odd_tables).add_new_rentals(until=None)
         raise InterruptedError
     for _ in range(2):
         before = store.latest()
         with store.transaction() as transaction:
-            MonthlyFact(transaction, odd_tables).add_new_rentals()
+            MonthlyFact(transaction, odd_tables).add_new_rentals(until=None)
     assert store.latest() == before
     assert_matches_sql(changes_since(store, 1), odd_dir, statement("fact_incremental_merge"))
 
 
+def test_neither_a_tie_at_the_mark_nor_a_far_future_row_loses_a_rental(spark, store, tmp_path):
+    one, two, three = (NOON.replace(hour=hour) for hour in (13, 14, 15))
+    runs, rentals = [([NOON, one, datetime(2099, 1, 1)], one, 1), ([one], two, 3), ([two], three, 4)], []
+    for arrivals, until, counted in runs:
+        rentals += [(1, NOON, 1, 1, 1, arrived) for arrived in arrivals]
+        tables = parquet_tables(spark, write_tables(tmp_path / str(counted), **CLEAN_SHOP | {"rentals": rentals}))
+        with store.transaction() as transaction:
+            MonthlyFact(transaction, tables).add_new_rentals(until)
+        assert rows(stored_fact(store).select("count_rentals")) == rows([(counted,)])
+
+
 def test_a_backfill_leaves_the_files_of_other_months_alone(store, odd_tables, odd_dir):
     def other_months() -> set[str]:
         paths = store.read(MONTHLY_FACT).inputFiles()
@@ -49,11 +62,11 @@ def test_a_backfill_leaves_the_files_of_other_months_alone(store, odd_tables, od
 
     months = [(2024, 5), (2024, 6), (2024, 7)]
     with store.transaction() as transaction:
-        MonthlyFact(transaction, as_of(odd_tables, DEFAULT_CUTOFF, "rentals")).add_new_rentals()
+        MonthlyFact(transaction, odd_tables).add_new_rentals(DEFAULT_CUTOFF)
     untouched = other_months()
     for _ in range(2):
         with store.transaction() as transaction:
-            MonthlyFact(transaction, odd_tables).backfill(months)
+            MonthlyFact(transaction, odd_tables).backfill(months, until=None)
     assert untouched and other_months() == untouched
     backfilled = store.read(MONTHLY_FACT).drop("inserted_in", "raised_in")
     assert_matches_sql(backfilled, odd_dir, statement("fact_partition_backfill"))
@@ -70,14 +83,14 @@ def test_a_restated_fact_equals_a_rebuilt_one(spark, store, odd_tables, odd_dir)
 def test_merges_backfills_and_restatements_may_be_mixed(store, odd_tables, odd_dir):
     steps = [
         (date(2024, 4, 1), MonthlyFact.add_new_rentals),
-        (date(2024, 10, 2), lambda fact: fact.backfill([(2024, 7), (2022, 12), (1999, 1)])),
+        (date(2024, 10, 2), lambda fact, day: fact.backfill([(2024, 7), (2022, 12), (1999, 1)], day)),
         (date(2024, 8, 2), MonthlyFact.add_new_rentals),
-        (date(2030, 1, 1), MonthlyFact.restate),
+        (date(2030, 1, 1), lambda fact, day: fact.restate()),
         (date(2030, 1, 1), MonthlyFact.add_new_rentals),
     ]
     for day, step in steps:
         with store.transaction() as transaction:
-            step(MonthlyFact(transaction, as_of(odd_tables, day, "rentals", "staff")))
+            step(MonthlyFact(transaction, as_of(odd_tables, day, "staff")), day)
     assert_matches_sql(stored_fact(store), odd_dir, statement("fact_rental"))
 
 

@@ -2,35 +2,24 @@ from __future__ import annotations
 
 from collections import ChainMap
 from dataclasses import replace
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.jobs import star_load
+from starloom.cli import main
+from starloom.jobs import appends, star_load
+from starloom.jobs.reset import warehouse_reset_job
 from starloom.jobs.star_load import LoadRefused, LoadStopped, load_dimension, load_star, load_star_strictly
 from starloom.plain_sql import statement
+from starloom.plans.rental_definition import RENTAL_DEFINITION
 from starloom.plans.star import DIM_CUSTOMER, DIM_STAFF, FACT_RENTAL, RENTAL_STAR, StarTable
+from starloom.plans.versions import with_current_versions
 from starloom.quality.loads import star_reload_changes
 from starloom.sources import catalog
 from starloom.sources.tables import SHOP_TABLES, parquet_tables
 from starloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows, sql_rows, write_tables
-
-NOON = datetime(2024, 5, 1, 12)
-# A made-up shop that breaks no constraint.
-CLEAN_SHOP = {
-    "rentals": [(1, NOON, 1, 1, 1, NOON), (2, NOON, 1, 1, 1, NOON)],
-    "renters": [(1, "Eve", "Fox", "eve@x.test", 1, NOON)],
-    "staff": [(1, "Ann", "Lee", "ann@x.test", NOON)],
-    "stores": [(1, 1, 1)],
-    "inventory": [(1, 1, 1)],
-    "films": [(1, "ALL", 90, 3, 1, 2006, "Alpha")],
-    "addresses": [(1, "1 Oak St", 1, "Upper")],
-    "cities": [(1, "Oakton", 1)],
-    "countries": [(1, "Northland")],
-    "languages": [(1, "English")],
-}
+from tests.clean_shop import CLEAN_SHOP, NOON, stop_at_fact
+from tests.support import assert_matches_sql, frame, rows, sql_rows, write_file, write_tables
 
 
 def assert_fully_loaded(warehouse: Warehouse, source_dir: str) -> None:
@@ -63,6 +52,56 @@ def test_only_the_same_load_skips_finished_tables(spark, warehouse, odd_dir, odd
     assert_fully_loaded(warehouse, odd_dir)
 
 
+@pytest.mark.parametrize("prepare", [lambda tables: tables, with_current_versions], ids=["all", "current"])
+def test_a_resumed_load_rebuilds_the_tables_whose_files_have_changed(spark, warehouse, tmp_path, prepare):
+    folder, loaded = write_tables(tmp_path / "the shop", **CLEAN_SHOP), []
+    with pytest.raises(LoadStopped):
+        load_star(prepare(parquet_tables(spark, folder)), warehouse, before_table=stop_at_fact)
+    arrivals = {
+        "rentals": [*CLEAN_SHOP["rentals"], (3, NOON.replace(day=2), 1, 1, 2, NOON)],
+        "renters": [*CLEAN_SHOP["renters"], (2, "Gus", "Hay", "gus@x.test", 1, NOON)],
+    }
+    for spec in SHOP_TABLES[:2]:
+        write_file(tmp_path / "the shop" / f"{spec.name}.parquet", spec, arrivals[spec.name])
+    load_star(prepare(parquet_tables(spark, folder)), warehouse, before_table=loaded.append)
+    assert sorted(loaded) == ["dim_customer", "dim_date", "fact_rental"]
+    assert_fully_loaded(warehouse, folder)
+
+
+def test_the_saved_rental_star_loads_the_same_rows_and_resumes_no_other(spark, warehouse, odd_dir, odd_tables, tmp_path):
+    staff = RENTAL_DEFINITION.dimensions["dim_staff"]
+    shouting = {"dim_staff": replace(staff, columns={**staff.columns, "name": "upper(name)"})}
+    other = replace(RENTAL_DEFINITION, dimensions={**RENTAL_DEFINITION.dimensions, **shouting})
+    with pytest.raises(LoadStopped):
+        load_star(odd_tables, warehouse, other.to_star(spark), before_table=stop_at_fact)
+    main(["save", str(tmp_path / "star.json")])
+    main(["load", "--definition", str(tmp_path / "star.json"), "--source", odd_dir, "--warehouse", warehouse.root])
+    assert_fully_loaded(warehouse, odd_dir)
+    assert_matches_sql(star_load.load_report(warehouse), odd_dir, statement("load_report"))
+
+
+def test_an_append_is_checked_and_published_and_a_reload_replaces_it(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "clean", **CLEAN_SHOP)
+    load_star(parquet_tables(spark, folder), warehouse)
+    batch = [("1", None, "x" * 300), ("2", "Bo Day", "bo@x.test"), ("two", "Cy Eng", "cy@x.test")]
+    appends.append_by_position(warehouse, DIM_STAFF, frame(spark, "a string, b string, c string", batch))
+    facts = [(1, NOON.date(), 1, 1, clerk, 5) for clerk in (2, 3)]
+    appends.append_by_position(warehouse, FACT_RENTAL, frame(spark, FACT_RENTAL.ddl, facts))
+
+    for spec, problems in [(DIM_STAFF, "null:name,too_long:email,repeated:sk_staff"), (FACT_RENTAL, "unknown:sk_staff")]:
+        assert rows(spark.table(f"{warehouse.schema}.{spec.name}").select("sk_staff")) == rows([(1,), (2,)])
+        assert rows(warehouse.read(star_load.quarantine_of(spec)).select("problems")) == rows([(problems,)])
+    assert warehouse.read(appends.unconverted_rows_of(DIM_STAFF)).count() == 1
+    load_star(parquet_tables(spark, folder), warehouse)
+    assert_fully_loaded(warehouse, folder)
+
+
+def test_jobs_without_a_warehouse_folder_leave_no_schema_behind(spark, odd_dir):
+    before = catalog.list_schemas(spark)
+    assert star_load.dimension_job(spark, odd_dir).count() and warehouse_reset_job(spark, odd_dir).count()
+    assert catalog.list_schemas(spark) == before and sql_rows(odd_dir, "SELECT * FROM staff")
+
+
 def test_a_fact_that_fails_while_it_is_written_fails_the_job_and_is_not_loaded(warehouse, odd_dir, odd_tables):
     def failing_fact(tables):
         lost = F.when(F.col("sk_customer") == 6, F.raise_error("disk lost")).otherwise(F.col("count_rentals"))

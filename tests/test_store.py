@@ -113,6 +113,14 @@ def test_superseded_folders_are_listed_and_left_in_place(spark, store):
     assert store.superseded_folders() == [old_folder] and files.exists(spark, old_folder)
 
 
+def test_the_folder_of_a_stopped_write_is_listed_too(spark, store):
+    with pytest.raises(InterruptedError), store.transaction() as transaction:
+        (written,) = transaction.append(YEARLY, frame(spark, YEARLY.ddl, [(1, "lost")])).inputFiles()
+        raise InterruptedError
+    (abandoned,) = store.superseded_folders()
+    assert abandoned.removeprefix("file:") in written
+
+
 def test_nested_types_are_stored(spark, store):
     nested = spark.sql("SELECT array(named_struct('a', 1.5BD)) AS items, map('k', X'00') AS blobs")
     spec = TableSpec.like("nested", nested)
