@@ -183,13 +183,19 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(lambda lists: vocabulary.decode(lists), "binary")(ids)
 
 
-def packed(ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Each row's ``doc_id``, its ``ids`` as little-endian unsigned 32-bit integers, and their ``decoded`` bytes.
 
-    def pack(lists: pa.Array) -> pa.Array:
-        return ragged.from_flat(lists.flatten().to_numpy().view("<u4"), _list_offsets(lists)).cast(pa.binary())
+    This is :func:`encode_documents` and then :func:`decoded`, with one Python worker per task instead of two.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts, pattern)
+        packed = ragged.from_flat(ids.flatten().to_numpy().astype("<u4"), _list_offsets(ids)).cast(pa.binary())
+        return pa.StructArray.from_arrays([packed, vocabulary.decode(ids)], ["ids", "decoded"])
 
-    return F.arrow_udf(pack, "binary")(ids.cast("array<int>"))
+    both = map_texts(F.col("text"), there_and_back, "struct<ids:binary,decoded:binary>", SLAB_BYTES)
+    return texts_of(docs).select("doc_id", both.alias("both")).select("doc_id", "both.*")
 
 
 def _list_offsets(lists: pa.ListArray) -> np.ndarray:

@@ -60,13 +60,11 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    vocabulary = byte_vocabulary(tokenizer_dir)
-    ids = F.col("token_ids")
-    return byte_bpe.encode_documents(read_table(spark, source_dir, "documents"), vocabulary).select(
+    return byte_bpe.round_trip(read_table(spark, source_dir, "documents"), byte_vocabulary(tokenizer_dir)).select(
         "doc_id",
-        "n_tokens",
-        F.sha2(byte_bpe.packed(ids), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(ids, vocabulary), 256).alias("decoded_sha256"),
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

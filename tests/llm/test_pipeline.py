@@ -2,14 +2,13 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pyarrow as pa
-
 import corpus_pipeline
+from starloom.llm.byte_bpe import decoded
 from starloom.llm.corpus import read_table
 from starloom.llm.queries import byte_vocabulary
 from starloom.scratch import materialize
 from tests.llm.support import odd_documents, table_rows, write_corpus
-from tests.support import for_each_folder
+from tests.support import for_each_folder, frame
 
 
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, sample_dir, empty_corpus, tmp_path):
@@ -41,5 +40,6 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, sample_dir, em
     assert redacted == unique and encoded == mixed
     assert {row.text for row in results["secret_scan"] if row.doc_id == 904} == {"the [REDACTED] is here"}
     assert set(mixed) < set(unique) and max(mixed[doc_id] / unique[doc_id] for doc_id in mixed) == 3
-    decoded = byte_vocabulary().decode(pa.array([row.token_ids for row in results["byte_bpe"]]))
-    assert Counter(decoded.to_pylist()) == Counter((row.text or "").encode() for row in results["source_mix"])
+    ids = frame(spark, "ids array<int>", [(row.token_ids or None,) for row in results["byte_bpe"]])
+    texts = Counter(text.decode() for (text,) in ids.select(decoded(ids["ids"], byte_vocabulary())).collect())
+    assert texts == Counter(row.text or "" for row in results["source_mix"])
