@@ -160,8 +160,8 @@ def _scan(ids: np.ndarray, queries: np.ndarray, k: int, batches: Iterator[pa.Rec
     for batch in batches:
         nodes, vectors = batch["node"].to_numpy(), to_matrix(batch["embedding"], queries.shape[1])
         asker, found, scores = _rerank(ids, queries, nodes, vectors, [(np.arange(len(ids)), np.arange(len(nodes)))], k)
-        embeddings = pa.array(list(vectors[found]), pa.list_(pa.float64()))
-        yield pa.record_batch({"query_id": ids[asker], "vec_id": nodes[found], "score": scores, "embedding": embeddings})
+        nearest = pa.array(list(vectors[found]), pa.list_(pa.float64()))
+        yield pa.record_batch({"query_id": ids[asker], "vec_id": nodes[found], "score": scores, "embedding": nearest})
 
 
 def _place(hashes: StableHashes, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -116,10 +116,13 @@ def drop_near_duplicates(
 
     Of a class without any id, one row stays for each fingerprint.
     """
+
+    def identity(text_hash: Column) -> Column:
+        return F.concat_ws(":", F.col("doc_id").cast("bigint"), text_hash)
+
     classes = near_duplicate_classes(docs, shingle_words, max_distance).where("doc_id <=> component_id")
-    kept = classes.groupBy("doc_id", "fingerprint").agg(F.min(F.struct("doc_id", "text_hash")).alias("identity"))
-    identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _text_hash())
-    rows = docs.select(F.struct("*").alias("document"), identity.alias("identity"))
+    kept = classes.groupBy("doc_id", "fingerprint").agg(F.min(identity(F.col("text_hash"))).alias("identity"))
+    rows = docs.select(F.struct("*").alias("document"), identity(_text_hash()).alias("identity"))
     # Spark drops the repeats of a row within each task first, and the join then needs no shuffle of its own.
     is_first = F.row_number().over(Window.partitionBy("identity").orderBy("identity")).alias("place")
     once = rows.select("*", is_first).where("place = 1")

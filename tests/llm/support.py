@@ -52,7 +52,8 @@ def write_corpus(folder: Path, **tables: Sequence[Sequence]) -> str:
     """Write the three corpus tables, each with extra columns of clashing names; those not given have no rows."""
     folder.mkdir(exist_ok=True)
     for name, types in SCHEMAS.items():
-        records = [dict(zip(types, row, strict=True)) | dict.fromkeys(CLASHING, "extra") for row in tables.get(name, [])]
+        extras = dict.fromkeys(CLASHING, "extra")
+        records = [dict(zip(types, row, strict=True)) | extras for row in tables.get(name, [])]
         schema = pa.schema(types | dict.fromkeys(CLASHING, pa.string()))
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

@@ -36,7 +36,7 @@ def test_the_queue_gives_its_buckets_in_rank_order():
 @pytest.mark.parametrize("seed", range(12))
 def test_ranks_in_any_order_merge_as_the_library_merges_them(seed):
     random = np.random.default_rng(seed)
-    longer = [bytes(letters) for size in range(2, 6) for letters in product(b"ab", repeat=size) if random.random() < 0.7]
+    longer = [bytes(word) for size in range(2, 6) for word in product(b"ab", repeat=size) if random.random() < 0.7]
     tokens = [*(bytes([byte]) for byte in range(256)), *longer]
     vocabulary = Vocabulary.from_ranks(dict(zip(tokens, random.permutation(len(tokens)).tolist())))
     texts = ["".join(random.choice(list("aaaaabbbb "), size)) for size in range(120)]

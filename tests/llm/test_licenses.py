@@ -14,12 +14,13 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "All rights reserved.": RIGHTS_RESERVED,
 }
+MIT, BSD_2, BSD_3 = TEXTS["MIT"], TEXTS["BSD-2-Clause"], TEXTS["BSD-3-Clause"]
 # Each text, the licences that it states, and whether it is one as a whole. The holders are made up for the test.
 CASES = [
-    (f"MIT License\r\n\r\nCopyright (c) 2020 Ann Example\r\n\r\n{TEXTS['MIT']}\n", "MIT", True),
-    (indent(fill(TEXTS["MIT"].upper().replace("SUBLICENSE", "sub-licence").replace(" AND ", " & ")), " * "), "MIT", True),
-    ("© 1999 Example Ltd\nAll rights reserved.\n" + TEXTS["BSD-2-Clause"].replace("\n2.", "\n(b)"), "BSD-2-Clause", True),
-    (TEXTS["BSD-3-Clause"].replace("HOLDER OR", "\nOWNER OR").replace("above copy", "above\ncopy"), "BSD-3-Clause", True),
+    (f"MIT License\r\n\r\nCopyright (c) 2020 Ann Example\r\n\r\n{MIT}\n", "MIT", True),
+    (indent(fill(MIT.upper().replace("SUBLICENSE", "sub-licence").replace(" AND ", " & ")), " * "), "MIT", True),
+    ("© 1999 Example Ltd\nAll rights reserved.\n" + BSD_2.replace("\n2.", "\n(b)"), "BSD-2-Clause", True),
+    (BSD_3.replace("HOLDER OR", "\nOWNER OR").replace("above copy", "above\ncopy"), "BSD-3-Clause", True),
     (f"Some words before.\n \n{TEXTS['ISC']}\n\nAnd some after.", "ISC", False),
     ("// SPDX-License-Identifier: MPL-2.0\n" + "code\n" * 20_000 + "licenced under CC0", "CC0-1.0,MPL-2.0", False),
     (TEXTS["MIT"].replace("free of charge", "for a fee"), "", False),
@@ -44,7 +45,8 @@ def test_whole_texts_match_in_any_dress_and_changed_ones_do_not(spark, sample_di
 
 
 def test_a_catalogue_of_your_own_is_joined_without_python(spark, spread_out):
-    catalogue = frame(spark, "license string, text string", [("Own", "Do as you please."), ("Blank", "--"), ("No", None)])
+    wordings = [("Own", "Do as you please."), ("Blank", "--"), ("No", None)]
+    catalogue = frame(spark, "license string, text string", wordings)
     docs = frame(spark, "doc_id bigint, text string", [(1, "DO AS YOU\nPLEASE!"), (2, ""), (3, "Licensed under MIT")])
     found = licenses.find_licenses(docs, catalogue)
     assert rows(found) == rows([(1, "Own", "document")]) and "Python" not in executed_plan(found)

@@ -26,8 +26,10 @@ class Franchise:
     def choices(self, context: str | None, word: str) -> list[float]:
         """The chance of joining each table with this dish, and last that of a new table for it."""
         prior, dishes = self.prior, self.tables[context]
-        own = (prior.parent_discount, prior.parent_strength, self.base)
-        discount, strength, above = own if context is None else (prior.discount, prior.strength, self.chance(None, word))
+        if context is None:
+            discount, strength, above = prior.parent_discount, prior.parent_strength, self.base
+        else:
+            discount, strength, above = prior.discount, prior.strength, self.chance(None, word)
         new = (strength + discount * sum(map(len, dishes.values()))) * above
         total = strength + sum(map(sum, dishes.values()))
         return [weight / total for weight in [*(size - discount for size in dishes[word]), new]]

@@ -14,8 +14,8 @@ from tests.support import for_each_folder, frame
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, sample_dir, empty_corpus, tmp_path):
     # The insults and the password are made up for the test.
     original = " ".join(f"line{n}" for n in range(3_000))
-    planted = {900: "you 1d10t m0r0n stupid l o s e r trash scum", 901: original, 902: original, 903: original + " more"}
-    planted[904] = "the password=made-up-for-the-test is here"
+    planted = {900: "you 1d10t m0r0n stupid l o s e r trash scum", 901: original, 902: original}
+    planted |= {903: original + " more", 904: "the password=made-up-for-the-test is here"}
     odd = [(doc_id and doc_id % 1000 + 1000, text, source) for doc_id, text, source in odd_documents()]
     documents = table_rows(sample_dir, "documents") + odd + [(*row, "planted") for row in planted.items()]
     planted_corpus = write_corpus(tmp_path, documents=documents, labels=table_rows(sample_dir, "labels"))

@@ -81,7 +81,8 @@ def test_every_row_is_scored_and_held_out_labels_are_never_used(spark, sample_di
 
     def check(session, folder):
         scores = results[folder] = queries.toxicity_scores(session, folder).collect()
-        assert rows(row[:2] for row in scores) == rows((d[0], is_held_out(d[0])) for d in table_rows(folder, "documents"))
+        ids = [doc[0] for doc in table_rows(folder, "documents")]
+        assert rows(row[:2] for row in scores) == rows(zip(ids, map(is_held_out, ids)))
         assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
 
     for_each_folder(spark, [sample_dir, misled, odd_corpus, empty_corpus], check)

@@ -52,7 +52,8 @@ def all_pairs_classes(folder: str) -> list[tuple]:
     for number, row in enumerate(table):
         if (vector := usable(row)) is not None and row[2] is not None:
             matrix[number] = vector / np.linalg.norm(vector)
-    links = [(a, b) for a, b in np.argwhere(matrix @ matrix.T >= 0.93).tolist() if a != b and table[a][2] == table[b][2]]
+    close = np.argwhere(matrix @ matrix.T >= 0.93).tolist()
+    links = [(a, b) for a, b in close if a != b and table[a][2] == table[b][2]]
     counts, firsts = np.bincount([a for a, _ in links], minlength=len(ids)), first_of_class(len(ids), links, ids)
     return [(vec_id, count, first, vec_id == first) for vec_id, count, first in zip(ids, counts.tolist(), firsts)]
 
@@ -78,11 +79,12 @@ def test_neighbours_of_sample_odd_and_no_vectors(spark, sample_dir, empty_corpus
 
 def test_neighbours_in_many_shards_with_unequal_lengths_and_a_third_alike(spark, tmp_path, spread_out):
     random = np.random.default_rng(1)
-    vectors = (random.normal(size=(30, 24))[random.integers(0, 30, 2400)] + 0.4 * random.normal(size=(2400, 24)))
+    vectors = random.normal(size=(30, 24))[random.integers(0, 30, 2400)] + 0.4 * random.normal(size=(2400, 24))
     vectors *= random.uniform(0.5, 2, (2400, 1))
     vectors[::3] = 3 * vectors[0]
     folder = write_corpus(tmp_path, embeddings=[(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
-    found = nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 10, shard_values=2**14)
+    table = read_table(spark, folder, "embeddings")
+    found = nearest_neighbours(table, F.col("vec_id") % 20 == 0, 10, shard_values=2**14)
     assert checked_recall(found.collect(), folder, 10) >= 0.9
 
 
