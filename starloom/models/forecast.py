@@ -40,7 +40,8 @@ def chain_forecast(daily: DataFrame, cutoff: date) -> list[float]:
     after = _faded((age_last_year + half_horizon) ** 2, half_horizon**2)
     levels = map(_level, (_faded(F.col("age"), LEVEL_HALF_LIFE), before, after))
     has_last_year = F.least(F.sum(before), F.sum(after)) >= half_horizon
-    level, year_ago_before, year_ago_after, is_known = days.join(weekdays, "weekday").agg(*levels, has_last_year).first()
+    compared = days.join(weekdays, "weekday")
+    level, year_ago_before, year_ago_after, is_known = compared.agg(*levels, has_last_year).first()
     season = sorted([*SEASON_BOUNDS, year_ago_after / year_ago_before])[1] if is_known else 1.0
 
     expected = {weekday: usual * level * season**SEASON_TRUST for weekday, usual in weekdays.collect()}

@@ -68,7 +68,7 @@ def test_a_resumed_load_rebuilds_the_tables_whose_files_have_changed(spark, ware
     assert_fully_loaded(warehouse, folder)
 
 
-def test_the_saved_rental_star_loads_the_same_rows_and_resumes_no_other(spark, warehouse, odd_dir, odd_tables, tmp_path):
+def test_the_saved_rental_star_loads_alike_and_resumes_no_other(spark, warehouse, odd_dir, odd_tables, tmp_path):
     staff = RENTAL_DEFINITION.dimensions["dim_staff"]
     shouting = {"dim_staff": replace(staff, columns={**staff.columns, "name": "upper(name)"})}
     other = replace(RENTAL_DEFINITION, dimensions={**RENTAL_DEFINITION.dimensions, **shouting})
@@ -88,7 +88,8 @@ def test_an_append_is_checked_and_published_and_a_reload_replaces_it(spark, ware
     facts = [(1, NOON.date(), 1, 1, clerk, 5) for clerk in (2, 3)]
     appends.append_by_position(warehouse, FACT_RENTAL, frame(spark, FACT_RENTAL.ddl, facts))
 
-    for spec, problems in [(DIM_STAFF, "null:name,too_long:email,repeated:sk_staff"), (FACT_RENTAL, "unknown:sk_staff")]:
+    expected = {DIM_STAFF: "null:name,too_long:email,repeated:sk_staff", FACT_RENTAL: "unknown:sk_staff"}
+    for spec, problems in expected.items():
         assert rows(spark.table(f"{warehouse.schema}.{spec.name}").select("sk_staff")) == rows([(1,), (2,)])
         assert rows(warehouse.read(star_load.quarantine_of(spec)).select("problems")) == rows([(problems,)])
     assert warehouse.read(appends.unconverted_rows_of(DIM_STAFF)).count() == 1
