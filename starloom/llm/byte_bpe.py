@@ -25,6 +25,18 @@ from starloom.llm.corpus import map_texts, texts_of
 
 # The split into pre-tokens that the public GPT-2 family of rank files was made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode 17 and 18 added. To tiktoken, which knows Unicode 16, they are neither.
+RECENT_CHARACTERS = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    "\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    "\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    "\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    "\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    "\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    "\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    "\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    "\U0003D000-\U0003FC3F"
+)
 SLAB_BYTES = 6 << 20
 IDS_AT_ONCE = 1 << 20
 
@@ -105,10 +117,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
         """The ids of each text."""
-        split = regex.compile(pattern).findall
 
         def encode_pieces(pieces: pa.Array) -> pa.Array:
-            matches = list(map(split, pieces.to_pylist()))
+            matches = list(map(_splitter(pattern, pieces).findall, pieces.to_pylist()))
             pre_tokens = pa.array(list(chain.from_iterable(matches)), pa.large_binary()).dictionary_encode()
             offsets = ragged.offsets_of(np.fromiter(map(len, matches), np.int64))
             return ragged.join_entries(self._merge(pre_tokens.dictionary), pre_tokens.indices, offsets)
@@ -198,5 +209,12 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PAT
     return texts_of(docs).select("doc_id", both.alias("both")).select("doc_id", "both.*")
 
 
+def _splitter(pattern: str, texts: pa.Array) -> regex.Pattern:
+    """The pattern with the letters and numbers of Unicode 16. Narrowing them is slow, so it is done only if needed."""
+    if not pc.any(pc.match_substring_regex(texts, f"[{RECENT_CHARACTERS}]")).as_py():
+        return regex.compile(pattern)
+    return regex.compile(regex.sub(r"\\p\{[LN]\w?\}", rf"[\g<0>--[{RECENT_CHARACTERS}]]", pattern), regex.VERSION1)
+
+
 def _list_offsets(lists: pa.ListArray) -> np.ndarray:
     return ragged.offsets_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -52,6 +52,14 @@ def test_jumbled_signs_and_a_very_long_word(vocabulary):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library_for(vocabulary).encode_ordinary, texts))
 
 
+def test_every_character_is_split_off_as_the_library_splits_it(vocabulary):
+    # The apostrophe begins a pre-token of its own after a letter or a number, but continues a run of signs.
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(code)}'s" for code in codes[start : start + 256]) for start in range(0, len(codes), 256)]
+    encoded, library = vocabulary.encode(pa.array(texts)).to_pylist(), library_for(vocabulary)
+    assert [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids != library.encode_ordinary(text)] == []
+
+
 def test_documents_encode_as_in_the_library_and_decode_to_themselves(spark, corpora, vocabulary):
     library = library_for(vocabulary)
 
