@@ -12,7 +12,7 @@ from starloom.operators.bloom import BloomFilter
 from starloom.quality import screens
 from starloom.reports import customers, films
 from starloom.sources.tables import parquet_tables
-from tests.support import rows, sql_rows
+from tests.support import executed_plan, rows, sql_rows
 
 DATED = "customer_id IS NOT NULL AND rental_date IS NOT NULL"
 
@@ -72,6 +72,13 @@ def test_the_screen_raises_no_false_alarm_and_misses_little(spark, source_dir):
     assert reported <= orphans and len(orphans - reported) <= max(3, 0.03 * len(orphans))
 
 
+def test_the_screen_probes_each_copy_once(store, odd_tables, spread_out):
+    screens.store_copy_filter(store, odd_tables["inventory"])
+    plan = executed_plan(screens.screen_for_unknown_copies(store, odd_tables["rentals"]))
+    after_probe, _, before_probe = plan.partition("Join")
+    assert "HashAggregate" in before_probe and "HashAggregate" not in after_probe
+
+
 def test_a_bloom_filter_lets_few_strangers_pass(spark, any_layout):
     bloom = BloomFilter.of(spark.range(0, 100_000, 2), "id")
     absent = dict(bloom.surely_absent(spark.range(100_000), "id").groupBy(F.col("id") % 2).count().collect())
