@@ -114,19 +114,31 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class, with all its columns: the one with the smallest ``doc_id``.
 
-    Of a class without any id, one row stays for each fingerprint.
+    Of a class without any id, one row stays for each fingerprint. The choice is made on narrow keys, and the texts
+    are not shuffled as long as the keys of the dropped rows are within Spark's broadcast limit.
     """
 
     def identity(text_hash: Column) -> Column:
         return F.concat_ws(":", F.col("doc_id").cast("bigint"), text_hash)
 
-    classes = near_duplicate_classes(docs, shingle_words, max_distance).where("doc_id <=> component_id")
-    kept = classes.groupBy("doc_id", "fingerprint").agg(F.min(identity(F.col("text_hash"))).alias("identity"))
+    classes = near_duplicate_classes(docs, shingle_words, max_distance)
+    exceptions = materialize(_dropped_or_repeated(classes.withColumn("identity", identity(F.col("text_hash")))))
     rows = docs.select(F.struct("*").alias("document"), identity(_text_hash()).alias("identity"))
-    # Spark drops the repeats of a row within each task first, and the join then needs no shuffle of its own.
-    is_first = F.row_number().over(Window.partitionBy("identity").orderBy("identity")).alias("place")
-    once = rows.select("*", is_first).where("place = 1")
-    return once.join(kept.select("identity"), "identity", "left_semi").select("document.*")
+    kept = enrich(rows, Lookup(exceptions.select("identity"), "identity", "left_anti")).select("document.*")
+    if (repeated := exceptions.where("stays").select("identity")).isEmpty():
+        return kept
+    # Spark drops the repeats of a row within each task before it shuffles them.
+    place = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    once = enrich(rows, Lookup(repeated, "identity", "left_semi")).withColumn("place", place).where("place = 1")
+    return kept.union(once.select("document.*"))
+
+
+def _dropped_or_repeated(classes: DataFrame) -> DataFrame:
+    """Each ``identity`` of which not all rows are kept, and whether one of them ``stays``."""
+    firsts = classes.where("doc_id <=> component_id").groupBy("doc_id", "fingerprint")
+    chosen = firsts.agg(F.min("identity").alias("identity")).select("identity", F.lit(-1).alias("surplus"))
+    tally = chosen.union(classes.select("identity", F.lit(1))).groupBy("identity")
+    return tally.agg(F.sum("surplus").alias("dropped"), (F.min("surplus") < 0).alias("stays")).where("dropped > 0")
 
 
 def _text_hash() -> Column:
