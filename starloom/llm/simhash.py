@@ -12,7 +12,7 @@ fingerprints agree on all but ``max_distance`` blocks, and so share the cell of
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
@@ -27,7 +27,7 @@ from starloom.llm import ragged
 from starloom.llm.classes import smallest_reachable
 from starloom.llm.corpus import texts_of, words
 from starloom.llm.tiles import into_tiles, map_tiles, meetings
-from starloom.operators.joins import Lookup, enrich
+from starloom.operators.joins import How, Lookup, enrich
 from starloom.scratch import materialize
 
 BITS = 64
@@ -124,15 +124,21 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
     exceptions = materialize(_dropped_or_repeated(classes.withColumn("identity", identity(F.col("text_hash")))))
     rows = docs.select(F.struct("*").alias("document"), identity(_text_hash()).alias("identity"))
-    kept = enrich(rows, Lookup(exceptions.select("identity"), "identity", "left_anti")).select("document.*")
+    kept = _filter_by(rows, exceptions.select("identity"), "left_anti").select("document.*")
     if (repeated := exceptions.where("stays").select("identity")).isEmpty():
         return kept
     # Spark drops the repeats of a row within each task before it shuffles them.
     place = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    once = enrich(rows, Lookup(repeated, "identity", "left_semi")).withColumn("place", place).where("place = 1")
+    once = _filter_by(rows, repeated, "left_semi").withColumn("place", place).where("place = 1")
     return kept.union(once.select("document.*"))
 
 
+def _filter_by(rows: DataFrame, identities: DataFrame, how: How) -> DataFrame:
+    """If the identities are too many to broadcast, each task hashes its share of them, so that no text is sorted."""
+    step = Lookup(identities, "identity", how)
+    return enrich(rows, replace(step, table=identities.hint("shuffle_hash")) if step.needs_shuffle else step)
+
+
 def _dropped_or_repeated(classes: DataFrame) -> DataFrame:
     """Each ``identity`` of which not all rows are kept, and whether one of them ``stays``."""
     firsts = classes.where("doc_id <=> component_id").groupBy("doc_id", "fingerprint")

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from starloom.llm import queries, simhash
 from tests.llm.support import first_of_class, folded_words, odd_documents, table_rows, write_corpus
-from tests.support import for_each_folder, frame, rows
+from tests.support import executed_plan, for_each_folder, frame, rows
 
 
 def fingerprint(text: str | None) -> int:
@@ -34,6 +34,14 @@ def test_classes_equal_those_of_all_pairs(spark, sample_dir, empty_corpus, tmp_p
     for_each_folder(spark, [sample_dir, empty_corpus, chained], check)
 
 
+def test_texts_are_not_sorted_when_the_dropped_rows_are_too_many_to_broadcast(spark, spread_out):
+    first, other = (1, "the same words in the same order"), (3, "quite another wording here")
+    docs = frame(spark, "doc_id bigint, text string", [first, (2, first[1].upper()), other])
+    kept = simhash.drop_near_duplicates(docs)
+    assert rows(kept) == rows([first, other])
+    assert "ShuffledHashJoin" in (plan := executed_plan(kept)) and "Sort" not in plan
+
+
 def test_no_link_is_lost_when_crowded_cells_are_cut_into_tiles(spark, spread_out):
     random = Random(5)
 
