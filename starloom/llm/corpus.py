@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import ragged
+from starloom.llm import ragged, worker_memory
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -52,6 +52,7 @@ def map_texts(text: Column, step: Callable[[pa.Array], pa.Array], result_type: s
         for texts in batches:
             for part in ragged.slabs(texts, slab_bytes):
                 yield step(texts[part])
+        worker_memory.give_back()
 
     # Declared non-deterministic only so that the optimizer never copies the call into several expressions.
     return F.arrow_udf(run, result_type).asNondeterministic()(text)
