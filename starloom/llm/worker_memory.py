@@ -6,6 +6,19 @@ import ctypes
 import sys
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 5 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, send workers about ``BATCH_BYTES`` at a time, unless the session has a limit of its own.
+
+    Each batch is held several times over, in buffers that grow by doubling. No text is ever cut.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def give_back() -> None:
