@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm import byte_bpe, mixing, secret_scan, simhash, toxicity
+from starloom.llm import byte_bpe, mixing, secret_scan, simhash, toxicity, worker_memory
 from starloom.llm.corpus import read_table
 from starloom.llm.queries import SOURCE_WEIGHTS, byte_vocabulary, toxicity_model
 from starloom.scratch import materialize, release
@@ -22,16 +22,19 @@ from starloom.session import build_session
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn a toxicity model from the folder's labels, and drop the documents that it rejects."""
+    worker_memory.limit_batches(spark)
     return toxicity.drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of SimHash near-duplicates."""
+    worker_memory.limit_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a marker in place of each secret."""
+    worker_memory.limit_batches(spark)
     return secret_scan.redact_secrets(docs)
 
 
@@ -42,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and byte-level BPE ``token_ids``."""
+    worker_memory.limit_batches(spark)
     return byte_bpe.encode_documents(docs, byte_vocabulary())
 
 
