@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.graph import kernels
@@ -52,17 +52,23 @@ def peel(edges: DataFrame) -> Peeling:
     while True:
         left = regroup_if_slow(latest.where(~F.col("peeled")).select(_EDGE), passes=len(peeled))
         with_states = lookup(left, _node_states(latest), SOURCE, hot=hubs)
-        previous, latest = latest, materialize(map_blocks(with_states, kernels.peel, _PASS_SCHEMA))
+        previous, (latest, is_last) = latest, _run_pass(with_states)
         if len(peeled) > 1:
             # Each pass also holds all edges that were still waiting. Beyond the first, keep just its peeled ones.
             peeled[-1] = materialize(peeled[-1])
             release(previous, left)
         peeled.append(latest.where("peeled").drop("peeled"))
-        any_peeled, all_peeled = latest.agg(F.bool_or("peeled"), F.bool_and("peeled")).first()
-        if all_peeled or not any_peeled:
+        if is_last:
             return Peeling(union_all(peeled), latest.where(~F.col("peeled")).select(_EDGE))
 
 
+def _run_pass(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored result of a pass, and whether it peeled all edges or none. A retried task cannot change that."""
+    progress, result = Observation(), map_blocks(edges, kernels.peel, _PASS_SCHEMA)
+    is_last = F.min("peeled").eqNullSafe(F.max("peeled")).alias("is_last")
+    return materialize(result.observe(progress, is_last)), progress.get["is_last"]
+
+
 def _node_states(edges: DataFrame) -> DataFrame:
     """For each node, as ``src``: how many edges it is ``waiting`` for, and its ``level`` so far."""
     is_peeled = F.col("peeled")
