@@ -70,6 +70,21 @@ def test_a_third_store_counts_however_far_down_its_chart_the_unseen_films_are(sp
     assert 250 in suggested_films(spark, own + others, 1)
 
 
+def test_a_film_chart_counts_past_a_first_page_that_the_customer_has_seen(spark):
+    first_page = range(1, recommendations.PAGE_LENGTH + 1)
+    partners = enumerate([*first_page] * 5 + [99] * 3, 100)
+    pairs = [(customer, None, film, 1) for customer, partner in partners for film in (0, partner)]
+    own = [(1, None, 0, 100), *((1, None, film, 1) for film in first_page)]
+    popular = [(film, None, film, 50) for film in range(1000, 1040)]
+    assert 99 in suggested_films(spark, own + pairs + popular, 1)
+
+
+def test_suggestions_and_scores_are_those_of_the_whole_charts(spark, sample_dir, monkeypatch):
+    paged = rows(film_recommendations(spark, sample_dir))
+    monkeypatch.setattr(recommendations, "PAGE_LENGTH", 10**6)
+    assert paged == rows(film_recommendations(spark, sample_dir))
+
+
 @pytest.mark.parametrize("store", [1, None])
 def test_each_of_two_tastes_in_one_store_gets_its_own_films(spark, store):
     random = Random(3)
