@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
 from itertools import product
 
 _BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -97,10 +98,12 @@ LEAD_INS = (
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_texts() -> list[tuple[str, str]]:
     """Pairs of a licence and a text that states it: each licence with and without a title, and its notices."""
-    known = [(RIGHTS_RESERVED, "All rights reserved."), *TEXTS.items()]
+    known = [(RIGHTS_RESERVED, "All rights reserved."), *TEXTS.items(), *_long_texts()]
     for license_id, other_names in NAMES.items():
         known.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         for article, name, noun in product(("", "the ", "a "), (license_id, *other_names), ("", " License")):
@@ -109,3 +112,13 @@ def known_texts() -> list[tuple[str, str]]:
                 known.append((license_id, f"{article}{name}{noun}\n{TEXTS[license_id]}"))
                 known.append((license_id, f"{article}{name}{noun} ({license_id})\n{TEXTS[license_id]}"))
     return known
+
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The long licences in full, and without the advice on applying them that may follow their terms."""
+    known = set()
+    for file in (files("starloom.llm") / "license_texts").iterdir():
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        known |= {(file.name.removesuffix(".txt"), wording) for wording in (text, terms + end, terms)}
+    return sorted(known)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from importlib.resources import files
 from textwrap import fill, indent
 
 from starloom.llm import licenses, queries
@@ -44,6 +45,22 @@ def test_whole_texts_match_in_any_dress_and_changed_ones_do_not(spark, sample_di
     for_each_folder(spark, [sample_dir, empty_corpus, dressed], check)
 
 
+def test_long_licences_match_as_whole_documents(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"]
+    texts = {name: (files("starloom.llm") / f"license_texts/{name}.txt").read_text(encoding="utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    # The holder and the changed licence are made up for the test.
+    cases = [
+        *((name, indent(text, "# ")) for name, text in texts.items()),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Ann Example")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        (None, apache.replace("royalty-free", "paid")),
+    ]
+    docs = frame(spark, "doc_id bigint, text string", enumerate(text for _, text in cases))
+    whole = licenses.find_licenses(docs).where("scope = 'document'").drop("scope")
+    assert rows(whole) == rows((doc_id, name) for doc_id, (name, _) in enumerate(cases) if name)
+
+
 def test_a_catalogue_of_your_own_is_joined_without_python(spark, spread_out):
     wordings = [("Own", "Do as you please."), ("Blank", "--"), ("No", None)]
     catalogue = frame(spark, "license string, text string", wordings)
