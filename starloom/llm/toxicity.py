@@ -29,7 +29,8 @@ MAX_TERMS = 2_000
 STEM_LENGTHS = (3, 4, 5, 6)
 # A term enters the lexicon only if it explains the labels of about this many documents.
 SPARSITY = 1.0
-PASSES = 80
+# The fit ends when no weight is pulled on by more than this share of a document, beyond its penalty.
+TOLERANCE = 0.001
 NEW_TERMS_PER_PASS = 6
 # A text of many more words than this may be forgiven a chance occurrence of a weak term, but only so much.
 USUAL_WORDS = 500
@@ -147,21 +148,33 @@ def _fit(examples: pa.Table, terms: int) -> np.ndarray:
     weights, bias = np.zeros(terms + 2), terms + 1
     weights[bias] = np.log((toxic.sum() + 0.1) / (count - toxic.sum() + 1))
     margins = np.full(count, weights[bias])
-    for _ in range(PASSES if 0 < toxic.sum() < count else 0):
-        pulls = np.bincount(columns, values * (toxic - _sigmoid(margins))[rows], terms + 2)
-        newcomers = np.argsort(-pulls * (weights == 0), kind="stable")[:NEW_TERMS_PER_PASS]
-        for column in [*newcomers, *np.flatnonzero(weights)]:
+    sparsity = np.append(np.full(terms + 1, SPARSITY), 0)
+    while 0 < toxic.sum() < count:
+        # The penalty fades as a weight grows, so it keeps terms out without weakening those that are in.
+        penalties = sparsity / (1 + np.abs(weights))
+        pulls = np.bincount(columns, values * (toxic - _sigmoid(margins))[rows], terms + 2) - penalties
+        is_active = np.append(weights[:bias] > 0, True)
+        if np.where(is_active, np.abs(pulls), pulls).max() <= TOLERANCE:
+            break
+        waiting = np.flatnonzero(~is_active & (pulls > 0))
+        newcomers = waiting[np.argsort(-pulls[waiting], kind="stable")[:NEW_TERMS_PER_PASS]]
+        for column in [*newcomers, *np.flatnonzero(is_active)]:
             holders, amounts = rows[by_column[column]], values[by_column[column]]
-            expected = _sigmoid(margins[holders])
-            # The penalty fades as a weight grows, so it keeps terms out without weakening those that are in.
-            penalty = 0 if column == bias else SPARSITY / (1 + weights[column])
-            pull = amounts @ (toxic[holders] - expected) - penalty
-            step = np.clip(pull / (amounts**2 @ (expected * (1 - expected)) + 0.01), -1, 1)
-            step = step if column == bias else max(step, -weights[column])
+            step = _step(weights[column], amounts, margins[holders], toxic[holders], column == bias)
             weights[column] += step
             margins[holders] += step * amounts
     return weights
 
 
+def _step(weight: float, amounts: np.ndarray, margins: np.ndarray, toxic: np.ndarray, is_bias: bool) -> float:
+    """A Newton step for one weight, short enough to lower the penalised loss, so that the fit cannot cycle."""
+    expected = _sigmoid(margins)
+    pull = amounts @ (toxic - expected) - (0 if is_bias else SPARSITY / (1 + weight))
+    # While no margin moves by more than 1, the curvature grows too little to undo the gain.
+    reach = 1 / np.abs(amounts).max(initial=1)
+    step = min(reach, max(-reach, pull / (amounts**2 @ (expected * (1 - expected)) + 0.01)))
+    return step if is_bias else max(step, -weight)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))

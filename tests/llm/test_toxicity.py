@@ -87,3 +87,17 @@ def test_every_row_is_scored_and_held_out_labels_are_never_used(spark, sample_di
 
     for_each_folder(spark, [sample_dir, misled, odd_corpus, empty_corpus], check)
     assert rows(results[misled]) == rows(results[sample_dir])
+
+
+def test_the_fit_takes_in_every_term_that_the_labels_need():
+    terms = 600
+    held = [[term] for term in range(terms)] * 5 + [[]] * 12_000
+    examples = {
+        "toxic": [bool(columns) for columns in held],
+        "length": np.zeros(len(held)),
+        "columns": held,
+        "values": [[1.0] * len(columns) for columns in held],
+    }
+    *weights, _, bias = toxicity._fit(pa.table(examples), terms)
+    assert (toxicity._sigmoid(bias + np.array(weights)) >= toxicity.THRESHOLD).sum() == terms
+    assert toxicity._sigmoid(bias) < toxicity.THRESHOLD
