@@ -38,12 +38,11 @@ BEAM = 320
 
 SLAB_BYTES = 8 << 20
 LATTICE_BYTES = 1 << 19
-# Longer stretches are decoded in parts of this many characters.
-PART_LENGTH = 96
 
 # The model sees a word border, a to z, any digit, and twelve classes for all other letters.
 _SYMBOLS = 40
-_STATES = _SYMBOLS**3
+_CONTEXT = 3
+_STATES = _SYMBOLS**_CONTEXT
 _SPACE, _NOTHING, _NO_ARC = 0x20, 0, -1
 
 
@@ -62,19 +61,17 @@ class CharacterModel:
         for part in ragged.slabs(stretches, LATTICE_BYTES):
             codes, offsets = _code_points(stretches[part])
             readings, costs = _lattice(codes, offsets)
-            counts = -(-np.diff(offsets) // PART_LENGTH)
-            edges = np.append(offsets[:-1].repeat(counts) + PART_LENGTH * ragged.ranges(0, counts), len(codes))
-            is_open = np.diff(ragged.offsets_of((costs[:, 1] != _NO_ARC) | (costs[:, 3] != _NO_ARC))[edges]) > 0
-            chosen = self._viterbi(readings, costs, edges[:-1][is_open], edges[1:][is_open])
+            chosen = self._viterbi(readings, costs, *_open_parts(costs, offsets))
             restored.append(_from_code_points(chosen, offsets))
         return pa.concat_arrays(restored)
 
     def _viterbi(self, readings: np.ndarray, costs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The best reading of each character. Outside the given parts that is the character itself."""
-        symbols, trail = _symbols(readings), []
+        # The trail holds two numbers for each surviving step of a path: its arc, and the step before it.
+        symbols, trail, ends = _symbols(readings), bytearray(), np.zeros(len(starts), np.int64)
         part, state, total = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        places, steps = starts, np.full(len(starts), -1, np.int64)
         while part.size:
-            places = starts[part] + len(trail)
             parent, arc = np.divmod(np.flatnonzero(costs.take(places, axis=0) != _NO_ARC), 4)
             part, state, places = part[parent], state[parent], places[parent]
             arcs, is_last = 4 * places + arc, places + 1 == stops[part]
@@ -85,16 +82,21 @@ class CharacterModel:
             order = np.argsort((part * _STATES + state) << 20 | total, kind="stable")
             best = order[ragged.runs(part[order], state[order])[:-1]]
             edges = ragged.runs(part[best])
-            best = best[total[best] <= np.minimum.reduceat(total[best], edges[:-1]).repeat(np.diff(edges)) + BEAM]
-            going = best[~is_last[best]]
-            trail.append((arcs, parent, going, best[is_last[best]]))
-            part, state, total = part[going], state[going], total[going]
-
-        chosen, paths = readings[:, 0].copy(), np.zeros(0, np.int64)
-        for arcs, parent, going, ended in reversed(trail):
-            paths = np.concatenate([going[paths], ended])
-            chosen[arcs[paths] // 4] = readings.take(arcs[paths])
-            paths = parent[paths]
+            # Only differences matter, and these fit the sort key however long the part is.
+            total[best] -= np.minimum.reduceat(total[best], edges[:-1]).repeat(np.diff(edges))
+            best = best[total[best] <= BEAM]
+            taken = np.column_stack([arcs[best], steps[parent[best]]])
+            steps, ended = len(trail) // taken[0].nbytes + np.arange(len(best)), is_last[best]
+            trail += taken.tobytes()
+            ends[part[best[ended]]] = steps[ended]
+            going, steps = best[~ended], steps[~ended]
+            part, state, total, places = part[going], state[going], total[going], places[going] + 1
+
+        chosen, taken, steps = readings[:, 0].copy(), np.frombuffer(trail, np.int64).reshape(-1, 2), ends
+        while steps.size:
+            arcs, steps = taken[steps].T
+            chosen[arcs // 4] = readings.take(arcs)
+            steps = steps[steps >= 0]
         return chosen
 
     def _advance(self, state: np.ndarray, total: np.ndarray, paths: np.ndarray, symbols: np.ndarray) -> None:
@@ -175,6 +177,21 @@ def _lattice(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return readings, costs
 
 
+def _open_parts(costs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and stops of the parts to decode: the characters with several readings, and the context around them.
+
+    Three characters with one reading each bring all paths into the same state, so a cut there changes no choice.
+    """
+    is_open = (costs[:, 1] != _NO_ARC) | (costs[:, 3] != _NO_ARC)
+    is_near = is_open.copy()
+    for distance in range(1, _CONTEXT + 1):
+        is_near[distance:] |= is_open[:-distance]
+        is_near[:-distance] |= is_open[distance:]
+    edges = ragged.runs(is_near, ragged.owners(np.diff(offsets)))
+    has_choice = np.diff(ragged.offsets_of(is_open)[edges]) > 0
+    return edges[:-1][has_choice], edges[1:][has_choice]
+
+
 def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not unicodedata.is_normalized("NFKC", ragged.to_flat(strings)[0].tobytes().decode()):
         # Arrow's own normalization would leave accents apart from their letters.

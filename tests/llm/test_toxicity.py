@@ -42,6 +42,19 @@ def test_disguises_are_undone(model):
     assert [" ".join(text.split()) for text in restored] == list(DISGUISES.values())
 
 
+def test_a_disguised_word_is_restored_anywhere_in_a_long_stretch(model):
+    # Disguised insults, made up for the test, that move across the 96th character of their stretch.
+    spaced = ["." * shift + "t h e , " * 10 + "s t u p 1 d" for shift in range(20)]
+    joined = ["." * shift + "the," * 20 + "stup1d" for shift in range(20)]
+    for texts in (spaced, joined):
+        assert {text.split()[-1] for text in model.characters.restore(pa.array(texts)).to_pylist()} == {"stupid"}
+
+
+def test_the_costs_of_a_very_long_stretch_do_not_overflow():
+    surprised_by_all = deobfuscation.CharacterModel(np.full(40**4, 255, np.uint8))
+    assert surprised_by_all.restore(pa.array(["a b " * 3_000 + "c"])).to_pylist() == ["ab" * 3_000 + "c"]
+
+
 def test_the_decoder_finds_the_cheapest_of_all_paths(model):
     def cost(path) -> int:
         read = np.array([code for code, _ in path if code] + [32])
