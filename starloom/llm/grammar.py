@@ -2,6 +2,7 @@
 
 The most frequent pairs of neighbouring symbols are replaced by new symbols, again and again. Each pass takes a
 whole band of frequencies instead of one pair, and where two occurrences overlap the more frequent pair wins.
+Passes go on until no pair is frequent enough to pay for a rule.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from starloom.llm import ragged
 LEAST_COUNT = 5
 # Each pass reaches down to pairs that are this many times rarer than those of the pass before.
 BAND = 6
-# Passes end when one in the lowest band shortens the sequence by less than this share.
-LEAST_GAIN = 0.01
 
 
 @dataclass(frozen=True)
@@ -62,14 +61,20 @@ def compress(ids: np.ndarray) -> Grammar:
     terminals, sequence = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.uint32)
     left = right = np.zeros(0, np.uint32)
     length, least = np.ones(len(terminals), np.uint32), len(ids)
+    # Where the pairs start that may still be frequent. Until the lowest band that is everywhere.
+    starts = None
     while len(sequence) > LEAST_COUNT:
         symbols, size = len(length), len(sequence)
-        keys = sequence[:-1] * (np.uint32 if symbols < 2**16 else np.uint64)(symbols)
-        keys += sequence[1:]
+        firsts, seconds = (side if starts is None else side.take(starts) for side in (sequence[:-1], sequence[1:]))
+        keys = firsts * (np.uint32 if symbols < 2**16 else np.uint64)(symbols)
+        keys += seconds
         pairs, least = _frequent_pairs(keys, least)
         if not pairs.size:
             break
-        places, ranks = _without_overlaps(*_occurrences(keys, pairs))
+        suspects, places, ranks = _occurrences(keys, pairs)
+        if starts is not None:
+            suspects, places = starts.take(suspects), starts.take(places)
+        places, ranks = _without_overlaps(places, ranks)
         is_used = np.bincount(ranks, minlength=len(pairs)) > 1
         worthwhile = np.flatnonzero(is_used.take(ranks))
         places, ranks = places.take(worthwhile), ranks.take(worthwhile)
@@ -81,8 +86,10 @@ def compress(ids: np.ndarray) -> Grammar:
         new_left, new_right = np.divmod(pairs[is_used], symbols)
         left, right = np.append(left, new_left), np.append(right, new_right)
         length = np.append(length, length[new_left] + length[new_right])
-        if least == LEAST_COUNT and len(places) < LEAST_GAIN * size:
-            break
+        if least == LEAST_COUNT:
+            # A rare pair stays rare, whatever rules its two symbols become part of.
+            suspects = suspects.compress(stays.take(suspects + 1))
+            starts = suspects - np.searchsorted(places, suspects)
     return Grammar(terminals, left, right, length[len(terminals) :], sequence)
 
 
@@ -91,13 +98,14 @@ def _frequent_pairs(keys: np.ndarray, previous_least: int) -> tuple[np.ndarray,
     ordered = np.sort(keys)
     edges = ragged.runs(ordered)
     counts = np.diff(edges)
-    least = max(LEAST_COUNT, min(previous_least, int(counts.max())) // BAND)
-    chosen = np.flatnonzero(counts >= least)
+    least = max(LEAST_COUNT, min(previous_least, int(counts.max(initial=0))) // BAND)
+    # Ties are shuffled: in the order of their symbols, a repeated passage would lose only one pair per pass.
+    chosen = np.random.default_rng(0).permutation(np.flatnonzero(counts >= least))
     return ordered[edges[chosen[np.argsort(counts[chosen], kind="stable")]]], least
 
 
-def _occurrences(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the pairs occur, and which. Of two pairs with the same hash slot the rarer waits for the next pass."""
+def _occurrences(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the pairs may occur, where they do, and which. Of two in one hash slot the rarer waits a pass."""
     bits, width = min(24, len(pairs).bit_length() + 5), 8 * keys.itemsize
     multiplier, shift = keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - width)), keys.dtype.type(width - bits)
     rank_in_slot = np.full(1 << bits, -1, np.int32)
@@ -107,7 +115,7 @@ def _occurrences(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.nd
     places = np.flatnonzero((rank_in_slot >= 0).take(slots))
     ranks = rank_in_slot.take(slots.take(places))
     true = np.flatnonzero(pairs.take(ranks) == keys.take(places))
-    return places.take(true), ranks.take(true)
+    return places, places.take(true), ranks.take(true)
 
 
 def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 from pathlib import Path
 from zlib import crc32
 
@@ -39,6 +40,15 @@ def test_repeats_become_nested_rules_even_with_very_many_symbols():
     assert (compressed.extract(0, len(ids)) == ids).all()
 
 
+@pytest.mark.parametrize("passage", [np.arange(400), np.random.default_rng(0).integers(0, 50, 400)])
+def test_a_passage_that_is_a_small_part_of_a_shard_is_folded_entirely(passage):
+    fillers = np.split(np.arange(1_000, 201_000), grammar.LEAST_COUNT)
+    ids = np.concatenate([piece for filler in fillers for piece in (passage, filler)])
+    compressed = grammar.compress(ids.astype(np.uint32))
+    assert max(Counter(pairwise(compressed.sequence.tolist())).values()) < grammar.LEAST_COUNT
+    assert (compressed.extract(0, len(ids)) == ids).all()
+
+
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 @pytest.mark.parametrize("by_word", [True, False])
 def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch, name, by_word):
