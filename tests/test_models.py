@@ -85,6 +85,65 @@ def test_suggestions_and_scores_are_those_of_the_whole_charts(spark, sample_dir,
     assert paged == rows(film_recommendations(spark, sample_dir))
 
 
+def random_history(spark, sizes: list[int], films: int):
+    random = Random(5)
+    history = [
+        (customer, random.choice([customer % 60] * 4 + [0, None]), film, random.randint(1, 3))
+        for customer, size in enumerate(sizes)
+        for film in {int(films * random.random() ** 2) for _ in range(size)}
+    ]
+    return frame(spark, "customer_id bigint, store_id bigint, film_id bigint, rentals bigint", history)
+
+
+def test_films_out_of_reach_are_never_stored(spark, monkeypatch):
+    history, store, sizes = random_history(spark, [12] * 200, 600), recommendations.materialize, []
+
+    def counting(*arguments):
+        table = store(*arguments)
+        if "customer_id" in table.columns:
+            sizes.append((table.selectExpr("inline(offers)") if "offers" in table.columns else table).count())
+        return table
+
+    monkeypatch.setattr(recommendations, "materialize", counting)
+    assert recommendations.recommend(history).count() == 200 * 10
+    assert max(sizes) < 2 * history.count()
+
+
+def test_split_and_whole_accounts_score_as_a_sum_over_all_charts_does(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAGE_LENGTH", 4)
+    monkeypatch.setattr(recommendations, "GROUP_FILMS", 20)
+    history = random_history(spark, [70, 45] + [6] * 200, 120)
+    rented = history.selectExpr("*", "xxhash64(customer_id, film_id)").collect()
+    charts, weights, groups = defaultdict(Counter), defaultdict(Counter), defaultdict(list)
+    seen = defaultdict(dict)
+    for customer, _, film, rentals, _ in rented:
+        seen[customer][film] = rentals
+    for customer, store, film, rentals, draw in sorted(rented, key=lambda row: row[-1]):
+        share = rentals / sum(seen[customer].values())
+        groups[customer, draw % -(-len(seen[customer]) // 20)].append(film)
+        weights[customer]["film", film] = recommendations.FILM_WEIGHT * share
+        weights[customer]["chain", 0] = recommendations.CHAIN_WEIGHT
+        charts["chain", 0][film] += rentals
+        if store is not None:
+            weights[customer]["store", store] += share
+            charts["store", store][film] += rentals
+    for films in groups.values():
+        for place, film in enumerate(films):
+            charts["film", film].update(films[max(0, place - 2) : place] + films[place + 1 : place + 3])
+
+    suggested = sorted(recommendations.recommend(history).collect())
+    for customer, own in weights.items():
+        scores = Counter()
+        for chart, weight in own.items():
+            total = charts[chart].total()
+            telling = 1 - total / charts["chain", 0].total() if chart[0] == "store" else 1
+            scores.update({film: weight * telling * votes / total for film, votes in charts[chart].items()})
+        unseen = {film: score for film, score in scores.items() if film not in seen[customer]}
+        listed = {row.film_id: row.score for row in suggested if row.customer_id == customer}
+        assert list(listed.values()) == pytest.approx(sorted(unseen.values(), reverse=True)[:10], abs=1e-12)
+        assert listed == pytest.approx({film: unseen[film] for film in listed}, abs=1e-12)
+
+
 @pytest.mark.parametrize("store", [1, None])
 def test_each_of_two_tastes_in_one_store_gets_its_own_films(spark, store):
     random = Random(3)
