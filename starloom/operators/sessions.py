@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import epoch_seconds
+from starloom.operators.skew import spread
 
 
 def fuse_sessions(spans: DataFrame, key: str, start: str, end: str, count: str, gap: timedelta) -> DataFrame:
@@ -16,10 +17,11 @@ def fuse_sessions(spans: DataFrame, key: str, start: str, end: str, count: str,
     An event is a span without length and a stored session is a span too, so this both builds sessions and
     extends them with late events. Spans that start in the same gap-long slot of the clock always fuse, and
     are combined before the shuffle. The window therefore sees one row per slot, however busy a key is.
+    The number of tasks that sort and fuse the slots grows with the input, and their size does not.
     """
     totals = (F.min(start).alias(start), F.max(end).alias(end), F.sum(count).alias(count))
     slot = F.floor(epoch_seconds(F.col(start)) * 1_000_000 / (gap // timedelta(microseconds=1)))
-    slots = spans.groupBy(key, slot.alias("_slot")).agg(*totals)
+    slots = spread(spans.groupBy(key, slot.alias("_slot")).agg(*totals), key)
 
     in_order = Window.partitionBy(key).orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
