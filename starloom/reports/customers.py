@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import day_of, days_from, months_apart, period_start
 from starloom.functions.sketches import distinct_estimate, distinct_sketch
 from starloom.operators.joins import Lookup, enrich
+from starloom.operators.skew import HotKeys, spread
 from starloom.operators.timeline import as_of_join
 from starloom.plans.dimensions import customer_versions
 from starloom.sources.tables import parquet_tables
@@ -25,9 +26,14 @@ def activity_summary(rentals: DataFrame, inventory: DataFrame) -> DataFrame:
     Rentals are first counted per day, per film and per store of the customer, so the busiest account brings
     no more than one row for each of those to the final step.
     """
-    with_copies = enrich(dated_rentals(rentals, "inventory_id"), Lookup(inventory, "inventory_id", "left"))
+    dated = dated_rentals(rentals, "inventory_id")
+    with_copies = enrich(dated, Lookup(inventory, "inventory_id", "left"))
     facets = ["day", "film_id", "store_id"]
-    counts = with_copies.groupingSets([["customer_id", facet] for facet in facets], "customer_id", *facets).count()
+    alone = [F.struct(*(F.when(F.lit(name == kept), F.col(name)).alias(name) for name in facets)) for kept in facets]
+    # An ordinary customer is counted within one task. The days, films and stores of a busy one go to many.
+    lane = F.when(HotKeys(dated, "customer_id").is_hot("customer_id"), F.hash(*facets)).otherwise(0)
+    uses = with_copies.select("customer_id", F.inline(F.array(alone))).withColumn("lane", lane)
+    counts = spread(uses, "customer_id", "lane").groupBy("customer_id", "lane", *facets).count()
 
     store_preference = F.when(F.isnotnull("store_id"), F.struct(-F.col("count"), "store_id"))
     customers = counts.groupBy("customer_id").agg(

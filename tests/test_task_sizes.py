@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from starloom.operators.sessions import fuse_sessions
+from starloom.reports.customers import activity_summary
 from starloom.scratch import materialize
 from tests.plans import most_tasks
 from tests.support import settings
@@ -25,3 +26,9 @@ def assert_tasks_follow_input(spark, columns: list[str], step: Callable[[DataFra
 def test_sessions_are_fused_in_tasks_of_a_fixed_size(spark):
     columns = ["hash(id, 1) AS k", f"{MOMENT} AS s", f"{MOMENT} AS e", "1 AS n"]
     assert_tasks_follow_input(spark, columns, lambda rows: fuse_sessions(rows, "k", "s", "e", "n", timedelta(hours=1)))
+
+
+def test_customers_are_summarized_in_tasks_of_a_fixed_size(spark):
+    inventory = spark.range(10).selectExpr("id AS inventory_id", "id AS film_id", "id AS store_id")
+    columns = ["hash(id, 1) AS customer_id", f"{MOMENT} AS rental_date", "id % 10 AS inventory_id"]
+    assert_tasks_follow_input(spark, columns, lambda rentals: activity_summary(rentals, inventory))
