@@ -37,14 +37,23 @@ _DRAW_STEPS = 1_000_000
 
 
 def flatten_star(store: TableStore) -> DataFrame:
-    """Every loaded fact row with the attributes of its five dimension rows."""
+    """Every loaded fact row with the attributes of its five dimension rows.
+
+    A text travels through every shuffle after its join, so the longest come last. Clerks work for few stores, and
+    their pairs take the attributes of both to the fact in one join.
+    """
+    fact, desk = store.read(FACT_RENTAL), ["sk_staff", "sk_store"]
+    desks = enrich(
+        scratch.materialize(fact.select(desk).distinct()),
+        Lookup(store.read(DIM_STAFF).select("sk_staff", F.col("name").alias("staff_name")), "sk_staff"),
+        Lookup(store.read(DIM_STORE).drop("name"), "sk_store"),
+    )
     wide = enrich(
-        store.read(FACT_RENTAL),
-        Lookup(store.read(DIM_DATE).select("sk_date", "year", "quarter_name"), "sk_date"),
+        fact,
         Lookup(store.read(DIM_CUSTOMER).select("sk_customer", F.col("name").alias("customer_name")), "sk_customer"),
-        Lookup(store.read(DIM_STAFF).select("sk_staff", F.col("name").alias("staff_name")), "sk_staff"),
         Lookup(store.read(DIM_FILM).select("sk_film", "title", "rating_code", "language"), "sk_film"),
-        Lookup(store.read(DIM_STORE).drop("name"), "sk_store"),
+        Lookup(scratch.materialize(desks), desk),
+        Lookup(store.read(DIM_DATE).select("sk_date", "year", "quarter_name"), "sk_date"),
     )
     return WIDE_STAR.select(wide)
 
