@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.operators.skew import HotKeys, Key, key_columns
+from starloom.operators.skew import HotKeys, Key, has_small_input, key_columns
 
 # Takes stored rows and changes, and returns the rows to store in place of the former.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -38,6 +38,19 @@ def by_key(key: Key, combine: Combine) -> Combine:
     return combine_matched
 
 
+def adding_by_key(key: Key, *measures: str) -> Combine:
+    """Like :func:`adding`, for stored rows with a unique key, and with at most one shuffle of them.
+
+    Few changes pick out the rows that they raise. Picking for many would shuffle more than regrouping all rows does.
+    """
+    add = adding(*measures)
+
+    def add_cheaply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return (by_key(key, add) if has_small_input(changes) else add)(stored, changes)
+
+    return add_cheaply
+
+
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """The keys whose non-null ``value`` differs: with ``old``, ``new`` and ``change``.
 

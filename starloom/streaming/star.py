@@ -9,7 +9,7 @@ from starloom.concurrency import side_by_side
 from starloom.functions.dates import year_and_month
 from starloom.jobs.customer_dimension import upsert_customers
 from starloom.jobs.increments import by_month, merge_into
-from starloom.operators.merge import adding, by_key
+from starloom.operators.merge import adding_by_key
 from starloom.plans.dimensions import build_dim_date
 from starloom.plans.facts import GRAIN, RentalCounter
 from starloom.plans.star import DIM_DATE, FACT_RENTAL
@@ -42,12 +42,15 @@ def follow_fact(feed: Feed, store: TableStore, counter: RentalCounter) -> Stream
     """Keep the fact equal to that of all rentals that have arrived, and the date dimension with it.
 
     Pass a materialized ``counter``, so that the other sources are read once and not for every increment.
-    A day is stored even if none of its rentals is counted. Only the stored rows that gain rentals are regrouped.
+    A day is stored even if none of its rentals is counted. Only the months that gain rentals are written.
     """
 
     def add_counts(transaction: Transaction, rentals: DataFrame) -> None:
         counts = counter.count(rentals).withColumns(year_and_month("sk_date"))
-        merge_into(transaction, LIVE_FACT, counts, by_key(GRAIN, adding("count_rentals")))
+        if transaction.partitions(LIVE_FACT):
+            merge_into(transaction, LIVE_FACT, counts, adding_by_key(GRAIN, "count_rentals"))
+        else:
+            transaction.replace(LIVE_FACT, counts)
 
     def refresh(transaction: Transaction, rentals: DataFrame) -> None:
         side_by_side(store.spark, lambda update: update(transaction, rentals), [add_new_days, add_counts])

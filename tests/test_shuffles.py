@@ -6,9 +6,11 @@ from __future__ import annotations
 import pytest
 
 from starloom.operators import joins
+from starloom.operators.merge import adding_by_key
 from starloom.schema import TableSpec, required
 from starloom.sources import delimited
-from tests.support import rows
+from tests.plans import shuffled_schemas
+from tests.support import frame, rows
 
 
 def test_an_export_is_written_by_the_tasks_that_hold_its_rows(spark, tmp_path):
@@ -25,3 +27,10 @@ def test_an_export_is_written_by_the_tasks_that_hold_its_rows(spark, tmp_path):
 def test_ordinary_keys_share_a_lane_number_that_compresses_away(spark, hot_hashes):
     for side in joins._with_lanes(spark.range(500), spark.range(500), [("id", "id")], hot_hashes):
         assert rows(side.select("_lane")) == {(0,): 500}
+
+
+def test_many_changes_are_added_with_one_shuffle(spark, spread_out):
+    stored, changes = (frame(spark, "key int, n bigint", part) for part in ([(1, 1), (2, 2)], [(2, 5), (3, 7)]))
+    added = adding_by_key("key", "n")(stored, changes)
+    assert rows(added) == rows([(1, 1), (2, 7), (3, 7)])
+    assert len(shuffled_schemas(added)) == 1
