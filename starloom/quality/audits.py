@@ -2,45 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import day_of
 from starloom.operators.aggregates import union_all
 from starloom.operators.joins import Lookup, enrich, lookup, membership
+from starloom.operators.skew import has_small_input
 from starloom.plans.dimensions import build_dim_film
 from starloom.plans.facts import build_fact_by_copy_store, build_fact_rental, credits_per_clerk, store_credits
 from starloom.plans.star import FACT_RENTAL
 from starloom.schema import TableSpec
+from starloom.scratch import materialize
 from starloom.sources.store import TableStore
 from starloom.sources.tables import RENTAL_VALUES, Tables, parquet_tables
 
 UNCHECKED_FACT = TableSpec("fact_rental_unchecked", FACT_RENTAL.fields)
 
 
-def trace_rentals(tables: Tables) -> DataFrame:
-    """Every rentals row with ``times_counted`` in the fact and, where that is 0, the first ``reason`` why."""
+def trace_rentals(tables: Tables, **only: Column) -> DataFrame:
+    """Every rentals row with ``times_counted`` in the fact and, where that is 0, the first ``reason`` why.
+
+    Columns given as ``only`` take the place of the rental's own values, which then need not be shuffled.
+    """
     copies = enrich(
         tables["inventory"].select("inventory_id", "film_id", F.lit(True).alias("has_copy")),
         membership(build_dim_film(tables), "sk_film", "film_id", "has_film"),
     )
     clerks = credits_per_clerk(tables).withColumnRenamed("sk_staff", "staff_id")
+    lacks = {f"lacks_{name}": F.isnull(name) for name in ("rental_date", "customer_id", "rental_id")}
+    carried = list(only) or RENTAL_VALUES.columns
+    needed = dict.fromkeys([*carried, "inventory_id", "staff_id", *lacks])
+    rentals = tables["rentals"].withColumns(lacks | only).select(*needed)
     traced = enrich(
-        tables["rentals"].select(RENTAL_VALUES.columns),
+        rentals,
+        Lookup(clerks if has_small_input(rentals) else materialize(clerks), "staff_id", "left"),
         Lookup(copies.drop("film_id"), "inventory_id", "left"),
-        Lookup(clerks, "staff_id", "left"),
     )
     reason = (
-        F.when(F.isnull("rental_date"), "no_date")
+        F.when(F.col("lacks_rental_date"), "no_date")
         .when(F.isnull("has_copy"), "no_copy")
         .when(F.isnull("has_film"), "no_film")
         .when(F.isnull("matches"), "no_staff")
         .when(F.col("matches") == 0, "no_store")
-        .when(F.isnull("customer_id"), "no_customer")
-        .when(F.isnull("rental_id"), "no_rental_id")
+        .when(F.col("lacks_customer_id"), "no_customer")
+        .when(F.col("lacks_rental_id"), "no_rental_id")
     )
     times_counted = F.when(reason.isNull(), F.col("matches")).otherwise(0)
-    return traced.select(*RENTAL_VALUES.columns, reason.alias("reason"), times_counted.alias("times_counted"))
+    return traced.select(*carried, reason.alias("reason"), times_counted.alias("times_counted"))
 
 
 def reconcile(tables: Tables, stored_fact: DataFrame) -> DataFrame:
@@ -48,8 +57,8 @@ def reconcile(tables: Tables, stored_fact: DataFrame) -> DataFrame:
 
     Only rentals with an id and a date take part. If the two sides differ, the stored fact is stale.
     """
-    traced = trace_rentals(tables).dropna(subset=["rental_id", "rental_date"])
-    source = traced.groupBy(day_of("rental_date").alias("sk_date")).agg(
+    traced = trace_rentals(tables, sk_date=F.when(F.isnotnull("rental_id"), day_of("rental_date")))
+    source = traced.dropna(subset="sk_date").groupBy("sk_date").agg(
         F.count("*").alias("source_rows"),
         F.count_if(F.col("times_counted") == 0).alias("lost_rows"),
         F.sum(F.greatest(F.col("times_counted") - 1, F.lit(0))).alias("extra_counts"),

@@ -7,6 +7,8 @@ import pytest
 
 from starloom.operators import joins
 from starloom.operators.merge import adding_by_key
+from starloom.plans.star import FACT_RENTAL
+from starloom.quality.audits import reconcile
 from starloom.schema import TableSpec, required
 from starloom.sources import delimited
 from tests.plans import shuffled_schemas
@@ -34,3 +36,9 @@ def test_many_changes_are_added_with_one_shuffle(spark, spread_out):
     added = adding_by_key("key", "n")(stored, changes)
     assert rows(added) == rows([(1, 1), (2, 7), (3, 7)])
     assert len(shuffled_schemas(added)) == 1
+
+
+def test_a_reconciliation_shuffles_days_and_not_ids_or_times(spark, odd_tables, spread_out):
+    shuffled = ",".join(shuffled_schemas(reconcile(odd_tables, FACT_RENTAL.empty(spark)))).split(",")
+    assert "sk_date:date" in shuffled
+    assert not {"rental_id:bigint", "customer_id:bigint", "rental_date:timestamp_ntz"} & set(shuffled)
