@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
 
 import pytest
 
 from starloom.operators import joins
 from starloom.operators.merge import adding_by_key
+from starloom.plans.facts import build_fact_rental
 from starloom.plans.star import FACT_RENTAL
 from starloom.quality.audits import reconcile
 from starloom.schema import TableSpec, required
 from starloom.sources import delimited
+from starloom.sources.tables import parquet_tables
 from tests.plans import shuffled_schemas
-from tests.support import frame, rows
+from tests.support import frame, rows, settings, write_tables
 
 
 def test_an_export_is_written_by_the_tasks_that_hold_its_rows(spark, tmp_path):
@@ -42,3 +45,24 @@ def test_a_reconciliation_shuffles_days_and_not_ids_or_times(spark, odd_tables,
     shuffled = ",".join(shuffled_schemas(reconcile(odd_tables, FACT_RENTAL.empty(spark)))).split(",")
     assert "sk_date:date" in shuffled
     assert not {"rental_id:bigint", "customer_id:bigint", "rental_date:timestamp_ntz"} & set(shuffled)
+
+
+def test_a_large_address_table_costs_the_fact_no_further_shuffle(spark, tmp_path):
+    # The shop and its clerk are made up for the test.
+    noon = datetime(2024, 5, 1, 12)
+    folder = write_tables(
+        tmp_path,
+        rentals=[(number, noon, 1, 1, 7, noon) for number in range(20_000)],
+        addresses=[(number, f"{number} High Street", 1, "North") for number in range(20_000)],
+        staff=[(1, "Ann", "Lee", "ann@shop.example", noon)],
+        stores=[(1, 1, 1)],
+        inventory=[(1, 1, 1)],
+        films=[(1, "ALL", 90, 3, 1, 2020, "Dawn")],
+        languages=[(1, "English")],
+        cities=[(1, "Town", 1)],
+        countries=[(1, "Land")],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        fact = build_fact_rental(parquet_tables(spark, folder))
+        assert sum("sk_customer" in schema for schema in shuffled_schemas(fact)) == 1
+        assert rows(fact) == rows([(7, noon.date(), 1, 1, 1, 20_000)])
