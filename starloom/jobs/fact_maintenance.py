@@ -73,7 +73,11 @@ class MonthlyFact:
         rentals = self._tables["rentals"]
         if (reach := _reach(rentals, until)) > (self.progress.reach or ""):
             counts = self._count(rentals.where(_arrived_by(reach) & ~self.progress.is_counted()))
-            merge_into(self._transaction, MONTHLY_FACT, self._stamped(counts), _add_counts)
+            if self._transaction.partitions(MONTHLY_FACT):
+                merge_into(self._transaction, MONTHLY_FACT, self._stamped(counts), _add_counts)
+            else:
+                # The counts have one row per grain already. Regrouping them would hold each three times in its task.
+                self._transaction.replace(MONTHLY_FACT, self._stamped(counts))
             self._advance(reach=reach, backfills=[entry for entry in self.progress.backfills if entry[2] > reach])
 
     def backfill(self, months: Sequence[Month], until: date | None) -> None:

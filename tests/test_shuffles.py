@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
+from starloom.jobs.fact_maintenance import MONTHLY_FACT, MonthlyFact
 from starloom.operators import joins
 from starloom.operators.merge import adding_by_key
 from starloom.plans.facts import build_fact_rental
@@ -66,3 +67,18 @@ def test_a_large_address_table_costs_the_fact_no_further_shuffle(spark, tmp_path
         fact = build_fact_rental(parquet_tables(spark, folder))
         assert sum("sk_customer" in schema for schema in shuffled_schemas(fact)) == 1
         assert rows(fact) == rows([(7, noon.date(), 1, 1, 1, 20_000)])
+
+
+def test_a_first_load_stores_its_counts_without_regrouping_them(store, odd_tables, monkeypatch):
+    plans = {}
+    with store.transaction() as transaction:
+        replace = transaction.replace
+
+        def note_plan(spec, table):
+            plans[spec] = table._jdf.queryExecution().optimizedPlan().toString()
+            replace(spec, table)
+
+        monkeypatch.setattr(transaction, "replace", note_plan)
+        MonthlyFact(transaction, odd_tables).add_new_rentals(until=None)
+    assert plans[MONTHLY_FACT].count("Aggregate [") == 1
+    assert rows(store.read(MONTHLY_FACT).select(FACT_RENTAL.columns)) == rows(build_fact_rental(odd_tables))
