@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import period_start
 from starloom.operators.joins import Lookup, enrich
+from starloom.operators.skew import spread
 from starloom.plans.dimensions import build_dim_film, build_dim_store
 from starloom.plans.facts import build_fact_rental
 from starloom.scratch import materialize
@@ -43,9 +44,11 @@ def _member_days(fact: DataFrame) -> DataFrame:
     """Each day of each customer and of each film, with its ``previous_day``. The customers carry the rentals."""
     as_members = F.stack(F.lit(2), F.lit("customer"), "sk_customer", "count_rentals", F.lit("film"), "sk_film")
     members = fact.select("sk_date", as_members.alias("kind", "member", "rentals"))
-    days = members.groupBy("kind", "member", "sk_date").agg(F.sum("rentals").alias("rentals"))
+    # Few rows share a member and a day, so combining them before the shuffle would fill memory and save little.
+    member_day = ["kind", "member", "sk_date"]
+    days = spread(members, *member_day).groupBy(member_day).agg(F.sum("rentals").alias("rentals"))
     in_order = Window.partitionBy("kind", "member").orderBy("sk_date")
-    return days.withColumn("previous_day", F.lag("sk_date").over(in_order))
+    return spread(days, "kind", "member").withColumn("previous_day", F.lag("sk_date").over(in_order))
 
 
 def _is_first_day_in(level: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.sessions import fuse_sessions
 from starloom.reports.customers import activity_summary
+from starloom.reports.rollups import calendar_rollup
 from starloom.scratch import materialize
 from tests.plans import most_tasks
 from tests.support import settings
@@ -32,3 +33,8 @@ def test_customers_are_summarized_in_tasks_of_a_fixed_size(spark):
     inventory = spark.range(10).selectExpr("id AS inventory_id", "id AS film_id", "id AS store_id")
     columns = ["hash(id, 1) AS customer_id", f"{MOMENT} AS rental_date", "id % 10 AS inventory_id"]
     assert_tasks_follow_input(spark, columns, lambda rentals: activity_summary(rentals, inventory))
+
+
+def test_the_calendar_is_rolled_up_in_tasks_of_a_fixed_size(spark):
+    keys = ["hash(id, 1) AS sk_customer", "hash(id, 2) AS sk_film", f"CAST({MOMENT} AS DATE) AS sk_date"]
+    assert_tasks_follow_input(spark, [*keys, "1 AS count_rentals"], calendar_rollup)
