@@ -31,7 +31,10 @@ def count_problems(rejected: DataFrame) -> DataFrame:
 def count_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """One row of how many rows were inserted, updated and deleted. A fact row is known by its foreign keys."""
     key = [spec.primary_key] if spec.primary_key else [foreign.column for foreign in spec.foreign_keys]
-    values = F.struct(*spec.without(*key).columns)
+    compared = spec.without(*key)
+    # A struct tells null values from a missing row. A single value that is never null is narrower without one.
+    is_plain = len(compared.fields) == 1 and not compared.fields[0].nullable
+    values = F.col(compared.columns[0]) if is_plain else F.struct(*compared.columns)
     changed = differences(old.withColumn("values", values), new.withColumn("values", values), key, "values")
     kinds = ("inserted", "updated", "deleted")
     return changed.agg(*(F.count_if(F.col("change") == kind).alias(f"{kind}_rows") for kind in kinds))

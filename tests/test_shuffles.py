@@ -12,7 +12,9 @@ from starloom.operators.merge import adding_by_key
 from starloom.plans.facts import build_fact_rental
 from starloom.plans.star import FACT_RENTAL
 from starloom.quality.audits import reconcile
+from starloom.quality.loads import count_changes
 from starloom.schema import TableSpec, required
+from starloom.scratch import materialize
 from starloom.sources import delimited
 from starloom.sources.tables import parquet_tables
 from tests.plans import shuffled_schemas
@@ -82,3 +84,13 @@ def test_a_first_load_stores_its_counts_without_regrouping_them(store, odd_table
         MonthlyFact(transaction, odd_tables).add_new_rentals(until=None)
     assert plans[MONTHLY_FACT].count("Aggregate [") == 1
     assert rows(store.read(MONTHLY_FACT).select(FACT_RENTAL.columns)) == rows(build_fact_rental(odd_tables))
+
+
+def test_facts_are_compared_by_their_plain_counts(spark, spread_out):
+    old, new = (
+        materialize(frame(spark, FACT_RENTAL.ddl, [(key, date(2024, 5, 1), 1, 1, 1, count) for key, count in counts]))
+        for counts in ([(1, 1), (2, 1), (3, 0)], [(1, 1), (2, 2), (4, 0), (5, 1)])
+    )
+    changes = count_changes(old, new, FACT_RENTAL)
+    assert rows(changes) == rows([(2, 1, 1)])
+    assert not any("struct" in schema for schema in shuffled_schemas(changes))
