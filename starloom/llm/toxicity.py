@@ -1,7 +1,8 @@
 """Toxicity scores: a text is first restored from any obfuscation, and then scored by a learned lexicon.
 
 The lexicon is a logistic regression over words and word beginnings. Its weights are sparse and never negative, so
-it keeps the few terms that explain the labels, and not every word that some toxic document happens to hold.
+it keeps the few terms that explain the labels, and not every word that some toxic document happens to hold. Insults
+tend to come together, though, and the fit needs only one of them, so other well-attested terms are added afterwards.
 """
 
 from __future__ import annotations
@@ -79,9 +80,10 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     schema = "toxic boolean, length double, columns array<int>, values array<float>, text_hash bigint"
     described = examples.withColumn("text_hash", F.xxhash64("text")).mapInArrow(partial(_describe, terms), schema)
     # At most ``max_labelled`` rows, of at most ``MAX_TERMS`` values.
-    *weights, length_weight, bias = _fit(described.toArrow().sort_by("text_hash"), len(terms)).tolist()
+    features = described.toArrow().sort_by("text_hash")
+    *weights, length_weight, bias = _fit(features, len(terms)).tolist()
     lexicon = {term: weight for term, weight in zip(terms.to_pylist(), weights) if weight > 0}
-    return ToxicityModel(characters, lexicon, bias, length_weight)
+    return ToxicityModel(characters, _add_attested_terms(lexicon, bias, features, terms), bias, length_weight)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -176,5 +178,28 @@ def _step(weight: float, amounts: np.ndarray, margins: np.ndarray, toxic: np.nda
     return step if is_bias else max(step, -weight)
 
 
+def _add_attested_terms(fitted: dict[str, float], bias: float, examples: pa.Table, terms: pa.Array) -> dict[str, float]:
+    """Add the terms that no clean example holds, and more toxic ones than chance would give to one of ``terms``.
+
+    Alone in a short text, at its usual count, such a term scores the smoothed toxic share of its examples.
+    """
+    toxic, lists = examples["toxic"].to_numpy(), examples["columns"].combine_chunks()
+    if not toxic.any():
+        return fitted
+    columns, rate, lexicon = lists.flatten().to_numpy(), toxic.mean(), dict(fitted)
+    holders = np.bincount(columns)
+    clean = np.bincount(columns, ~toxic.repeat(lists.value_lengths().to_numpy()))
+    amounts = np.bincount(columns, pc.list_flatten(examples["values"]).to_numpy())
+    # A larger sample has more rare words and more near copies, so it takes more examples to rule out chance.
+    is_attested = (len(terms) * rate**holders < 1) & (holders >= np.sqrt(toxic.sum()))
+    for column in np.flatnonzero(is_attested & (clean == 0)):
+        term = terms[column].as_py()
+        # A word and its beginnings are one piece of evidence.
+        if not any(term.startswith(other) or other.startswith(term) for other in lexicon):
+            log_odds = np.log((holders[column] + rate) / (1 - rate))
+            lexicon[term] = float(max(0, log_odds - bias) * holders[column] / amounts[column])
+    return lexicon
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))

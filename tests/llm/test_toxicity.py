@@ -114,3 +114,21 @@ def test_the_fit_takes_in_every_term_that_the_labels_need():
     *weights, _, bias = toxicity._fit(pa.table(examples), terms)
     assert (toxicity._sigmoid(bias + np.array(weights)) >= toxicity.THRESHOLD).sum() == terms
     assert toxicity._sigmoid(bias) < toxicity.THRESHOLD
+
+
+def test_an_insult_counts_even_if_others_explain_all_its_examples(spark):
+    # The insults are made up for the test. "garden" is in too few toxic texts to tell, "river" also in clean ones.
+    toxic = [f"idiot moron scum river {'garden' * (n == 0)} {n}" for n in range(8)]
+    clean = [f"{['river', 'meadow'][n % 2]} {n}" for n in range(60)]
+    docs = frame(spark, "doc_id bigint, text string", list(enumerate(toxic + clean)))
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") < len(toxic)).alias("toxic")))
+    unseen = frame(spark, "doc_id bigint, text string", list(enumerate(["idiot", "moron", "scum", "garden", "river"])))
+    assert sorted(row.text for row in toxicity.drop_toxic(unseen, model).collect()) == ["garden", "river"]
+
+
+def test_a_word_of_a_few_among_many_toxic_examples_is_not_added():
+    held = [[0, 1, 2, 3]] * 5 + [[0, 1, 2]] * 195 + [[]] * 1_800
+    examples = {"toxic": list(map(bool, held)), "columns": held, "values": [[1.0] * len(columns) for columns in held]}
+    terms = pa.array(["fitted ", "frequent ", "freq", "rare "])
+    lexicon = toxicity._add_attested_terms({"fitted ": 9.0}, -5.0, pa.table(examples), terms)
+    assert list(lexicon) == ["fitted ", "frequent "] and lexicon["fitted "] == 9.0
