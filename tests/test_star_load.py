@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from starloom.jobs import appends, star_load
 from starloom.jobs.reset import warehouse_reset_job
 from starloom.jobs.star_load import LoadRefused, LoadStopped, load_dimension, load_star, load_star_strictly
 from starloom.plain_sql import statement
+from starloom.plans.facts import RentalCounter
 from starloom.plans.rental_definition import RENTAL_DEFINITION
 from starloom.plans.star import DIM_CUSTOMER, DIM_STAFF, FACT_RENTAL, RENTAL_STAR, StarTable
 from starloom.plans.versions import with_current_versions
@@ -19,6 +21,7 @@ from starloom.sources import catalog
 from starloom.sources.tables import SHOP_TABLES, parquet_tables
 from starloom.sources.warehouse import Warehouse
 from tests.clean_shop import CLEAN_SHOP, NOON, stop_at_fact
+from tests.odd_shop import UNKNOWN_ID
 from tests.support import assert_matches_sql, frame, rows, sql_rows, write_file, write_tables
 
 
@@ -147,6 +150,35 @@ def test_the_strict_job_reports_a_published_load(spark, tmp_path):
     assert rows(report) == rows((spec.name, 1, 0, True, 1) for spec in RENTAL_STAR.specs)
 
 
+def test_the_strict_job_counts_odd_rentals_once_for_both_of_its_loads(spark, warehouse, odd_dir, any_layout):
+    with patch.object(RentalCounter, "count", autospec=True, side_effect=RentalCounter.count) as count:
+        report = star_load.star_schema_strict_job(spark, odd_dir, warehouse.root)
+    assert_matches_sql(report, odd_dir, statement("strict_load_report"))
+    assert_fully_loaded(warehouse, odd_dir)
+    assert count.call_count == 1
+
+
+def test_loaded_tables_are_offered_with_the_same_problems_as_rebuilt_ones(spark, warehouse, odd_tables):
+    with pytest.raises(LoadStopped):
+        load_star(odd_tables, warehouse, before_table=stop_at_fact)
+    # A made-up customer, whom rentals name and the warehouse holds, but no source does.
+    stranger = frame(spark, DIM_CUSTOMER.ddl, [(UNKNOWN_ID, "Bo Day", "bo@x.test")])
+    appends.append_by_position(warehouse, DIM_CUSTOMER, stranger)
+    offers = []
+    for loaded in (None, load_star(odd_tables, warehouse), load_star(odd_tables, warehouse)):
+        with pytest.raises(LoadRefused) as refusal:
+            load_star_strictly(odd_tables, warehouse, loaded=loaded)
+        offers.append({name: rows(table) for name, table in refusal.value.offered.items()})
+    rebuilt, after_a_resumed_load, after_a_whole_load = offers
+    assert rebuilt == after_a_resumed_load == after_a_whole_load
+
+
+def test_the_strict_job_offers_its_sources_and_not_an_earlier_load(spark, warehouse, odd_tables, tmp_path):
+    load_star(odd_tables, warehouse)
+    report = star_load.star_schema_strict_job(spark, write_tables(tmp_path / "clean", **CLEAN_SHOP), warehouse.root)
+    assert rows(report) == rows((spec.name, 1, 0, True, 1) for spec in RENTAL_STAR.specs)
+
+
 def rewritten(source_dir: str, folder, **clauses: str) -> str:
     """A copy of the shop tables in which a SQL clause chooses the rows of some."""
     queries = {spec.name: f"SELECT * FROM {spec.name} {clauses.get(spec.name, '')}" for spec in SHOP_TABLES}
