stream_customer_visits: fuse and store visits in one pass

Symptom: Each increment scanned the stored visits four times and the arriving files three times.
Evidence: On 0.08 GB it read 33,102,103 rows in 48 stages. It fused the visits, regrouped old and new ones to find the difference, stored that, and joined it back to the same months twice.
Fix: First find the months that the arriving rentals can reach, then fuse their visits with the rentals and write the result directly. A small increment still regroups only its own customers, and months out of reach keep their files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1170 -> 720 s, shuffle 5.98 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 3.26 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6850 -> 2858 s, shuffle 36.36 -> 18.76 GB, spill 0.00 -> 0.36 GB, read 36.37 -> 19.59 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 755 -> 885 MB; with hot keys, at 1 GB of input CPU 1548 -> 651 s, shuffle 5.99 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 3.21 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from starloom.operators.merge import Combine
 from starloom.schema import TableSpec
 from starloom.scratch import materialize
-from starloom.sources.store import Transaction, partitions_of
+from starloom.sources.store import Partition, Transaction, partitions_of
 
 # Where jobs that replay a source as a first load and a later one divide it, unless told otherwise.
 DEFAULT_CUTOFF = date(2024, 7, 1)
@@ -22,11 +23,23 @@ def by_month(spec: TableSpec, name: str | None = None) -> TableSpec:
     return replace(monthly, name=name or spec.name, partition_by=("year", "month"))
 
 
-def merge_into(transaction: Transaction, spec: TableSpec, changes: DataFrame, combine: Combine) -> None:
-    """Replace the partitions in which the changes lie by ``combine(their rows, changes)``, touching no other."""
+def merge_into(
+    transaction: Transaction,
+    spec: TableSpec,
+    changes: DataFrame,
+    combine: Combine,
+    touched: Sequence[Partition] | None = None,
+) -> None:
+    """Replace the ``touched`` partitions by ``combine(their rows, changes)``, and no other.
+
+    By default they are those in which the changes lie, which are stored in scratch to find out. A table without
+    partitions gets all rows.
+    """
     if not transaction.partitions(spec):
         transaction.replace(spec, combine(spec.empty(changes.sparkSession), changes))
         return
-    changes = materialize(changes)
-    if touched := partitions_of(changes, spec):
+    if touched is None:
+        changes = materialize(changes)
+        touched = partitions_of(changes, spec)
+    if touched:
         transaction.replace_partitions(spec, combine(transaction.read(spec, touched), changes), touched)

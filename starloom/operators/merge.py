@@ -24,13 +24,17 @@ def adding(*measures: str) -> Combine:
     return add
 
 
-def by_key(key: Key, combine: Combine) -> Combine:
+def by_key(key: Key, combine: Combine, *, keeps_others: bool = False) -> Combine:
     """Apply ``combine`` to the stored rows whose key occurs in the changes, and keep all others as they are.
 
     Where the changes are few, Spark broadcasts their keys and the stored rows are not regrouped.
+    ``keeps_others`` says that ``combine`` itself returns the rows of other keys as they are. For many changes it then
+    gets all stored rows, since picking some would cost a further scan and shuffle of them all.
     """
 
     def combine_matched(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        if keeps_others and not has_small_input(changes):
+            return combine(stored, changes)
         changed, hot = changes.select(key_columns(key)).distinct(), HotKeys(stored, key)
         matched, others = (lookup(stored, changed, key, how, hot=hot) for how in ("left_semi", "left_anti"))
         return others.unionByName(combine(matched, changes))

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import hour_start, year_and_month
+from starloom.functions.dates import hour_start, months_apart, year_and_month
 from starloom.jobs.increments import by_month, merge_into
 from starloom.operators.joins import Lookup, enrich
 from starloom.operators.merge import adding, by_key
 from starloom.operators.sessions import fuse_sessions
 from starloom.plans.facts import with_copy
 from starloom.schema import TableSpec, required
-from starloom.sources.store import TableStore, Transaction, partitions_of
+from starloom.sources.store import Partition, TableStore, Transaction, partitions_of
 from starloom.sources.tables import RENTALS, Tables
 from starloom.streaming.feed import Feed, follow
 
@@ -59,23 +59,32 @@ def follow_store_hours(feed: Feed, store: TableStore, tables: Tables) -> Streami
 def extend_visits(transaction: Transaction, rentals: DataFrame) -> None:
     """Fuse rentals into their customers' stored visits, which they may start, extend or join together.
 
-    Only the months of the visits that change are written.
+    Only the months of the rentals, of the gap before each, and of the visits that they change are written.
     """
     end_month, columns = year_and_month("visit_end"), ["customer_id", "visit_start", "visit_end", "rentals"]
     dated = rentals.dropna(subset=["customer_id", "rental_date"])
     moments = dated.select("customer_id", "rental_date", "rental_date", F.lit(1)).toDF(*columns)
-    # Only a visit that ends at most one gap before a rental, or after it, can take that rental in.
-    earliest = moments.select((F.col("visit_end") - F.lit(VISIT_GAP)).alias("visit_end")).withColumns(end_month)
-    if not (near := partitions_of(earliest, VISITS)):
-        return
-    later = transaction.read(VISITS, [month for month in transaction.partitions(VISITS) if month >= near[0]])
-    before = enrich(later.select(columns), Lookup(moments.select("customer_id").distinct(), "customer_id", "left_semi"))
-    after = fuse_sessions(before.union(moments), *columns, VISIT_GAP)
-
-    tallied = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1))).groupBy(columns)
-    changes = tallied.agg(F.sum("sign").alias("sign")).where("sign <> 0").withColumns(end_month)
-    replace_or_delete = by_key(columns[:2], lambda stored, changed: changed.where("sign > 0").drop("sign"))
-    merge_into(transaction, VISITS, changes, replace_or_delete)
+
+    def fuse(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return fuse_sessions(stored.select(columns).union(arrived), *columns, VISIT_GAP).withColumns(end_month)
+
+    months = _months_in_reach(transaction, dated.select("customer_id", "rental_date"))
+    merge_into(transaction, VISITS, moments, by_key("customer_id", fuse, keeps_others=True), months)
+
+
+def _months_in_reach(transaction: Transaction, rentals: DataFrame) -> list[Partition]:
+    """The months in which the visits that take these rentals in can end; none while no visit is stored."""
+    if not (stored := transaction.partitions(VISITS)):
+        return []
+    rented, gap = F.col("rental_date"), F.lit(VISIT_GAP)
+    ends = rentals.select(F.explode(F.array(rented - gap, rented)).alias("visit_end"))
+    if not (near := partitions_of(ends.withColumns(year_and_month("visit_end")), VISITS)):
+        return []
+    # A visit of any other month must reach back beyond that month's start, as at most one per customer does.
+    later = transaction.read(VISITS, [month for month in stored if month > near[0] and month not in near])
+    reach = F.col("visit_start") - gap
+    met = enrich(rentals, Lookup(later.where(months_apart(reach, "visit_end") > 0), "customer_id"))
+    return near + partitions_of(met.where(rented.between(reach, F.col("visit_end"))), VISITS)
 
 
 def follow_visits(feed: Feed, store: TableStore) -> StreamingQuery:

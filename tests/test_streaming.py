@@ -7,17 +7,18 @@ from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from starloom.jobs.customer_dimension import current_customers
 from starloom.plain_sql import statement
 from starloom.plans.facts import RentalCounter
-from starloom.sources.store import TableStore
+from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import RENTAL_VALUES, RENTALS, RENTERS
 from starloom.streaming import activity, landing, star
 from starloom.streaming.feed import Feed, follow
-from tests.support import assert_matches_sql, frame, rows, sql_rows, write_file
+from tests.support import assert_matches_sql, frame, rows, settings, sql_rows, write_file
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -125,6 +126,46 @@ def test_a_late_rental_rewrites_only_the_months_of_the_visits_that_it_changes(st
     assert rows(store.read(activity.VISITS).select("month", "rentals")) == rows([(1, 2), (2, 1), (3, 1)])
 
 
+def extend(store: TableStore, moments: list[tuple]) -> None:
+    """Add one increment of customers and times to the visits."""
+    arrived = frame(store.spark, RENTALS.ddl, [(None, rented, 1, 1, customer, NOON) for customer, rented in moments])
+    with store.transaction() as transaction:
+        activity.extend_visits(transaction, arrived)
+
+
+def test_a_large_increment_is_fused_and_stored_in_one_pass(spark, store):
+    extend(store, [(1, NOON), (2, NOON)])
+    soon = NOON + timedelta(minutes=30)
+    spy = patch.object(Transaction, "replace_partitions", autospec=True, side_effect=Transaction.replace_partitions)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), spy as write:
+        extend(store, [(1, soon), (3, soon)])
+    plan = write.call_args.args[2]._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 2 and "Join" not in plan.toString()
+    assert rows(stored(store, activity.VISITS)) == rows([(1, NOON, soon, 2), (2, NOON, NOON, 1), (3, soon, soon, 1)])
+
+
+def test_odd_rentals_reach_exactly_one_gap_into_other_months(store, any_layout):
+    gap, tick = activity.VISIT_GAP, timedelta(microseconds=1)
+    january, april, july, october = (datetime(2024, month, 1) for month in (1, 4, 7, 10))
+    extend(store, [(None, NOON), (1, None)])
+    extend(store, [(1, january - gap), (2, april + gap - tick), (3, july), (4, october)])
+    unreached = [folder for folder in store.folders(activity.VISITS) if folder.endswith(("month=7", "month=10"))]
+    extend(store, [(1, january), (1, january), (2, april - tick), (3, july - gap - tick), (5, october - tick)])
+    folders = store.folders(activity.VISITS)
+    extend(store, [(None, july), (4, None)])
+    assert store.folders(activity.VISITS) == folders and folders[:2] == unreached
+    assert rows(stored(store, activity.VISITS)) == rows(
+        [
+            (1, january - gap, january, 3),
+            (2, april - tick, april + gap - tick, 2),
+            (3, july - gap - tick, july - gap - tick, 1),
+            (3, july, july, 1),
+            (4, october, october, 1),
+            (5, october - tick, october - tick, 1),
+        ]
+    )
+
+
 def test_a_failed_increment_is_applied_once_by_the_next_run(store, tmp_path):
     def append_then_fail(transaction, increment):
         transaction.append(RENTALS, increment)
