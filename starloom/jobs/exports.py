@@ -39,12 +39,11 @@ _DRAW_STEPS = 1_000_000
 def flatten_star(store: TableStore) -> DataFrame:
     """Every loaded fact row with the attributes of its five dimension rows.
 
-    A text travels through every shuffle after its join, so the longest come last. Clerks work for few stores, and
-    their pairs take the attributes of both to the fact in one join.
+    A text travels through every shuffle after its join, so the longest come last.
     """
-    fact, desk = store.read(FACT_RENTAL), ["sk_staff", "sk_store"]
-    desks = enrich(
-        scratch.materialize(fact.select(desk).distinct()),
+    fact = store.read(FACT_RENTAL)
+    desks = _desk_lookups(
+        fact,
         Lookup(store.read(DIM_STAFF).select("sk_staff", F.col("name").alias("staff_name")), "sk_staff"),
         Lookup(store.read(DIM_STORE).drop("name"), "sk_store"),
     )
@@ -52,12 +51,25 @@ def flatten_star(store: TableStore) -> DataFrame:
         fact,
         Lookup(store.read(DIM_CUSTOMER).select("sk_customer", F.col("name").alias("customer_name")), "sk_customer"),
         Lookup(store.read(DIM_FILM).select("sk_film", "title", "rating_code", "language"), "sk_film"),
-        Lookup(scratch.materialize(desks), desk),
+        *desks,
         Lookup(store.read(DIM_DATE).select("sk_date", "year", "quarter_name"), "sk_date"),
     )
     return WIDE_STAR.select(wide)
 
 
+def _desk_lookups(fact: DataFrame, clerks: Lookup, stores: Lookup) -> list[Lookup]:
+    """The lookups that take the attributes of clerks and stores to the fact with at most one shuffle of it.
+
+    Clerks work for few stores, so their pairs can stand in for both tables. Listing the pairs takes a scan of the
+    fact, which gains nothing where both tables are broadcast.
+    """
+    if not (clerks.needs_shuffle or stores.needs_shuffle):
+        return [clerks, stores]
+    desk = ["sk_staff", "sk_store"]
+    desks = enrich(scratch.materialize(fact.select(desk).distinct()), clerks, stores)
+    return [Lookup(scratch.materialize(desks), desk)]
+
+
 def star_wide_export(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
